@@ -1,0 +1,185 @@
+"""Versioned Parquet tables on any Hadoop-compatible file system.
+
+Plain Parquet has no transactions, so a table here is a folder of versions,
+each a folder of committed segments::
+
+    <table>/v000003/s-<label>.<attempt>/part-*.parquet, _SUCCESS
+
+* Replacing a table writes a new version; readers keep seeing the previous
+  version until Spark's job commit writes ``_SUCCESS``.  A crashed replace
+  therefore never empties a table, and no earlier file is deleted.
+* Appending writes a new segment into the current version.  An append may
+  carry a label (for example "the batch after watermark W"); if a committed
+  segment with that label already exists the append is skipped, so re-running
+  a job that died after its append cannot land the rows twice.
+
+File system calls go through Spark's Hadoop ``FileSystem`` so the same code
+works on local disk, HDFS or an object store.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_VERSION = re.compile(r"^v(\d{6})$")
+_SCHEMA_FILE = "_schema.json"
+
+
+class FileSystem:
+    """The few Hadoop file-system calls the store needs."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, path: str):
+        p = self._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self._conf)
+
+    def exists(self, path: str) -> bool:
+        p, fs = self._path(path)
+        return bool(fs.exists(p))
+
+    def list_dirs(self, path: str) -> list[str]:
+        p, fs = self._path(path)
+        if not fs.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+    def mkdirs(self, path: str) -> None:
+        p, fs = self._path(path)
+        fs.mkdirs(p)
+
+    def write_text(self, path: str, text: str) -> None:
+        p, fs = self._path(path)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str | None:
+        p, fs = self._path(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            return str(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+
+class VersionedTable:
+    """One table in the store."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.fs = FileSystem(spark)
+        self._schema = schema
+
+    # -- layout -----------------------------------------------------------
+    def _versions(self) -> list[int]:
+        return sorted(int(m.group(1)) for d in self.fs.list_dirs(self.path) if (m := _VERSION.match(d)))
+
+    def _vdir(self, n: int) -> str:
+        return f"{self.path}/v{n:06d}"
+
+    def _committed_segments(self, n: int) -> dict[str, str]:
+        """Committed segments of version ``n`` by label; the first attempt of a label wins."""
+        found: dict[str, str] = {}
+        vdir = self._vdir(n)
+        for name in self.fs.list_dirs(vdir):
+            if not name.startswith("s-"):
+                continue
+            label = name[2:].rsplit(".", 1)[0]
+            if label in found:
+                continue
+            if self.fs.exists(f"{vdir}/{name}/_SUCCESS"):
+                found[label] = f"{vdir}/{name}"
+        return found
+
+    def current_version(self) -> int | None:
+        """The newest version holding at least one committed segment."""
+        for n in reversed(self._versions()):
+            if self._committed_segments(n):
+                return n
+        return None
+
+    def exists(self) -> bool:
+        return self.current_version() is not None
+
+    def schema(self) -> T.StructType | None:
+        if self._schema is not None:
+            return self._schema
+        n = self.current_version()
+        if n is None:
+            return None
+        text = self.fs.read_text(f"{self._vdir(n)}/{_SCHEMA_FILE}")
+        return T.StructType.fromJson(json.loads(text)) if text else None
+
+    # -- reads --------------------------------------------------------------
+    def read(self) -> DataFrame:
+        """The current contents; an empty frame when the table was never written."""
+        schema = self.schema()
+        n = self.current_version()
+        if n is None:
+            if schema is None:
+                raise FileNotFoundError(f"table {self.path} has never been written")
+            return self.spark.createDataFrame([], schema)
+        paths = list(self._committed_segments(n).values())
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
+    def has_segment(self, label: str) -> bool:
+        label = re.sub(r"[^0-9A-Za-z_-]", "_", label)
+        n = self.current_version()
+        return n is not None and label in self._committed_segments(n)
+
+    # -- writes ---------------------------------------------------------------
+    def _write_segment(self, df: DataFrame, vdir: str, label: str, partition_by: list[str] | None) -> None:
+        self.fs.mkdirs(vdir)
+        self.fs.write_text(f"{vdir}/{_SCHEMA_FILE}", df.schema.json())
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{vdir}/s-{label}.{uuid.uuid4().hex[:8]}")
+
+    def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Make ``df`` the whole contents, as one new version."""
+        versions = self._versions()
+        n = (versions[-1] + 1) if versions else 1
+        self._write_segment(df, self._vdir(n), "0", partition_by)
+        self._schema = self._schema or df.schema
+
+    def append(self, df: DataFrame, label: str | None = None) -> bool:
+        """Add ``df`` to the current version; False when ``label`` was already appended."""
+        if label is not None:
+            label = re.sub(r"[^0-9A-Za-z_-]", "_", label)
+        n = self.current_version()
+        if n is None:
+            versions = self._versions()
+            n = (versions[-1] + 1) if versions else 1
+        elif label is not None and label in self._committed_segments(n):
+            return False
+        self._write_segment(df, self._vdir(n), label or uuid.uuid4().hex, None)
+        self._schema = self._schema or df.schema
+        return True
+
+
+class TableStore:
+    """A warehouse root holding versioned tables in named layers (raw, meta, marts, ...)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def table(self, layer: str, name: str, schema: T.StructType | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{layer}/{name}", schema)
