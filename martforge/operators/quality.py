@@ -47,12 +47,15 @@ def _result(name: str, table: str, failed: Column, details: Column, seq: int) ->
     )
 
 
-def check_batch(batch: DataFrame, spec: LoadSpec, table_name: str | None = None) -> DataFrame:
+def check_batch(
+    batch: DataFrame, spec: LoadSpec, table_name: str | None = None, with_size: bool = False
+) -> DataFrame:
     """All gate results for one batch, numbered by ``check_seq`` in run order.
 
     Run order: not-null columns as declared, then the unique key, then the
     minimum size (or, for orders, the accepted statuses).  A declared column
     absent from the batch fails its check with the batch size as count.
+    ``with_size`` adds the batch row count as ``batch_rows`` to every result.
     """
     table = table_name or CHECK_TABLE_NAMES[spec.table]
     present = set(batch.columns)
@@ -113,8 +116,9 @@ def check_batch(batch: DataFrame, spec: LoadSpec, table_name: str | None = None)
         else:
             results.append(_result(name, table, n, F.lit(f"column {col} missing"), seq))
 
-    out = totals.select(F.inline(F.array(*results)))
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in DQ_RESULT_SCHEMA.fields])
+    out = totals.select(F.inline(F.array(*results)), n.cast("long").alias("batch_rows"))
+    cols = [F.col(f.name).cast(f.dataType) for f in DQ_RESULT_SCHEMA.fields]
+    return out.select(*cols, "batch_rows") if with_size else out.select(*cols)
 
 
 def gate(results: DataFrame) -> DataFrame:

@@ -24,10 +24,12 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6})$")
 _SCHEMA_FILE = "_schema.json"
+_EXTERNAL_FILE = "_EXTERNAL"
 
 
 class FileSystem:
@@ -51,6 +53,10 @@ class FileSystem:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    def is_dir(self, path: str) -> bool:
+        p, fs = self._path(path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
     def mkdirs(self, path: str) -> None:
         p, fs = self._path(path)
         fs.mkdirs(p)
@@ -94,6 +100,9 @@ class VersionedTable:
         """Committed segments of version ``n`` by label; the first attempt of a label wins."""
         found: dict[str, str] = {}
         vdir = self._vdir(n)
+        external = self.fs.read_text(f"{vdir}/{_EXTERNAL_FILE}")
+        if external:
+            found["external"] = external.strip()
         for name in self.fs.list_dirs(vdir):
             if not name.startswith("s-"):
                 continue
@@ -132,11 +141,19 @@ class VersionedTable:
             if schema is None:
                 raise FileNotFoundError(f"table {self.path} has never been written")
             return self.spark.createDataFrame([], schema)
-        paths = list(self._committed_segments(n).values())
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        segments = self._committed_segments(n)
+        if schema is None:
+            return self.spark.read.parquet(*segments.values())
+        own = [p for label, p in segments.items() if label != "external"]
+        frames = [self.spark.read.schema(schema).parquet(*own)] if own else []
+        if "external" in segments:
+            # Adopted files keep their own physical types; read them by name and cast.
+            ext = self.spark.read.parquet(segments["external"])
+            frames.append(ext.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     def has_segment(self, label: str) -> bool:
         label = re.sub(r"[^0-9A-Za-z_-]", "_", label)
@@ -159,6 +176,20 @@ class VersionedTable:
         self._write_segment(df, self._vdir(n), "0", partition_by)
         self._schema = self._schema or df.schema
 
+    def adopt(self, path: str, schema: T.StructType) -> None:
+        """Start a new version from existing Parquet data at ``path``, without copying it.
+
+        The adopted files are only ever read; later appends add segments
+        beside them and a later replace starts a fresh version.
+        """
+        versions = self._versions()
+        n = (versions[-1] + 1) if versions else 1
+        vdir = self._vdir(n)
+        self.fs.mkdirs(vdir)
+        self.fs.write_text(f"{vdir}/{_SCHEMA_FILE}", schema.json())
+        self.fs.write_text(f"{vdir}/{_EXTERNAL_FILE}", path)
+        self._schema = self._schema or schema
+
     def append(self, df: DataFrame, label: str | None = None) -> bool:
         """Add ``df`` to the current version; False when ``label`` was already appended."""
         if label is not None:
