@@ -32,12 +32,15 @@ from martforge.schemas import (
     AUDIT_SCHEMA,
     DQ_LOG_SCHEMA,
     FULL_REFRESH_SPECS,
+    LANDING_SCHEMAS,
     ORDERS_SPEC,
     WATERMARK_EPOCH,
     WATERMARK_SCHEMA,
     LoadSpec,
 )
 from martforge.sources.conform import conform
+from martforge.sources.csv import read_csv_source
+from martforge.sources.store import FileSystem
 
 
 @dataclass
@@ -242,6 +245,24 @@ def load_all(
     return done, any(o.status != "success" for o in done)
 
 
+def land_csv_sources(wh: Warehouse, csv_root: str, now) -> DataFrame:
+    """Land every source folder ``<csv_root>/<table>/`` as its landing table, stamped ``now``.
+
+    Each table is replaced whole; a folder that does not exist is skipped.
+    Returns one row per landed table with its row count.
+    """
+    fs = FileSystem(wh.spark)
+    counts = []
+    for table in LANDING_SCHEMAS:
+        folder = f"{csv_root.rstrip('/')}/{table}"
+        if not fs.exists(folder):
+            continue
+        target = wh.raw_table(table)
+        target.replace(read_csv_source(wh.spark, folder, table).withColumn("_loaded_at", ntz(now)))
+        counts.append((table, target.read().count()))
+    return wh.spark.createDataFrame(counts, "table_name string, rows_landed bigint")
+
+
 def outcomes_frame(spark: SparkSession, outcomes: list[LoadOutcome], run_failed: bool | None = None) -> DataFrame:
     """Audit values of load outcomes as a DataFrame (a handful of rows)."""
     cols = "source_table string, rows_extracted bigint, rows_loaded bigint, rows_rejected bigint, status string, error_message string"
