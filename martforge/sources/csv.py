@@ -13,9 +13,15 @@ header.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.sources.conform import conform
 
+# Spark reads both an unquoted empty field and a quoted "" as the null text
+# unless told apart: quoted empty fields are read as this marker first and
+# turned back into empty strings afterwards.
+_QUOTED_EMPTY = "\u0000quoted-empty\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -25,7 +31,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": _QUOTED_EMPTY,
     "mode": "FAILFAST",
     "enforceSchema": "false",
 }
@@ -37,4 +43,7 @@ def read_csv_source(spark: SparkSession, path: str, table: str) -> DataFrame:
     An unknown header raises ``UnknownColumnError``; an absent column is NULL.
     """
     raw = spark.read.options(**CSV_OPTIONS).csv(path)
-    return conform(raw, table)
+    text = raw.select(
+        *[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
+    )
+    return conform(text, table)
