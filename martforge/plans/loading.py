@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import ntz
 from martforge.operators import quality
-from martforge.plans.warehouse import Warehouse, next_ids
+from martforge.plans.warehouse import Warehouse
 from martforge.schemas import (
     AUDIT_SCHEMA,
     DQ_LOG_SCHEMA,
@@ -117,8 +118,9 @@ def _save_watermark(wh: Warehouse, prior: Row, value: _dt.datetime, now: _dt.dat
 
 
 # ---- logs ------------------------------------------------------------------------------
-def _log_checks(wh: Warehouse, results: list[Row], run_at: _dt.datetime) -> None:
-    first = next_ids(wh.dq_results)
+def _log_checks(wh: Warehouse, results: list[Row], run_at: _dt.datetime, first: int | None = None) -> None:
+    if first is None:
+        first = wh.take_ids(wh.dq_results, len(results))
     rows = [
         Row(
             id=first + i,
@@ -135,9 +137,9 @@ def _log_checks(wh: Warehouse, results: list[Row], run_at: _dt.datetime) -> None
         wh.dq_results.append(wh.spark.createDataFrame(rows, DQ_LOG_SCHEMA))
 
 
-def _audit(wh: Warehouse, outcome: LoadOutcome, started: _dt.datetime, elapsed: float) -> None:
+def _audit(wh: Warehouse, outcome: LoadOutcome, started: _dt.datetime, elapsed: float, row_id: int | None = None) -> None:
     row = Row(
-        id=next_ids(wh.audit_log),
+        id=row_id if row_id is not None else wh.take_ids(wh.audit_log, 1),
         source_table=outcome.source_table,
         run_started_at=started,
         run_finished_at=started + _dt.timedelta(seconds=elapsed),
@@ -161,24 +163,28 @@ def _gate(batch: DataFrame, spec: LoadSpec) -> tuple[list[Row], int, bool, int,
 
 
 # ---- loads -----------------------------------------------------------------------------
-def load_full_refresh(wh: Warehouse, spec: LoadSpec, source: DataFrame | None, now) -> LoadOutcome | None:
+def load_full_refresh(
+    wh: Warehouse, spec: LoadSpec, source: DataFrame | None, now, ids: tuple[int, int] | None = None
+) -> LoadOutcome | None:
     """Gate ``source`` and replace ``raw.<table>`` with it if every check passes.
 
-    A missing source (``None``) is skipped as a success and writes no audit row.
+    A missing source (``None``) is skipped as a success and writes no audit
+    row.  ``ids`` are pre-reserved (audit id, first check-result id).
     """
     if source is None:
         return None
+    audit_id, first_check_id = ids if ids else (None, None)
     started = _as_datetime(now)
     clock = time.monotonic()
     batch = conform(source, spec.table)
     results, rows, passed, rejected, message = _gate(batch, spec)
-    _log_checks(wh, results, started)
+    _log_checks(wh, results, started, first_check_id)
     if not passed:
         outcome = LoadOutcome(spec.source_table, rows, 0, rejected, "failed", message)
     else:
         wh.raw_table(spec.table).replace(conform(source, spec.table, ntz(started)))
         outcome = LoadOutcome(spec.source_table, rows, rows, 0, "success", None)
-    _audit(wh, outcome, started, time.monotonic() - clock)
+    _audit(wh, outcome, started, time.monotonic() - clock, audit_id)
     return outcome
 
 
@@ -232,15 +238,28 @@ def load_orders_incremental(
 
 
 def load_all(
-    wh: Warehouse, sources: dict[str, DataFrame | None], now, full_refresh: bool = False
+    wh: Warehouse,
+    sources: dict[str, DataFrame | None],
+    now,
+    full_refresh: bool = False,
+    parallelism: int = 4,
 ) -> tuple[list[LoadOutcome], bool]:
     """Orders first (incremental, or backfill with ``full_refresh``), then the eight full refreshes.
 
-    Returns the outcomes of the attempted loads and whether the run failed.
+    The eight refreshes are independent, so they are submitted as concurrent
+    Spark jobs (``parallelism`` at a time) and share the cluster; their audit
+    and check-result ids are reserved up front in load order, so the logs read
+    the same as a sequential run.  Returns the outcomes of the attempted loads
+    and whether the run failed.
     """
     outcomes = [load_orders_incremental(wh, sources.get("orders"), now, full_refresh=full_refresh)]
-    for spec in FULL_REFRESH_SPECS:
-        outcomes.append(load_full_refresh(wh, spec, sources.get(spec.table), now))
+    present = [s for s in FULL_REFRESH_SPECS if sources.get(s.table) is not None]
+    ids = {s.table: (wh.take_ids(wh.audit_log, 1), wh.take_ids(wh.dq_results, s.check_count)) for s in present}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [
+            pool.submit(load_full_refresh, wh, s, sources.get(s.table), now, ids.get(s.table)) for s in FULL_REFRESH_SPECS
+        ]
+        outcomes += [f.result() for f in futures]
     done = [o for o in outcomes if o is not None]
     return done, any(o.status != "success" for o in done)
 

@@ -7,6 +7,8 @@ first, and the facts read the stored dimensions back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,15 @@ def build_star_schema(wh: Warehouse, schema: StarSchema) -> DataFrame:
     """Publish every model; one row per model with its row count."""
     for name in STAGING_MODELS + INTERMEDIATE_MODELS:
         schema.model(name).createOrReplaceTempView(name)
-    for name in DIMENSIONS + FACTS:
-        table = wh.mart(name)
-        table.replace(schema.model(name))
-        schema.use_stored(name, table.read())
+    # Dimensions are written together, then the facts (which read the stored
+    # dimensions back) together; each group runs as concurrent Spark jobs.
+    for group in (DIMENSIONS, FACTS):
+        frames = {name: schema.model(name) for name in group}
+        with ThreadPoolExecutor(max_workers=len(group)) as pool:
+            for f in [pool.submit(wh.mart(name).replace, frames[name]) for name in group]:
+                f.result()
+        for name in group:
+            schema.use_stored(name, wh.mart(name).read())
     counts = [
         schema.model(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
         for name in STAGING_MODELS + INTERMEDIATE_MODELS + DIMENSIONS + FACTS

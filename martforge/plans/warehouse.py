@@ -8,6 +8,8 @@ never stored; they are published as temporary views.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = TableStore(spark, self.root)
+        self._next_id: dict[str, int] = {}
+        self._id_lock = threading.Lock()
 
     # raw layer -----------------------------------------------------------------
     def raw_table(self, table: str) -> VersionedTable:
@@ -67,9 +71,16 @@ class Warehouse:
             self.audit_log.adopt(zone.file(audit_log), AUDIT_SCHEMA)
 
 
-def next_ids(table: VersionedTable) -> int:
-    """First free id of an id-keyed control table (previous maximum + 1)."""
-    if not table.exists():
-        return 1
-    top = table.read().agg(F.max("id")).first()[0]
-    return int(top or 0) + 1
+    def take_ids(self, table: VersionedTable, n: int) -> int:
+        """Reserve ``n`` consecutive ids of an id-keyed control table; return the first.
+
+        Ids continue from the stored maximum, which is read once per
+        warehouse object (one writer at a time, as for any serial column).
+        """
+        with self._id_lock:
+            if table.path not in self._next_id:
+                top = table.read().agg(F.max("id")).first()[0] if table.exists() else None
+                self._next_id[table.path] = int(top or 0) + 1
+            first = self._next_id[table.path]
+            self._next_id[table.path] = first + n
+            return first

@@ -95,6 +95,11 @@ class LoadSpec:
     def source_table(self) -> str:
         return f"raw.{self.table}"
 
+    @property
+    def check_count(self) -> int:
+        """How many check results one gate of this source records."""
+        return len(self.not_null) + bool(self.unique) + (self.min_rows is not None) + bool(self.accepted)
+
 
 ORDERS_SPEC = LoadSpec(
     "orders",
