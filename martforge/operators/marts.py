@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 from martforge.functions import date_key, interval_hours, surrogate_key, to_total
 
 
-def int_order_items_enriched(items: DataFrame, orders: DataFrame) -> DataFrame:
+def int_order_items_enriched(items: DataFrame, orders: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each staged line joined (inner) to its staged order.
 
     Lines of unstaged orders drop out; a line of an order staged k times
     appears k times.  ``item_total_value`` is price + freight, NULL when
-    freight is NULL.
+    freight is NULL.  ``extra`` order columns are carried along.
     """
-    header = orders.select("order_id", "customer_id", "order_status", "order_purchase_ts")
+    header = orders.select("order_id", "customer_id", "order_status", "order_purchase_ts", *extra)
     return items.join(header, on="order_id", how="inner").select(
+        *extra,
         "order_id",
         "order_item_id",
         "product_id",
@@ -167,20 +168,24 @@ def fact_orders(
 
 
 def fact_order_items(
-    enriched: DataFrame,
+    items: DataFrame,
+    orders: DataFrame,
     customers_dim: DataFrame,
     products_dim: DataFrame,
     sellers_dim: DataFrame,
 ) -> DataFrame:
-    """One row per enriched line with customer, product, seller and date keys.
+    """One row per enriched line (``int_order_items_enriched``) with customer, product, seller and date keys.
 
     Keys come from the dimensions, so an id without a dimension row gets a
-    NULL key rather than a hash of the orphan id.
+    NULL key rather than a hash of the orphan id.  The customer key depends
+    only on the order, so it is looked up on the order headers before they
+    meet the lines: the largest table is shuffled by order, product and
+    seller, never by customer.
     """
-    joined = (
-        enriched.join(_key_lookup(customers_dim, "customer_id", "customer_key"), on="customer_id", how="left")
-        .join(_key_lookup(products_dim, "product_id", "product_key"), on="product_id", how="left")
-        .join(_key_lookup(sellers_dim, "seller_id", "seller_key"), on="seller_id", how="left")
+    keyed_orders = orders.join(_key_lookup(customers_dim, "customer_id", "customer_key"), on="customer_id", how="left")
+    enriched = int_order_items_enriched(items, keyed_orders, extra=("customer_key",))
+    joined = enriched.join(_key_lookup(products_dim, "product_id", "product_key"), on="product_id", how="left").join(
+        _key_lookup(sellers_dim, "seller_id", "seller_key"), on="seller_id", how="left"
     )
     return joined.select(
         surrogate_key("order_id", "order_item_id").alias("order_item_key"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECONCILIATION_TOLERANCE = Decimal("1.00")
@@ -64,6 +64,14 @@ def accepted_range_failures(df: DataFrame, model: str, column: str, min_value, m
     )
 
 
+def reconciliation_failure() -> Column:
+    """True for a fact order (status known, not canceled or unavailable) whose item value
+    and payments differ by more than 1.00."""
+    diff = F.abs(F.col("order_value") - F.col("payment_value"))
+    status = F.col("order_status")
+    return status.isNotNull() & ~status.isin(*UNRECONCILED_STATUSES) & (diff > F.lit(RECONCILIATION_TOLERANCE))
+
+
 def reconcile_order_payments(fact_orders: DataFrame) -> DataFrame:
     """Orders (status known and not canceled/unavailable) whose item value and payments differ by more than 1.00.
 
@@ -71,7 +79,6 @@ def reconcile_order_payments(fact_orders: DataFrame) -> DataFrame:
     1.00 passes.
     """
     diff = F.abs(F.col("order_value") - F.col("payment_value"))
-    status = F.col("order_status")
-    return fact_orders.where(
-        status.isNotNull() & ~status.isin(*UNRECONCILED_STATUSES) & (diff > F.lit(RECONCILIATION_TOLERANCE))
-    ).select("order_id", "order_value", "payment_value", diff.cast("decimal(18,2)").alias("diff"))
+    return fact_orders.where(reconciliation_failure()).select(
+        "order_id", "order_value", "payment_value", diff.cast("decimal(18,2)").alias("diff")
+    )

@@ -48,10 +48,14 @@ def stg_products(products: DataFrame, translations: DataFrame) -> DataFrame:
     """Products with an id, their English category, and zero sizes as NULL.
 
     The category is matched exactly (case and spaces matter) against the
-    translation table, whose names are unique, so the lookup never fans out.
-    A missing raw or English name becomes 'unknown'.
+    translation table.  Translation names are unique (their load gate
+    enforces it); reducing the table to one row per name states that to the
+    optimizer, which can then drop the lookup entirely from plans that never
+    read the English name.  A missing raw or English name becomes 'unknown'.
     """
-    names = translations.select("product_category_name", "product_category_name_english")
+    names = translations.groupBy("product_category_name").agg(
+        F.min("product_category_name_english").alias("product_category_name_english")
+    )
     joined = products.where(F.col("product_id").isNotNull()).join(
         names, on="product_category_name", how="left"
     )

@@ -130,7 +130,8 @@ class StarSchema:
     @cached_property
     def fact_order_items(self) -> DataFrame:
         return marts.fact_order_items(
-            self.int_order_items_enriched,
+            self.stg_order_items,
+            self.stg_orders,
             self.model("dim_customers"),
             self.model("dim_products"),
             self.model("dim_sellers"),

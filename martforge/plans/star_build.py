@@ -130,6 +130,40 @@ def test_accepted_range(schema: StarSchema) -> DataFrame:
     return _union([mt.accepted_range_failures(schema.model(m), m, c, lo, hi) for m, c, lo, hi in RANGE_TESTS])
 
 
+def _row_tests(schema: StarSchema) -> DataFrame:
+    """Not-null, range and business-rule tests, one scan per model.
+
+    Each of these counts offending rows of one model, so all of a model's
+    counts come from a single aggregate.
+    """
+    per_model: dict[str, list[tuple[str, str | None, F.Column]]] = {}
+    for m, cols in NOT_NULL_TESTS:
+        for c in cols:
+            per_model.setdefault(m, []).append((f"not_null_{m}_{c}", c, F.col(c).isNull()))
+    for m, c, lo, hi in RANGE_TESTS:
+        bad = F.col(c) < F.lit(lo)
+        if hi is not None:
+            bad = bad | (F.col(c) > F.lit(hi))
+        per_model.setdefault(m, []).append((f"accepted_range_{m}_{c}", c, bad))
+    per_model.setdefault("fact_orders", []).append(
+        ("assert_order_value_matches_payments", None, mt.reconciliation_failure())
+    )
+    parts = []
+    for m, tests in per_model.items():
+        counts = schema.model(m).agg(*[F.count_if(cond).alias(f"t{i}") for i, (_, _, cond) in enumerate(tests)])
+        rows = [
+            F.struct(
+                F.lit(name).alias("test_name"),
+                F.lit(m).alias("model"),
+                F.lit(col).cast("string").alias("column_name"),
+                F.col(f"t{i}").cast("long").alias("failures"),
+            )
+            for i, (name, col, _) in enumerate(tests)
+        ]
+        parts.append(counts.select(F.inline(F.array(*rows))))
+    return _union(parts)
+
+
 def test_report(schema: StarSchema) -> DataFrame:
     """All 60 declared tests: name, model, column, failures and pass/fail."""
 
@@ -138,24 +172,12 @@ def test_report(schema: StarSchema) -> DataFrame:
             F.concat_ws("_", F.lit(kind), "model", "column_name").alias("test_name"), "model", "column_name", "failures"
         )
 
-    reconcile = (
-        mt.reconcile_order_payments(schema.model("fact_orders"))
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select(
-            F.lit("assert_order_value_matches_payments").alias("test_name"),
-            F.lit("fact_orders").alias("model"),
-            F.lit(None).cast("string").alias("column_name"),
-            "failures",
-        )
-    )
     out = _union(
         [
-            named(test_not_null(schema), "not_null"),
+            _row_tests(schema),
             named(test_unique(schema), "unique"),
             named(test_accepted_values(schema).drop("bad_values"), "accepted_values"),
             named(test_relationships(schema).drop("parent"), "relationships"),
-            named(test_accepted_range(schema), "accepted_range"),
-            reconcile,
         ]
     )
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
