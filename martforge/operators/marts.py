@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import date_key, interval_hours, surrogate_key, to_total
+from martforge.operators.skew import salted_lookup
 
 
 def int_order_items_enriched(items: DataFrame, orders: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -173,6 +174,8 @@ def fact_order_items(
     customers_dim: DataFrame,
     products_dim: DataFrame,
     sellers_dim: DataFrame,
+    hot_products: list | None = None,
+    hot_sellers: list | None = None,
 ) -> DataFrame:
     """One row per enriched line (``int_order_items_enriched``) with customer, product, seller and date keys.
 
@@ -180,12 +183,17 @@ def fact_order_items(
     NULL key rather than a hash of the orphan id.  The customer key depends
     only on the order, so it is looked up on the order headers before they
     meet the lines: the largest table is shuffled by order, product and
-    seller, never by customer.
+    seller, never by customer.  Lines of hot products and sellers (see
+    ``martforge.operators.skew``) are spread over salted partitions.
     """
     keyed_orders = orders.join(_key_lookup(customers_dim, "customer_id", "customer_key"), on="customer_id", how="left")
     enriched = int_order_items_enriched(items, keyed_orders, extra=("customer_key",))
-    joined = enriched.join(_key_lookup(products_dim, "product_id", "product_key"), on="product_id", how="left").join(
-        _key_lookup(sellers_dim, "seller_id", "seller_key"), on="seller_id", how="left"
+    line = ["order_id", "order_item_id", "order_purchase_ts"]
+    with_products = salted_lookup(
+        enriched, _key_lookup(products_dim, "product_id", "product_key"), "product_id", hot_products or [], spread_by=line
+    )
+    joined = salted_lookup(
+        with_products, _key_lookup(sellers_dim, "seller_id", "seller_key"), "seller_id", hot_sellers or [], spread_by=line
     )
     return joined.select(
         surrogate_key("order_id", "order_item_id").alias("order_item_key"),

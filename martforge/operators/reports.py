@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import month_from_date_key, month_start
 from martforge.operators.model_tests import RECONCILIATION_TOLERANCE, UNRECONCILED_STATUSES
+from martforge.operators.skew import salted_lookup
 
 # Accuracy of approximate percentiles: rank error at most n / 10000.
 PERCENTILE_ACCURACY = 10000
@@ -85,12 +86,22 @@ def seller_customer_state_flows(
     return out.withColumn("same_state", F.coalesce(F.col("seller_state") == F.col("customer_state"), F.lit(False)))
 
 
-def category_revenue_by_month(fact_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Lines, distinct orders and merchandise value per English category and purchase month."""
+def category_revenue_by_month(
+    fact_order_items: DataFrame, dim_products: DataFrame, hot_product_keys: list | None = None
+) -> DataFrame:
+    """Lines, distinct orders and merchandise value per English category and purchase month.
+
+    Lines are first folded per (product, month, order), which merges an
+    order's repeated lines of one product map-side; the category lookup then
+    spreads the rows of hot products over salted partitions.
+    """
     cats = dim_products.select("product_key", F.col("product_category_name_english").alias("category"))
-    rows = _purchase_month(fact_order_items).join(cats, on="product_key", how="left")
+    folded = _purchase_month(fact_order_items).groupBy("product_key", "purchase_month", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price")
+    )
+    rows = salted_lookup(folded, cats, "product_key", hot_product_keys or [], spread_by=["order_id", "purchase_month"])
     return rows.groupBy("category", "purchase_month").agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").cast("long").alias("lines"),
         F.count_distinct("order_id").alias("distinct_orders"),
         F.sum("price").cast("decimal(22,2)").alias("merchandise_value"),
     )

@@ -15,7 +15,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.operators import marts, staging
+from martforge.operators import marts, skew, staging
 
 DEFAULT_CALENDAR_START = "2023-01-01"
 
@@ -135,8 +135,19 @@ class StarSchema:
             self.model("dim_customers"),
             self.model("dim_products"),
             self.model("dim_sellers"),
+            hot_products=self.hot_products,
+            hot_sellers=self.hot_sellers,
         )
 
+    # hot keys of the line table (estimated from a sample; they only steer plans)
+    @cached_property
+    def hot_products(self) -> list:
+        return skew.hot_keys(self.landing.table("order_items"), "product_id")
+
+    @cached_property
+    def hot_sellers(self) -> list:
+        return skew.hot_keys(self.landing.table("order_items"), "seller_id")
+
     @cached_property
     def fact_payments(self) -> DataFrame:
         return marts.fact_payments(self.stg_order_payments, self.stg_orders, self.model("dim_customers"))

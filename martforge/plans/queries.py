@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import ntz
-from martforge.operators import audit, freshness, marts, quality, reports
+from martforge.operators import audit, freshness, marts, quality, reports, skew
 from martforge.operators.model_tests import reconcile_order_payments as _reconcile
 from martforge.plans.models import StarSchema
 from martforge.schemas import ALL_SPECS
@@ -98,7 +98,7 @@ def seller_customer_state_flows(spark, landing_dir):
 
 def category_revenue_by_month(spark, landing_dir):
     s = schema_over(spark, landing_dir)
-    return reports.category_revenue_by_month(s.fact_order_items, s.dim_products)
+    return reports.category_revenue_by_month(s.fact_order_items, s.dim_products, skew.hashed_keys(s.hot_products))
 
 
 def payment_mix_by_month(spark, landing_dir):
