@@ -44,11 +44,16 @@ def accepted_values_failures(df: DataFrame, model: str, column: str, allowed: li
 def relationship_failures(
     child: DataFrame, model: str, column: str, parent: DataFrame, parent_model: str, parent_column: str | None = None
 ) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent row (repeats counted)."""
+    """Child rows whose non-NULL ``column`` matches no parent row (repeats counted).
+
+    Child rows are first counted per value (combined map-side), so a value
+    held by a large share of the rows reaches the anti-join as one row.
+    """
     pcol = parent_column or column
     keys = parent.select(F.col(pcol).alias(column))
-    orphans = child.select(column).where(F.col(column).isNotNull()).join(keys, on=column, how="left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("failures")).select(
+    per_value = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = per_value.join(keys, on=column, how="left_anti")
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("failures")).select(
         F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(parent_model).alias("parent"), "failures"
     )
 

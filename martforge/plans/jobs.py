@@ -216,10 +216,21 @@ def partitioned_item_fact_write(spark: SparkSession, landing_dir: str) -> DataFr
     fact = StarSchema(spark, zone, today=default_today()).fact_order_items
     with_month = fact.withColumn("purchase_month", month_from_date_key("order_purchase_date_key"))
     table = wh.mart("fact_order_items_by_month")
-    table.replace(with_month, partition_by=["purchase_month"])
+    table.replace(cluster_for_partitioned_write(with_month, "purchase_month"), partition_by=["purchase_month"])
     return table.read()
 
 
+def cluster_for_partitioned_write(df: DataFrame, column: str, spread: int = 8) -> DataFrame:
+    """Group rows by ``column`` before a partitioned write, so each task writes few folders.
+
+    A month's rows go to ``spread`` tasks (by a hash of the row) rather than
+    one, so a month holding a large share of the rows is still written in
+    parallel, and no task writes a small file into every month.
+    """
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
+    return df.repartition(column, bucket)
+
+
 # ---- latest versions, stream, replay, daily run ------------------------------------------------
 def orders_latest_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Merge the landed orders, one batch per load year in stamp order, into a latest-version table."""

@@ -30,6 +30,8 @@ from pyspark.sql import types as T
 _VERSION = re.compile(r"^v(\d{6})$")
 _SCHEMA_FILE = "_schema.json"
 _EXTERNAL_FILE = "_EXTERNAL"
+# Cap on rows per written file, so a large task writes several readable files.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 class FileSystem:
@@ -164,7 +166,7 @@ class VersionedTable:
     def _write_segment(self, df: DataFrame, vdir: str, label: str, partition_by: list[str] | None) -> None:
         self.fs.mkdirs(vdir)
         self.fs.write_text(f"{vdir}/{_SCHEMA_FILE}", df.schema.json())
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{vdir}/s-{label}.{uuid.uuid4().hex[:8]}")
