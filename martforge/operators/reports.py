@@ -146,13 +146,17 @@ def distinct_buyers_by_month_approx(stg_orders: DataFrame, stg_customers: DataFr
     """Estimated distinct people and exact distinct orders per purchase month.
 
     The estimate is a HyperLogLog++ sketch (relative standard deviation 1%),
-    merged map-side, so no task ever holds a month's distinct people.
+    merged map-side, so no task ever holds a month's distinct people.  The
+    sketch and the exact order count are separate aggregates joined on the
+    month: in one aggregate, Spark's exact-distinct rewrite would keep a
+    sketch for every (month, order) pair.
     """
     rows = _orders_with_people(stg_orders, stg_customers).withColumn("purchase_month", month_start("order_purchase_ts"))
-    return rows.groupBy("purchase_month").agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).cast("double").alias("buyers"),
-        F.count_distinct("order_id").alias("orders"),
+    buyers = rows.groupBy("purchase_month").agg(
+        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).cast("double").alias("buyers")
     )
+    orders = rows.groupBy("purchase_month").agg(F.count_distinct("order_id").alias("orders"))
+    return buyers.join(orders, on="purchase_month", how="inner")
 
 
 def _delivered(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:

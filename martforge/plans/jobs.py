@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import month_from_date_key, ntz
-from martforge.plans import loading
+from martforge.plans import loading, queries
 from martforge.plans.daily import daily_run
 from martforge.plans.models import StarSchema
 from martforge.plans.queries import DEFAULT_NOW, default_today
@@ -32,7 +32,7 @@ from martforge.plans.star_build import (
 )
 from martforge.plans.upsert import merge_latest
 from martforge.plans.warehouse import Warehouse
-from martforge.schemas import FULL_REFRESH_SPECS, LANDING_SCHEMAS, ORDERS_SPEC, WATERMARK_SCHEMA
+from martforge.schemas import DQ_RESULT_SCHEMA, FULL_REFRESH_SPECS, LANDING_SCHEMAS, ORDERS_SPEC, WATERMARK_SCHEMA
 from martforge.session import configure, job_folder
 from martforge.sources.landing import LANDING_FILES, LandingZone, source_batch
 from martforge.streaming.orders_stream import ingest_order_files
@@ -135,6 +135,14 @@ def watermark_state(spark: SparkSession, landing_dir: str, now: str = DEFAULT_NO
     return spark.createDataFrame([state], WATERMARK_SCHEMA).drop("seq")
 
 
+def dq_suite(spark: SparkSession, landing_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """All pre-load check results for the nine sources, appended to the check-results table."""
+    wh, _ = _setup(spark, landing_dir, "dq_suite")
+    results = sorted(queries.dq_suite(spark, landing_dir).collect(), key=lambda r: (r["table_name"], r["check_seq"]))
+    loading.log_checks(wh, results, loading.as_datetime(now))
+    return spark.createDataFrame(results, DQ_RESULT_SCHEMA)
+
+
 # ---- the star schema ---------------------------------------------------------------------
 def build_star_schema(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Publish all sixteen models (views and replaced tables); one row per model with its rows."""
@@ -254,8 +262,27 @@ def daily_incremental_replay(spark: SparkSession, landing_dir: str) -> DataFrame
     wh, zone = _setup(spark, landing_dir, "daily_incremental_replay")
     runs, landed = replay_incremental(zone.table("orders"))
     wh.raw_table("orders").append(landed.select(*wh.raw_table("orders").schema().fieldNames()), label="replay")
-    wh.store.table("meta", "replay_runs").replace(runs)
-    return wh.store.table("meta", "replay_runs").read()
+    report = wh.store.table("meta", "replay_runs")
+    report.replace(runs)
+    stored = report.read()
+    seed = loading.current_watermark(wh)
+    wh.watermarks.append(replay_state_rows(stored, seed), label="replay")
+    return stored
+
+
+def replay_state_rows(runs: DataFrame, seed: Row) -> DataFrame:
+    """One watermark state row per run that loaded rows, numbered after ``seed``."""
+    loaded = runs.where((F.col("status") == "success") & (F.col("rows_loaded") > 0))
+    order = Window.orderBy("run_at")
+    return loaded.select(
+        F.lit(seed["source_table"]).alias("source_table"),
+        F.lit(seed["watermark_column"]).alias("watermark_column"),
+        F.col("watermark_after").alias("last_watermark_value"),
+        F.col("run_at").alias("last_run_at"),
+        F.col("rows_loaded").alias("last_run_row_count"),
+        F.lit("success").alias("last_run_status"),
+        (F.lit(int(seed["seq"])) + F.row_number().over(order)).cast("long").alias("seq"),
+    )
 
 
 def daily_elt_run(spark: SparkSession, landing_dir: str, now: str = DEFAULT_NOW, full_refresh: bool = False) -> DataFrame:

@@ -58,7 +58,7 @@ class LoadOutcome:
     watermark_after: _dt.datetime | None = None
 
 
-def _as_datetime(now: str | _dt.datetime) -> _dt.datetime:
+def as_datetime(now: str | _dt.datetime) -> _dt.datetime:
     return now if isinstance(now, _dt.datetime) else _dt.datetime.fromisoformat(str(now))
 
 
@@ -118,7 +118,7 @@ def _save_watermark(wh: Warehouse, prior: Row, value: _dt.datetime, now: _dt.dat
 
 
 # ---- logs ------------------------------------------------------------------------------
-def _log_checks(wh: Warehouse, results: list[Row], run_at: _dt.datetime, first: int | None = None) -> None:
+def log_checks(wh: Warehouse, results: list[Row], run_at: _dt.datetime, first: int | None = None) -> None:
     if first is None:
         first = wh.take_ids(wh.dq_results, len(results))
     rows = [
@@ -174,11 +174,11 @@ def load_full_refresh(
     if source is None:
         return None
     audit_id, first_check_id = ids if ids else (None, None)
-    started = _as_datetime(now)
+    started = as_datetime(now)
     clock = time.monotonic()
     batch = conform(source, spec.table)
     results, rows, passed, rejected, message = _gate(batch, spec)
-    _log_checks(wh, results, started, first_check_id)
+    log_checks(wh, results, started, first_check_id)
     if not passed:
         outcome = LoadOutcome(spec.source_table, rows, 0, rejected, "failed", message)
     else:
@@ -199,7 +199,7 @@ def load_orders_incremental(
     if source is None:
         return None
     spec = ORDERS_SPEC
-    started = _as_datetime(now)
+    started = as_datetime(now)
     clock = time.monotonic()
     state = current_watermark(wh, spec.source_table)
     before = state["last_watermark_value"]
@@ -208,7 +208,7 @@ def load_orders_incremental(
     if not full_refresh:
         batch = watermark_filter(batch, before, column)
     results, rows, passed, rejected, message = _gate(batch, spec)
-    _log_checks(wh, results, started)
+    log_checks(wh, results, started)
     if not passed:
         outcome = LoadOutcome(spec.source_table, rows, 0, rejected, "failed", message, before, before)
         _audit(wh, outcome, started, time.monotonic() - clock)

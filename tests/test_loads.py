@@ -137,3 +137,23 @@ def test_conform_by_name(spark):
     assert out["payment_installments"] is None and out["payment_type"] == " x "
     with pytest.raises(UnknownColumnError):
         conform(batch.withColumn("surprise", F.lit(1)), "order_payments")
+
+
+def test_replay_job_advances_state(spark):
+    from martforge.plans import jobs
+    from tests.conftest import data_dir
+
+    runs = jobs.daily_incremental_replay(spark, data_dir("sf0.001"))
+    last = runs.where("status = 'success' AND rows_loaded > 0").orderBy(F.desc("run_at")).first()
+    wh_root = runs.inputFiles()[0].split("/meta/")[0]
+    state = loading.current_watermark(Warehouse(spark, wh_root))
+    assert state["last_watermark_value"] == last["watermark_after"]
+    assert state["last_run_at"] == last["run_at"]
+
+
+def test_dq_suite_job_logs_every_result(spark):
+    from martforge.plans import jobs
+    from tests.conftest import data_dir
+
+    results = jobs.dq_suite(spark, data_dir("sf0.001"))
+    assert results.count() == 27

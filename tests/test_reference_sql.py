@@ -12,7 +12,7 @@ SQL = reference_sql()
 
 
 def named(name):
-    return getattr(queries, name, None) or getattr(jobs, name)
+    return getattr(jobs, name, None) or getattr(queries, name)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
