@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martforge.schemas import DQ_RESULT_SCHEMA, LoadSpec
 
-# Reference names under which check results are recorded, by landing table.
+# Table names under which check results are recorded (the source names), by landing table.
 CHECK_TABLE_NAMES = {
     "orders": "orders",
     "customers": "customers",

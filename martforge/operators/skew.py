@@ -14,7 +14,6 @@ result is the same whatever keys it finds.
 from __future__ import annotations
 
 import hashlib
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +32,8 @@ def hot_keys(df: DataFrame, column: str, share: float = DEFAULT_SHARE, fraction:
     total = stats["total"] or 0
     if total == 0:
         return []
-    limit = math.ceil(1 / share)
-    rows = counts.where(F.col("count") >= share * total).orderBy(F.desc("count")).limit(limit).collect()
+    # Shares add up to one, so at most 1 / share values pass this filter.
+    rows = counts.where(F.col("count") >= share * total).collect()
     return [r[column] for r in rows]
 
 
