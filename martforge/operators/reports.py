@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions import month_from_date_key, month_start
+from martforge.functions import interval_hours, month_from_date_key, month_start, trim_spaces, upper_trimmed
 from martforge.operators.model_tests import RECONCILIATION_TOLERANCE, UNRECONCILED_STATUSES
 from martforge.operators.skew import salted_lookup
 
@@ -238,3 +238,69 @@ def reconciliation_by_month(fact_orders: DataFrame) -> DataFrame:
         F.count_if(failing).alias("failures"),
         F.coalesce(F.sum(F.when(failing, diff)), F.lit(0)).cast("decimal(28,2)").alias("gap_total"),
     )
+
+
+def monthly_cohort_retention(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """People active in each month after their first purchase month, per first-purchase cohort.
+
+    A person is a non-NULL ``customer_unique_id``; active means at least one
+    staged order bought in that month.  Activity is reduced to distinct
+    (person, month) pairs before it meets the cohorts, so a very active
+    person adds at most one row per month to the join.
+    """
+    rows = _orders_with_people(stg_orders, stg_customers).select(
+        "customer_unique_id", month_start("order_purchase_ts").alias("month")
+    )
+    activity = rows.distinct()
+    cohorts = activity.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    def months(c):
+        return F.year(c) * 12 + F.month(c)
+
+    active = (
+        activity.join(cohorts, on="customer_unique_id", how="inner")
+        .select("cohort_month", (months(F.col("month")) - months(F.col("cohort_month"))).cast("int").alias("months_since_first"))
+        .groupBy("cohort_month", "months_since_first")
+        .agg(F.count(F.lit(1)).alias("active_people"))
+    )
+    return active.join(sizes, on="cohort_month", how="inner").select(
+        "cohort_month",
+        "months_since_first",
+        "active_people",
+        "cohort_size",
+        (F.col("active_people") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def order_fulfillment_funnel_by_month(stg_orders: DataFrame) -> DataFrame:
+    """Per purchase month: staged order rows reaching approval, carrier and customer, and the mean hours
+    between those steps (over rows where both times are known; signed)."""
+    purchase, approved = F.col("order_purchase_ts"), F.col("order_approved_ts")
+    carrier, delivered = F.col("order_delivered_carrier_ts"), F.col("order_delivered_customer_ts")
+    return stg_orders.withColumn("purchase_month", month_start("order_purchase_ts")).groupBy("purchase_month").agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.count(approved).alias("approved"),
+        F.count(carrier).alias("handed_to_carrier"),
+        F.count(delivered).alias("delivered"),
+        F.avg(interval_hours(purchase, approved)).alias("avg_hours_to_approval"),
+        F.avg(interval_hours(approved, carrier)).alias("avg_hours_approval_to_carrier"),
+        F.avg(interval_hours(carrier, delivered)).alias("avg_hours_carrier_to_customer"),
+    )
+
+
+def geolocation_zip_summary(geolocation: DataFrame) -> DataFrame:
+    """Per trimmed zip prefix: rows, exact repeat rows, distinct cleaned states, mean coordinates.
+
+    Exact repeats are rows equal in every source column to an earlier row
+    (rows minus distinct rows).  Means skip NULL coordinates and are taken
+    from exact decimal sums.
+    """
+    cols = [c for c in geolocation.columns if c != "_loaded_at"]
+    rows = geolocation.select(*cols).withColumn("zip_prefix", trim_spaces("geolocation_zip_code_prefix"))
+    return rows.groupBy("zip_prefix").agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.count(F.lit(1)) - F.count_distinct(F.struct(*cols))).alias("exact_repeats"),
+        F.count_distinct(upper_trimmed("geolocation_state")).alias("states"),
+        (F.sum("geolocation_lat").cast("double") / F.count("geolocation_lat")).alias("avg_lat"),
+        (F.sum("geolocation_lng").cast("double") / F.count("geolocation_lng")).alias("avg_lng"),
+    )

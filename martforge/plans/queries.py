@@ -133,6 +133,20 @@ def order_status_by_month(spark, landing_dir):
     return reports.order_status_by_month(schema_over(spark, landing_dir).stg_orders)
 
 
+def monthly_cohort_retention(spark, landing_dir):
+    s = schema_over(spark, landing_dir)
+    return reports.monthly_cohort_retention(s.stg_orders, s.stg_customers)
+
+
+def order_fulfillment_funnel_by_month(spark, landing_dir):
+    return reports.order_fulfillment_funnel_by_month(schema_over(spark, landing_dir).stg_orders)
+
+
+def geolocation_zip_summary(spark, landing_dir):
+    configure(spark)
+    return reports.geolocation_zip_summary(LandingZone(spark, landing_dir).table("geolocation"))
+
+
 def resent_orders_report(spark, landing_dir):
     configure(spark)
     return reports.resent_orders_report(LandingZone(spark, landing_dir).table("orders"))

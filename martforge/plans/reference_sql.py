@@ -222,6 +222,33 @@ REPORTS: dict[str, str] = {
                count(*) FILTER (WHERE {_GAP} > 1.00) AS failures,
                CAST(coalesce(sum({_GAP}) FILTER (WHERE {_GAP} > 1.00), 0) AS DECIMAL(28,2)) AS gap_total
         FROM fact_orders WHERE {_RECONCILED} GROUP BY 1""",
+    "monthly_cohort_retention": """
+        SELECT k.cohort_month,
+               CAST((year(a.month) * 12 + month(a.month)) - (year(k.cohort_month) * 12 + month(k.cohort_month)) AS INTEGER)
+                   AS months_since_first,
+               count(*) AS active_people, any_value(z.cohort_size) AS cohort_size,
+               count(*) / any_value(z.cohort_size) AS retention
+        FROM (SELECT DISTINCT c.customer_unique_id AS person, CAST(date_trunc('month', o.order_purchase_ts) AS DATE) AS month
+              FROM stg_orders o JOIN stg_customers c ON o.customer_id = c.customer_id
+              WHERE c.customer_unique_id IS NOT NULL) a
+        JOIN (SELECT c.customer_unique_id AS person, min(CAST(date_trunc('month', o.order_purchase_ts) AS DATE)) AS cohort_month
+              FROM stg_orders o JOIN stg_customers c ON o.customer_id = c.customer_id
+              WHERE c.customer_unique_id IS NOT NULL GROUP BY 1) k ON a.person = k.person
+        JOIN (SELECT cohort_month, count(*) AS cohort_size
+              FROM (SELECT c.customer_unique_id, min(CAST(date_trunc('month', o.order_purchase_ts) AS DATE)) AS cohort_month
+                    FROM stg_orders o JOIN stg_customers c ON o.customer_id = c.customer_id
+                    WHERE c.customer_unique_id IS NOT NULL GROUP BY 1) GROUP BY 1) z ON z.cohort_month = k.cohort_month
+        GROUP BY 1, 2""",
+    "order_fulfillment_funnel_by_month": f"""
+        SELECT CAST(date_trunc('month', order_purchase_ts) AS DATE) AS purchase_month, count(*) AS order_rows,
+               count(order_approved_ts) AS approved, count(order_delivered_carrier_ts) AS handed_to_carrier,
+               count(order_delivered_customer_ts) AS delivered,
+               avg((epoch_us(order_approved_ts) - epoch_us(order_purchase_ts)) / {_HOUR_US}) AS avg_hours_to_approval,
+               avg((epoch_us(order_delivered_carrier_ts) - epoch_us(order_approved_ts)) / {_HOUR_US})
+                   AS avg_hours_approval_to_carrier,
+               avg((epoch_us(order_delivered_customer_ts) - epoch_us(order_delivered_carrier_ts)) / {_HOUR_US})
+                   AS avg_hours_carrier_to_customer
+        FROM stg_orders GROUP BY 1""",
     "partitioned_item_fact_write": f"""
         SELECT *, {_month_of_key('order_purchase_date_key')} AS purchase_month FROM fact_order_items""",
 }
@@ -262,6 +289,18 @@ STANDALONE: dict[str, str] = {
         SELECT source_table, check_name, count(*) AS failed_runs, min(run_started_at) AS first_failed_at,
                max(run_started_at) AS last_failed_at
         FROM named GROUP BY 1, 2""",
+    "geolocation_zip_summary": """
+        WITH g AS (
+            SELECT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, geolocation_state,
+                   trim(geolocation_zip_code_prefix, ' ') AS zip_prefix
+            FROM geolocation)
+        SELECT t.zip_prefix, t.rows, t.rows - d.distinct_rows AS exact_repeats, t.states, t.avg_lat, t.avg_lng
+        FROM (SELECT zip_prefix, count(*) AS rows, count(DISTINCT upper(trim(geolocation_state, ' '))) AS states,
+                     CAST(sum(geolocation_lat) AS DOUBLE) / count(geolocation_lat) AS avg_lat,
+                     CAST(sum(geolocation_lng) AS DOUBLE) / count(geolocation_lng) AS avg_lng
+              FROM g GROUP BY zip_prefix) t
+        JOIN (SELECT zip_prefix, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM g) GROUP BY zip_prefix) d
+          ON t.zip_prefix IS NOT DISTINCT FROM d.zip_prefix""",
     "watermark_filter": f"SELECT {_ORDER_COLUMNS} FROM shop_orders",
     "batch_high_watermark": "SELECT max(order_purchase_timestamp) AS new_watermark, count(*) AS batch_rows FROM shop_orders",
     "orders_latest_upsert": f"""

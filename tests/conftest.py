@@ -95,6 +95,38 @@ def as_multiset(rows) -> Counter:
     return Counter(tuple(normalise(v) for v in r) for r in rows)
 
 
+def _plain(value):
+    """A value with floats left out, for ordering rows before a tolerant comparison."""
+    if isinstance(value, float):
+        return None
+    return normalise(value)
+
+
+def _sort_key(row):
+    return tuple((v is None, repr(v)) for v in (_plain(x) for x in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return normalise(a) == normalise(b)
+
+
+def same_rows(got, expected) -> bool:
+    """Equal as multisets, doubles compared with a relative tolerance of 1e-9."""
+    got, expected = [tuple(r) for r in got], [tuple(r) for r in expected]
+    if len(got) != len(expected):
+        return False
+    if as_multiset(got) == as_multiset(expected):
+        return True
+    pairs = zip(sorted(got, key=_sort_key), sorted(expected, key=_sort_key))
+    return all(len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)) for a, b in pairs)
+
+
 def duckdb_over(folder: str):
     con = duckdb.connect()
     for f in glob.glob(os.path.join(folder, "*.parquet")):

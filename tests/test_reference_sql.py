@@ -6,7 +6,7 @@ import pytest
 
 from martforge.plans import jobs, queries
 from martforge.plans.reference_sql import reference_sql
-from tests.conftest import as_multiset, data_dir, duckdb_over
+from tests.conftest import data_dir, duckdb_over, same_rows
 
 SQL = reference_sql()
 
@@ -24,9 +24,9 @@ def scale(request):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, scale, name):
     folder, con = scale
-    expected = as_multiset(con.execute(SQL[name]).fetchall())
+    expected = con.execute(SQL[name]).fetchall()
     got_df = named(name)(spark, folder)
-    assert as_multiset(got_df.collect()) == expected
+    assert same_rows(got_df.collect(), expected)
     assert len(got_df.columns) == len(con.execute(SQL[name]).description)
 
 
