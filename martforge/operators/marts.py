@@ -45,13 +45,31 @@ def int_order_items_enriched(items: DataFrame, orders: DataFrame, extra: tuple[s
     )
 
 
-def order_item_totals(enriched: DataFrame) -> DataFrame:
-    """Per order: line count and exact sums of price, freight and line total (NULLs skipped)."""
-    return enriched.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("item_count"),
-        to_total(F.sum("price")).alias("merchandise_value"),
-        to_total(F.sum("freight_value")).alias("freight_value"),
-        to_total(F.sum("item_total_value")).alias("order_value"),
+def order_item_totals(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order with enriched lines: line count and exact sums of price, freight and line total.
+
+    The enriched lines repeat an order's lines once per staged version, so
+    the totals equal the sums over the order's staged lines times the number
+    of staged versions k.  Lines are summed per order first (combined
+    map-side, before any shuffle) and only then joined to the version counts,
+    so raw lines never take part in a join.  Sums skip NULLs and stay NULL
+    when every value is NULL; a line with NULL freight adds its price to the
+    merchandise value but nothing to the order value.
+    """
+    per_order = items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("price").alias("price"),
+        F.sum("freight_value").alias("freight"),
+        F.sum(to_total(F.col("price") + F.col("freight_value"))).alias("total"),
+    )
+    versions = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("k"))
+    k = F.col("k")
+    return per_order.join(versions, on="order_id", how="inner").select(
+        "order_id",
+        (F.col("lines") * k).alias("item_count"),
+        to_total(F.col("price") * k).alias("merchandise_value"),
+        to_total(F.col("freight") * k).alias("freight_value"),
+        to_total(F.col("total") * k).alias("order_value"),
     )
 
 
@@ -128,7 +146,7 @@ def _key_lookup(dim: DataFrame, natural_id: str, key_name: str) -> DataFrame:
 def fact_orders(
     orders: DataFrame,
     customers_dim: DataFrame,
-    enriched: DataFrame,
+    items: DataFrame,
     payments: DataFrame,
     reviews: DataFrame,
 ) -> DataFrame:
@@ -137,7 +155,7 @@ def fact_orders(
     Missing counts and sums become 0; a missing mean score stays NULL.
     """
     with_rollups = (
-        orders.join(order_item_totals(enriched), on="order_id", how="left")
+        orders.join(order_item_totals(items, orders), on="order_id", how="left")
         .join(payment_totals(payments), on="order_id", how="left")
         .join(review_summary(reviews), on="order_id", how="left")
     )

@@ -68,7 +68,8 @@ def int_order_items_enriched(spark, landing_dir):
 
 
 def order_item_totals(spark, landing_dir):
-    return marts.order_item_totals(schema_over(spark, landing_dir).int_order_items_enriched)
+    s = schema_over(spark, landing_dir)
+    return marts.order_item_totals(s.stg_order_items, s.stg_orders)
 
 
 def payment_totals(spark, landing_dir):
