@@ -10,7 +10,7 @@ line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import interval_hours, month_from_date_key, month_start, trim_spaces, upper_trimmed
@@ -304,3 +304,29 @@ def geolocation_zip_summary(geolocation: DataFrame) -> DataFrame:
         (F.sum("geolocation_lat").cast("double") / F.count("geolocation_lat")).alias("avg_lat"),
         (F.sum("geolocation_lng").cast("double") / F.count("geolocation_lng")).alias("avg_lng"),
     )
+
+
+TOP_PRODUCTS = 10
+
+
+def top_products_by_category(fact_order_items: DataFrame, dim_products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
+    """The ``k`` best-selling products of each English category by merchandise value.
+
+    Lines are summed per product first; products are ranked within their
+    category by merchandise value (highest first, NULL last, ties by product
+    id).  The rank filter lets Spark keep only the top ``k`` per category in
+    each task before the shuffle, so a category with very many products is
+    never sorted in one task.
+    """
+    per_product = fact_order_items.groupBy("product_key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("distinct_orders"),
+        F.sum("price").cast("decimal(22,2)").alias("merchandise_value"),
+    )
+    products = dim_products.select("product_key", "product_id", F.col("product_category_name_english").alias("category"))
+    rows = per_product.join(products, on="product_key", how="inner")
+    order = Window.partitionBy("category").orderBy(F.desc_nulls_last("merchandise_value"), F.asc("product_id"))
+    ranked = rows.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select(
+        "category", "rank", "product_id", "lines", "distinct_orders", "merchandise_value"
+    )

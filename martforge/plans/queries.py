@@ -67,6 +67,11 @@ def int_order_items_enriched(spark, landing_dir):
     return schema_over(spark, landing_dir).int_order_items_enriched
 
 
+def fact_orders_frame(spark, landing_dir):
+    """The order fact computed on the fly (not published)."""
+    return schema_over(spark, landing_dir).fact_orders
+
+
 def order_item_totals(spark, landing_dir):
     s = schema_over(spark, landing_dir)
     return marts.order_item_totals(s.stg_order_items, s.stg_orders)
@@ -102,6 +107,11 @@ def category_revenue_by_month(spark, landing_dir):
     return reports.category_revenue_by_month(s.fact_order_items, s.dim_products, skew.hashed_keys(s.hot_products))
 
 
+def top_products_by_category(spark, landing_dir):
+    s = schema_over(spark, landing_dir)
+    return reports.top_products_by_category(s.fact_order_items, s.dim_products)
+
+
 def payment_mix_by_month(spark, landing_dir):
     return reports.payment_mix_by_month(schema_over(spark, landing_dir).fact_payments)
 

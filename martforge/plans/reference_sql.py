@@ -192,6 +192,15 @@ REPORTS: dict[str, str] = {
         SELECT p.product_category_name_english AS category, {_month_of_key('f.order_purchase_date_key')} AS purchase_month,
                count(*) AS lines, count(DISTINCT f.order_id) AS distinct_orders, CAST(sum(f.price) AS DECIMAL(22,2)) AS merchandise_value
         FROM fact_order_items f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1, 2""",
+    "top_products_by_category": """
+        SELECT category, rank, product_id, lines, distinct_orders, merchandise_value FROM (
+            SELECT p.product_category_name_english AS category, p.product_id, count(*) AS lines,
+                   count(DISTINCT f.order_id) AS distinct_orders, CAST(sum(f.price) AS DECIMAL(22,2)) AS merchandise_value,
+                   CAST(row_number() OVER (PARTITION BY p.product_category_name_english
+                                           ORDER BY sum(f.price) DESC NULLS LAST, p.product_id ASC) AS INTEGER) AS rank
+            FROM fact_order_items f JOIN dim_products p ON f.product_key = p.product_key
+            GROUP BY p.product_key, p.product_id, p.product_category_name_english)
+        WHERE rank <= 10""",
     "payment_mix_by_month": f"""
         SELECT payment_type, {_month_of_key('order_purchase_date_key')} AS purchase_month, count(*) AS payments,
                CAST(sum(payment_value) AS DECIMAL(22,2)) AS amount, CAST(avg(payment_installments) AS DOUBLE) AS avg_installments
