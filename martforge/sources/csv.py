@@ -6,8 +6,10 @@ table's columns by header name, then cast.  Quoted fields may hold commas,
 doubled quotes and CR LF line breaks; an empty unquoted field is NULL.
 
 A multi-line CSV file cannot be split between tasks, so a large source should
-arrive as a folder of many files; every file of a folder must share one
-header.
+arrive as a folder of many files.  Files of one folder may order their
+columns differently: files are grouped by their header line (read from the
+file system, one line per file), each group is read on its own, and the
+groups are combined by column name.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.sources.conform import conform
+from martforge.sources.store import FileSystem
 
 # Spark reads both an unquoted empty field and a quoted "" as the null text
 # unless told apart: quoted empty fields are read as this marker first and
@@ -37,13 +40,29 @@ CSV_OPTIONS = {
 }
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    fs = FileSystem(spark)
+    if not fs.is_dir(path):
+        return [[path]]
+    groups: dict[str | None, list[str]] = {}
+    for f in fs.list_files(path):
+        groups.setdefault(fs.first_line(f), []).append(f)
+    return [files for _, files in sorted(groups.items(), key=lambda kv: kv[0] or "")] or [[path]]
+
+
 def read_csv_source(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The CSV file or folder at ``path`` as a batch of landing table ``table`` (no load stamp).
 
     An unknown header raises ``UnknownColumnError``; an absent column is NULL.
     """
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
-    text = raw.select(
-        *[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
-    )
-    return conform(text, table)
+    parts = []
+    for files in _files_by_header(spark, path):
+        raw = spark.read.options(**CSV_OPTIONS).csv(files)
+        text = raw.select(
+            *[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
+        )
+        parts.append(conform(text, table))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -55,6 +55,25 @@ class FileSystem:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    def list_files(self, path: str) -> list[str]:
+        """Data files directly in ``path`` (names starting with '_' or '.' are metadata)."""
+        p, fs = self._path(path)
+        return sorted(
+            str(s.getPath().toString())
+            for s in fs.listStatus(p)
+            if s.isFile() and not s.getPath().getName().startswith(("_", "."))
+        )
+
+    def first_line(self, path: str) -> str | None:
+        p, fs = self._path(path)
+        io = self._jvm.java.io
+        reader = io.BufferedReader(io.InputStreamReader(fs.open(p), "UTF-8"))
+        try:
+            line = reader.readLine()
+        finally:
+            reader.close()
+        return None if line is None else str(line).lstrip("\ufeff")
+
     def is_dir(self, path: str) -> bool:
         p, fs = self._path(path)
         return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

@@ -82,3 +82,21 @@ def test_csv_round_trip_is_lossless(spark, tmp_path):
     assert back.columns == src.columns
     assert as_multiset(back.collect()) == as_multiset(src.collect())
     assert os.path.isdir(path)
+
+
+def test_csv_files_with_different_column_orders(spark, tmp_path):
+    rows = [{"seller_id": f"s{i}", "seller_zip_code_prefix": f"0{i}123", "seller_city": None if i == 2 else " x "} for i in range(4)]
+    src = make_landing(spark, "sellers", rows).drop("_loaded_at")
+    folder = tmp_path / "sellers"
+    for i, cols in enumerate([src.columns, list(reversed(src.columns))]):
+        part = src.where(F.col("seller_id").isin([f"s{2 * i}", f"s{2 * i + 1}"])).select(*cols)
+        part.coalesce(1).write.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
+            .option("ignoreTrailingWhiteSpace", "false").csv(str(folder / f"w{i}"))
+    # Gather both writes' part files into one folder, as files would arrive.
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for i in range(2):
+        for f in (folder / f"w{i}").glob("part-*"):
+            (flat / f"{i}-{f.name}").write_bytes(f.read_bytes())
+    back = read_csv_source(spark, str(flat), "sellers")
+    assert as_multiset(back.collect()) == as_multiset(src.collect())
