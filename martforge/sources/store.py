@@ -67,7 +67,11 @@ class FileSystem:
     def first_line(self, path: str) -> str | None:
         p, fs = self._path(path)
         io = self._jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(fs.open(p), "UTF-8"))
+        stream = fs.open(p)
+        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(p)
+        if codec is not None:
+            stream = codec.createInputStream(stream)
+        reader = io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))
         try:
             line = reader.readLine()
         finally:
