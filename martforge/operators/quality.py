@@ -48,7 +48,11 @@ def _result(name: str, table: str, failed: Column, details: Column, seq: int) ->
 
 
 def check_batch(
-    batch: DataFrame, spec: LoadSpec, table_name: str | None = None, with_size: bool = False
+    batch: DataFrame,
+    spec: LoadSpec,
+    table_name: str | None = None,
+    with_size: bool = False,
+    present: list[str] | None = None,
 ) -> DataFrame:
     """All gate results for one batch, numbered by ``check_seq`` in run order.
 
@@ -56,9 +60,11 @@ def check_batch(
     minimum size (or, for orders, the accepted statuses).  A declared column
     absent from the batch fails its check with the batch size as count.
     ``with_size`` adds the batch row count as ``batch_rows`` to every result.
+    ``present`` names the columns the source file really had (by default the
+    batch's own columns), for batches already conformed to the landing table.
     """
     table = table_name or CHECK_TABLE_NAMES[spec.table]
-    present = set(batch.columns)
+    present = set(batch.columns if present is None else present)
     key = list(spec.unique)
     key_ok = bool(key) and all(c in present for c in key)
 

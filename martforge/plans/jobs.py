@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.functions import month_from_date_key, ntz
+from martforge.functions import month_from_date_key
 from martforge.plans import loading, queries
 from martforge.plans.daily import daily_run
 from martforge.plans.models import StarSchema

@@ -152,9 +152,14 @@ def _audit(wh: Warehouse, outcome: LoadOutcome, started: _dt.datetime, elapsed:
     wh.audit_log.append(wh.spark.createDataFrame([row], AUDIT_SCHEMA))
 
 
-def _gate(batch: DataFrame, spec: LoadSpec) -> tuple[list[Row], int, bool, int, str | None]:
-    """Run every check of ``batch`` in one pass; decide the gate from the few result rows."""
-    results = sorted(quality.check_batch(batch, spec, with_size=True).collect(), key=lambda r: r["check_seq"])
+def _gate(batch: DataFrame, spec: LoadSpec, present: list[str]) -> tuple[list[Row], int, bool, int, str | None]:
+    """Run every check of ``batch`` in one pass; decide the gate from the few result rows.
+
+    ``present`` are the columns the source itself carried; a declared column
+    it lacked fails its check even though the conformed batch holds it as NULL.
+    """
+    checked = quality.check_batch(batch, spec, with_size=True, present=present)
+    results = sorted(checked.collect(), key=lambda r: r["check_seq"])
     rows = int(results[0]["batch_rows"]) if results else int(batch.count())
     failed = [r for r in results if not r["passed"]]
     rejected = sum(int(r["failed_rows"]) for r in failed)
@@ -176,13 +181,18 @@ def load_full_refresh(
     audit_id, first_check_id = ids if ids else (None, None)
     started = as_datetime(now)
     clock = time.monotonic()
-    batch = conform(source, spec.table)
-    results, rows, passed, rejected, message = _gate(batch, spec)
+    # The source is parsed once: it is written as a staged version, and the
+    # gate reads that columnar copy.  Only a passing batch is published.
+    table = wh.raw_table(spec.table)
+    staged = table.stage(conform(source, spec.table, ntz(started)))
+    batch = table.read_version(staged)
+    results, rows, passed, rejected, message = _gate(batch, spec, source.columns)
     log_checks(wh, results, started, first_check_id)
     if not passed:
+        table.discard(staged)
         outcome = LoadOutcome(spec.source_table, rows, 0, rejected, "failed", message)
     else:
-        wh.raw_table(spec.table).replace(conform(source, spec.table, ntz(started)))
+        table.publish(staged)
         outcome = LoadOutcome(spec.source_table, rows, rows, 0, "success", None)
     _audit(wh, outcome, started, time.monotonic() - clock, audit_id)
     return outcome
@@ -207,7 +217,7 @@ def load_orders_incremental(
     batch = conform(source, spec.table)
     if not full_refresh:
         batch = watermark_filter(batch, before, column)
-    results, rows, passed, rejected, message = _gate(batch, spec)
+    results, rows, passed, rejected, message = _gate(batch, spec, source.columns)
     log_checks(wh, results, started)
     if not passed:
         outcome = LoadOutcome(spec.source_table, rows, 0, rejected, "failed", message, before, before)

@@ -30,6 +30,8 @@ from pyspark.sql import types as T
 _VERSION = re.compile(r"^v(\d{6})$")
 _SCHEMA_FILE = "_schema.json"
 _EXTERNAL_FILE = "_EXTERNAL"
+# A staged version carries this marker until it is published.
+_HELD_FILE = "_HELD"
 # Cap on rows per written file, so a large task writes several readable files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -82,6 +84,11 @@ class FileSystem:
         p, fs = self._path(path)
         return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
+    def delete(self, path: str) -> None:
+        """Remove ``path`` (recursively); callers only pass folders they created in the same run."""
+        p, fs = self._path(path)
+        fs.delete(p, True)
+
     def mkdirs(self, path: str) -> None:
         p, fs = self._path(path)
         fs.mkdirs(p)
@@ -139,9 +146,9 @@ class VersionedTable:
         return found
 
     def current_version(self) -> int | None:
-        """The newest version holding at least one committed segment."""
+        """The newest published version holding at least one committed segment."""
         for n in reversed(self._versions()):
-            if self._committed_segments(n):
+            if not self.fs.exists(f"{self._vdir(n)}/{_HELD_FILE}") and self._committed_segments(n):
                 return n
         return None
 
@@ -166,6 +173,11 @@ class VersionedTable:
             if schema is None:
                 raise FileNotFoundError(f"table {self.path} has never been written")
             return self.spark.createDataFrame([], schema)
+        return self.read_version(n, schema)
+
+    def read_version(self, n: int, schema: T.StructType | None = None) -> DataFrame:
+        """The contents of version ``n`` (published or staged)."""
+        schema = schema or self.schema()
         segments = self._committed_segments(n)
         if schema is None:
             return self.spark.read.parquet(*segments.values())
@@ -201,6 +213,29 @@ class VersionedTable:
         self._write_segment(df, self._vdir(n), "0", partition_by)
         self._schema = self._schema or df.schema
 
+    def stage(self, df: DataFrame) -> int:
+        """Write ``df`` as a new version that readers do not see until ``publish``; return its number.
+
+        Lets a job check what it wrote (a columnar read) before making it
+        current, instead of computing its input twice.
+        """
+        versions = self._versions()
+        n = (versions[-1] + 1) if versions else 1
+        self.fs.mkdirs(self._vdir(n))
+        self.fs.write_text(f"{self._vdir(n)}/{_HELD_FILE}", "")
+        self._write_segment(df, self._vdir(n), "0", None)
+        self._schema = self._schema or df.schema
+        return n
+
+    def publish(self, n: int) -> None:
+        """Make staged version ``n`` current."""
+        self.fs.delete(f"{self._vdir(n)}/{_HELD_FILE}")
+
+    def discard(self, n: int) -> None:
+        """Remove staged version ``n``, which this job wrote and never published."""
+        if self.fs.exists(f"{self._vdir(n)}/{_HELD_FILE}"):
+            self.fs.delete(self._vdir(n))
+
     def adopt(self, path: str, schema: T.StructType) -> None:
         """Start a new version from existing Parquet data at ``path``, without copying it.
 

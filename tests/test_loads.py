@@ -157,3 +157,12 @@ def test_dq_suite_job_logs_every_result(spark):
 
     results = jobs.dq_suite(spark, data_dir("sf0.001"))
     assert results.count() == 27
+
+
+def test_missing_source_column_is_reported_as_missing(spark, wh):
+    src = make_source(spark, "order_items", [{"order_id": "o", "order_item_id": "1", "product_id": "p"}] * 2).drop("product_id")
+    out = loading.load_full_refresh(wh, SPECS_BY_TABLE["order_items"], src, NOW)
+    assert out.status == "failed"
+    assert "not_null:product_id: column product_id missing" in out.error_message
+    assert out.rows_rejected == 2 + 1
+    assert not wh.raw_table("order_items").exists()
