@@ -53,6 +53,7 @@ def check_batch(
     table_name: str | None = None,
     with_size: bool = False,
     present: list[str] | None = None,
+    kinds: set[str] | None = None,
 ) -> DataFrame:
     """All gate results for one batch, numbered by ``check_seq`` in run order.
 
@@ -62,11 +63,15 @@ def check_batch(
     ``with_size`` adds the batch row count as ``batch_rows`` to every result.
     ``present`` names the columns the source file really had (by default the
     batch's own columns), for batches already conformed to the landing table.
+    ``kinds`` limits the results to some check kinds (not_null, unique,
+    row_count_min, accepted_values); without the unique check no shuffle is
+    needed.  ``check_seq`` keeps its full-suite numbering either way.
     """
     table = table_name or CHECK_TABLE_NAMES[spec.table]
     present = set(batch.columns if present is None else present)
+    wanted = kinds or {"not_null", "unique", "row_count_min", "accepted_values"}
     key = list(spec.unique)
-    key_ok = bool(key) and all(c in present for c in key)
+    key_ok = bool(key) and all(c in present for c in key) and "unique" in wanted
 
     # Per-row indicator counts that are summed after grouping on the key.
     partial = [F.count(F.lit(1)).alias("_rows")]
@@ -92,6 +97,8 @@ def check_batch(
     for i, c in enumerate(spec.not_null):
         seq += 1
         name = f"not_null:{c}"
+        if "not_null" not in wanted:
+            continue
         if c in present:
             cnt = F.col(f"_null{i}")
             results.append(_result(name, table, cnt, F.concat(cnt.cast("string"), F.lit(f" null values in {c}")), seq))
@@ -99,6 +106,7 @@ def check_batch(
             results.append(_result(name, table, n, F.lit(f"column {c} missing"), seq))
     if key:
         seq += 1
+    if key and "unique" in wanted:
         if key_ok:
             cnt = F.col("_dups")
             details = F.concat(cnt.cast("string"), F.lit(f" duplicate rows on {_py_list(key)}"))
@@ -108,11 +116,13 @@ def check_batch(
             results.append(_result(f"unique:{_py_list(key)}", table, n, F.lit(f"missing columns {_py_list(missing)}"), seq))
     if spec.min_rows is not None:
         seq += 1
+    if spec.min_rows is not None and "row_count_min" in wanted:
         short = F.greatest(F.lit(spec.min_rows) - n, F.lit(0))
         details = F.concat(n.cast("string"), F.lit(f" rows loaded, expected >= {spec.min_rows}"))
         results.append(_result("row_count_min", table, short, details, seq))
     if spec.accepted:
         seq += 1
+    if spec.accepted and "accepted_values" in wanted:
         col, allowed = spec.accepted
         name = f"accepted_values:{col}"
         if col in present:
@@ -122,6 +132,8 @@ def check_batch(
         else:
             results.append(_result(name, table, n, F.lit(f"column {col} missing"), seq))
 
+    if not results:
+        return batch.sparkSession.createDataFrame([], DQ_RESULT_SCHEMA)
     out = totals.select(F.inline(F.array(*results)), n.cast("long").alias("batch_rows"))
     cols = [F.col(f.name).cast(f.dataType) for f in DQ_RESULT_SCHEMA.fields]
     return out.select(*cols, "batch_rows") if with_size else out.select(*cols)

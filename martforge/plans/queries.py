@@ -219,23 +219,24 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def dq_suite(spark, landing_dir) -> DataFrame:
-    """All pre-load check results, each landing table checked as one whole batch."""
+def dq_suite(spark, landing_dir, kinds: set[str] | None = None) -> DataFrame:
+    """All pre-load check results (or those of ``kinds``), each landing table checked as one whole batch."""
     configure(spark)
     zone = LandingZone(spark, landing_dir)
-    return _union([quality.check_batch(source_batch(zone.table(s.table)), s) for s in ALL_SPECS])
+    parts = [quality.check_batch(source_batch(zone.table(s.table)), s, kinds=kinds) for s in ALL_SPECS]
+    return _union(parts)
 
 
-def _suite_kind(spark, landing_dir, prefix: str) -> DataFrame:
-    return dq_suite(spark, landing_dir).where(F.col("check_name").startswith(prefix)).drop("check_seq")
+def _suite_kind(spark, landing_dir, kind: str) -> DataFrame:
+    return dq_suite(spark, landing_dir, kinds={kind}).drop("check_seq")
 
 
 def dq_not_null(spark, landing_dir):
-    return _suite_kind(spark, landing_dir, "not_null:")
+    return _suite_kind(spark, landing_dir, "not_null")
 
 
 def dq_unique(spark, landing_dir):
-    return _suite_kind(spark, landing_dir, "unique:")
+    return _suite_kind(spark, landing_dir, "unique")
 
 
 def dq_row_count_min(spark, landing_dir):
@@ -243,7 +244,7 @@ def dq_row_count_min(spark, landing_dir):
 
 
 def dq_accepted_values(spark, landing_dir):
-    return _suite_kind(spark, landing_dir, "accepted_values:")
+    return _suite_kind(spark, landing_dir, "accepted_values")
 
 
 def dq_gate(spark, landing_dir):
