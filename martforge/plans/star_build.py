@@ -19,7 +19,12 @@ from martforge.schemas import ORDER_STATUSES, PAYMENT_TYPES
 
 
 def build_star_schema(wh: Warehouse, schema: StarSchema) -> DataFrame:
-    """Publish every model; one row per model with its row count."""
+    """Publish every model; one row per model with its row count.
+
+    Every model is also registered as a temporary view under its name, the
+    marts as views over their stored tables, so the star schema can be
+    queried with SQL in the same session.
+    """
     for name in STAGING_MODELS + INTERMEDIATE_MODELS:
         schema.model(name).createOrReplaceTempView(name)
     # Dimensions are written together, then the facts (which read the stored
@@ -30,7 +35,9 @@ def build_star_schema(wh: Warehouse, schema: StarSchema) -> DataFrame:
             for f in [pool.submit(wh.mart(name).replace, frames[name]) for name in group]:
                 f.result()
         for name in group:
-            schema.use_stored(name, wh.mart(name).read())
+            stored = wh.mart(name).read()
+            schema.use_stored(name, stored)
+            stored.createOrReplaceTempView(name)
     counts = [
         schema.model(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
         for name in STAGING_MODELS + INTERMEDIATE_MODELS + DIMENSIONS + FACTS
