@@ -30,7 +30,7 @@ from martforge.plans.star_build import (
     test_report as _report,
     test_unique as _unique,
 )
-from martforge.plans.upsert import merge_latest
+from martforge.plans.upsert import LatestTable
 from martforge.plans.warehouse import Warehouse
 from martforge.schemas import DQ_RESULT_SCHEMA, FULL_REFRESH_SPECS, LANDING_SCHEMAS, ORDERS_SPEC, WATERMARK_SCHEMA
 from martforge.session import configure, job_folder
@@ -244,10 +244,10 @@ def orders_latest_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Merge the landed orders, one batch per load year in stamp order, into a latest-version table."""
     wh, zone = _setup(spark, landing_dir, "orders_latest_upsert")
     landed = zone.table("orders")
-    target = wh.store.table("marts", "orders_latest")
+    target = LatestTable(spark, f"{wh.root}/marts/orders_latest")
     years = [r[0] for r in landed.select(F.year("_loaded_at").alias("y")).distinct().orderBy("y").collect()]
     for y in years:
-        merge_latest(target, landed.where(F.year("_loaded_at") == y))
+        target.merge(landed.where(F.year("_loaded_at") == y))
     return target.read()
 
 

@@ -93,6 +93,11 @@ class FileSystem:
         p, fs = self._path(path)
         fs.mkdirs(p)
 
+    def rename(self, src: str, dst: str) -> bool:
+        s, fs = self._path(src)
+        d, _ = self._path(dst)
+        return bool(fs.rename(s, d))
+
     def write_text(self, path: str, text: str) -> None:
         p, fs = self._path(path)
         out = fs.create(p, True)
@@ -133,7 +138,7 @@ class VersionedTable:
         found: dict[str, str] = {}
         vdir = self._vdir(n)
         external = self.fs.read_text(f"{vdir}/{_EXTERNAL_FILE}")
-        if external:
+        if external and external.strip():
             found["external"] = external.strip()
         for name in self.fs.list_dirs(vdir):
             if not name.startswith("s-"):
@@ -185,7 +190,7 @@ class VersionedTable:
         frames = [self.spark.read.schema(schema).parquet(*own)] if own else []
         if "external" in segments:
             # Adopted files keep their own physical types; read them by name and cast.
-            ext = self.spark.read.parquet(segments["external"])
+            ext = self.spark.read.parquet(*segments["external"].splitlines())
             frames.append(ext.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]))
         out = frames[0]
         for f in frames[1:]:

@@ -10,11 +10,10 @@ import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
-from martforge.plans.upsert import latest_versions, merge_latest
+from martforge.plans.upsert import LatestTable, latest_versions
 from martforge.plans.warehouse import Warehouse
 from martforge.schemas import LANDING_SCHEMAS
 from martforge.sources.csv import read_csv_source
-from martforge.sources.store import VersionedTable
 from martforge.streaming.orders_stream import ingest_order_files, start_order_stream
 from tests.conftest import as_multiset, data_dir, make_landing
 
@@ -48,23 +47,46 @@ def test_stream_restart_lands_each_row_once(spark, tmp_path):
 
 def test_latest_version_merge_in_any_split(spark, tmp_path):
     rows = [
-        {"order_id": "a", "order_status": "created", "_loaded_at": dt.datetime(2024, 1, 1)},
-        {"order_id": "a", "order_status": "shipped", "_loaded_at": dt.datetime(2024, 1, 3)},
-        {"order_id": "b", "order_status": None, "_loaded_at": dt.datetime(2024, 1, 2)},
-        {"order_id": "b", "order_status": "delivered", "_loaded_at": dt.datetime(2024, 1, 1)},
+        {"order_id": "a", "order_status": "created", "order_purchase_timestamp": "2024-01-05 10:00:00", "_loaded_at": dt.datetime(2024, 1, 6)},
+        {"order_id": "a", "order_status": "shipped", "order_purchase_timestamp": "2024-02-01 10:00:00", "_loaded_at": dt.datetime(2024, 2, 3)},
+        {"order_id": "b", "order_status": None, "order_purchase_timestamp": None, "_loaded_at": dt.datetime(2024, 1, 20)},
+        {"order_id": "b", "order_status": "delivered", "order_purchase_timestamp": "2023-12-30 10:00:00", "_loaded_at": dt.datetime(2024, 1, 1)},
+        {"order_id": "c", "order_status": "delivered", "order_purchase_timestamp": "2023-11-30 10:00:00", "_loaded_at": dt.datetime(2024, 1, 1)},
     ]
     landed = make_landing(spark, "orders", rows)
     expected = as_multiset(latest_versions(landed).collect())
-    assert expected == as_multiset(landed.where(F.col("order_status").isNull() | (F.col("order_status") == "shipped")).collect())
-    for cut in (dt.datetime(2024, 1, 1, 12), dt.datetime(2024, 1, 2, 12)):
-        target = VersionedTable(spark, str(tmp_path / f"t{cut.day}"))
-        merge_latest(target, landed.where(F.col("_loaded_at") <= cut))
+    assert expected == as_multiset(landed.where(F.col("order_status").isNull() | F.col("order_id").isin("c") | (F.col("order_status") == "shipped")).collect())
+    for cut in (dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 25)):
+        target = LatestTable(spark, str(tmp_path / f"t{cut.day}"))
+        target.merge(landed.where(F.col("_loaded_at") <= cut))
         later = landed.where(F.col("_loaded_at") > cut)
-        merge_latest(target, later)
-        merge_latest(target, later)
+        target.merge(later)
+        target.merge(later)
         assert as_multiset(target.read().collect()) == expected
 
 
+def test_merge_rewrites_only_touched_months(spark, tmp_path):
+    base = [
+        {"order_id": f"o{m}", "order_status": "delivered", "order_purchase_timestamp": f"2024-0{m}-10 10:00:00",
+         "_loaded_at": dt.datetime(2024, 6, 1)}
+        for m in range(1, 6)
+    ]
+    target = LatestTable(spark, str(tmp_path / "t"))
+    target.merge(make_landing(spark, "orders", base))
+    before = target._manifest()
+    # A re-sent version of the March order moves it to May.
+    resent = [{"order_id": "o3", "order_status": "shipped", "order_purchase_timestamp": "2024-05-20 10:00:00",
+               "_loaded_at": dt.datetime(2024, 6, 2)}]
+    touched = target.merge(make_landing(spark, "orders", resent))
+    assert sorted(touched) == ["2024-03", "2024-05"]
+    after = target._manifest()
+    for month in ("2024-01", "2024-02", "2024-04"):
+        assert after[month] == before[month]
+    assert "2024-03" not in after
+    assert {r["order_id"]: r["order_status"] for r in target.read().collect()}["o3"] == "shipped"
+    assert target.read().count() == 5
+
+
 def test_csv_round_trip_is_lossless(spark, tmp_path):
     rows = [
         # Made-up review text with quotes, CR LF, accents, padding and empty text.
