@@ -334,33 +334,34 @@ def _py_list(values) -> str:
     return str(list(values)).replace("'", "''")
 
 
-def _checks_sql() -> str:
-    """Every pre-load check over each export table taken as one batch."""
+def _checks_sql(batches: dict[str, str] | None = None) -> str:
+    """Every pre-load check over each export table taken as one batch (or the given batch queries)."""
     parts = []
     for spec in ALL_SPECS:
-        src, name = LANDING_FILES[spec.table], CHECK_TABLE_NAMES[spec.table]
+        name = CHECK_TABLE_NAMES[spec.table]
+        src = f"({batches[spec.table]})" if batches and spec.table in batches else LANDING_FILES[spec.table]
         seq = 0
         for c in spec.not_null:
             seq += 1
-            n = f"(SELECT count(*) FROM {src} WHERE {c} IS NULL)"
+            n = f"(SELECT count(*) FROM {src} b WHERE {c} IS NULL)"
             parts.append(f"SELECT 'not_null:{c}' AS check_name, '{name}' AS table_name, {n} AS failed_rows, "
                          f"CAST({n} AS VARCHAR) || ' null values in {c}' AS details, {seq} AS check_seq")
         if spec.unique:
             seq += 1
             key = ", ".join(spec.unique)
-            n = f"(SELECT coalesce(sum(k - 1), 0) FROM (SELECT count(*) AS k FROM {src} GROUP BY {key}))"
+            n = f"(SELECT coalesce(sum(k - 1), 0) FROM (SELECT count(*) AS k FROM {src} b GROUP BY {key}))"
             parts.append(f"SELECT 'unique:{'+'.join(spec.unique)}', '{name}', {n}, "
                          f"CAST({n} AS VARCHAR) || ' duplicate rows on {_py_list(spec.unique)}', {seq}")
         if spec.min_rows is not None:
             seq += 1
-            rows = f"(SELECT count(*) FROM {src})"
+            rows = f"(SELECT count(*) FROM {src} b)"
             parts.append(f"SELECT 'row_count_min', '{name}', greatest({spec.min_rows} - {rows}, 0), "
                          f"CAST({rows} AS VARCHAR) || ' rows loaded, expected >= {spec.min_rows}', {seq}")
         if spec.accepted:
             seq += 1
             col, allowed = spec.accepted
             inlist = ", ".join(f"'{v}'" for v in allowed)
-            n = f"(SELECT count(*) FROM {src} WHERE {col} IS NOT NULL AND {col} NOT IN ({inlist}))"
+            n = f"(SELECT count(*) FROM {src} b WHERE {col} IS NOT NULL AND {col} NOT IN ({inlist}))"
             parts.append(f"SELECT 'accepted_values:{col}', '{name}', {n}, "
                          f"CAST({n} AS VARCHAR) || ' rows with {col} outside {_py_list(sorted(allowed))}', {seq}")
     union = " UNION ALL ".join(parts)
@@ -382,6 +383,62 @@ STANDALONE["dq_gate"] = f"""
     FROM ({DQ_SUITE}) GROUP BY table_name"""
 
 
+def _gate_sql(suite: str) -> str:
+    return f"""
+    SELECT table_name, bool_and(passed) AS passed,
+           CAST(sum(CASE WHEN passed THEN 0 ELSE failed_rows END) AS BIGINT) AS rows_rejected,
+           CASE WHEN bool_and(passed) THEN NULL
+                ELSE string_agg(check_name || ': ' || details, '; ' ORDER BY check_seq) FILTER (WHERE NOT passed) END AS error_message
+    FROM ({suite}) GROUP BY table_name"""
+
+
+def _audit_rows_sql(gate: str, sizes: str) -> str:
+    return f"""
+    SELECT 'raw.' || g.table_name AS source_table, s.n AS rows_extracted,
+           CASE WHEN g.passed THEN s.n ELSE 0 END AS rows_loaded, g.rows_rejected,
+           CASE WHEN g.passed THEN 'success' ELSE 'failed' END AS status, g.error_message
+    FROM ({gate}) g JOIN ({sizes}) s ON s.table_name = g.table_name"""
+
+
+_SIZES = " UNION ALL ".join(
+    f"SELECT '{CHECK_TABLE_NAMES[s.table]}' AS table_name, count(*) AS n FROM {LANDING_FILES[s.table]}" for s in ALL_SPECS
+)
+_FULL_REFRESH = (
+    f"SELECT * FROM ({_audit_rows_sql(_gate_sql(DQ_SUITE), _SIZES)}) WHERE source_table <> 'raw.orders'"
+)
+_NEW_ORDERS = "SELECT * FROM shop_orders WHERE order_purchase_timestamp > TIMESTAMP '1970-01-01 00:00:00'"
+_INCREMENTAL_GATE = _gate_sql(_checks_sql({"orders": _NEW_ORDERS}))
+_INCREMENTAL = f"""
+    SELECT TIMESTAMP '1970-01-01 00:00:00' AS watermark_before,
+           CASE WHEN g.passed AND b.n > 0 THEN b.w ELSE TIMESTAMP '1970-01-01 00:00:00' END AS watermark_after,
+           'raw.orders' AS source_table, b.n AS rows_extracted, CASE WHEN g.passed THEN b.n ELSE 0 END AS rows_loaded,
+           g.rows_rejected, CASE WHEN g.passed THEN 'success' ELSE 'failed' END AS status, g.error_message
+    FROM ({_INCREMENTAL_GATE}) g, (SELECT count(*) AS n, max(order_purchase_timestamp) AS w FROM ({_NEW_ORDERS})) b
+    WHERE g.table_name = 'orders'"""
+
+STANDALONE["load_full_refresh"] = _FULL_REFRESH
+STANDALONE["load_orders_incremental"] = _INCREMENTAL
+STANDALONE["watermark_state"] = f"""
+    SELECT 'raw.orders' AS source_table, 'order_purchase_timestamp' AS watermark_column,
+           CASE WHEN status = 'success' AND rows_loaded > 0 THEN watermark_after ELSE TIMESTAMP '1970-01-01 00:00:00' END
+               AS last_watermark_value,
+           CASE WHEN status = 'success' AND rows_loaded > 0 THEN {AS_OF} END AS last_run_at,
+           CASE WHEN status = 'success' AND rows_loaded > 0 THEN rows_loaded END AS last_run_row_count,
+           CASE WHEN status = 'success' AND rows_loaded > 0 THEN 'success' END AS last_run_status
+    FROM ({_INCREMENTAL})"""
+STANDALONE["load_orders_backfill"] = f"""
+    SELECT CASE WHEN g.passed AND b.n > 0 THEN b.w END AS watermark_after, 'raw.orders' AS source_table,
+           b.n AS rows_extracted, CASE WHEN g.passed THEN b.n ELSE 0 END AS rows_loaded, g.rows_rejected,
+           CASE WHEN g.passed THEN 'success' ELSE 'failed' END AS status, g.error_message
+    FROM ({_gate_sql(DQ_SUITE)}) g, (SELECT count(*) AS n, max(order_purchase_timestamp) AS w FROM shop_orders) b
+    WHERE g.table_name = 'orders'"""
+STANDALONE["load_all_sources"] = f"""
+    SELECT bool_or(status = 'failed') OVER () AS run_failed, * FROM (
+        SELECT 'raw.orders' AS source_table, CAST(0 AS BIGINT) AS rows_extracted, CAST(0 AS BIGINT) AS rows_loaded,
+               CAST(0 AS BIGINT) AS rows_rejected, 'success' AS status, CAST(NULL AS VARCHAR) AS error_message
+        UNION ALL {_FULL_REFRESH})"""
+
+
 def _tests() -> dict[str, str]:
     not_null = " UNION ALL ".join(
         f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {m}"
