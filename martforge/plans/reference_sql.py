@@ -493,10 +493,31 @@ def _tests() -> dict[str, str]:
     }
 
 
+def _daily_run(load_all: str, report: str) -> str:
+    """The daily run at its default time over the export: after the load every refreshed
+    table is fresh, so only the orders' newest stamp can age; tests see the same models."""
+    return f"""
+    WITH loaded AS (SELECT count(*) FILTER (WHERE status = 'failed') AS failed FROM ({load_all})),
+         fresh AS (SELECT (epoch_us({AS_OF}) - epoch_us(max(_loaded_at))) / {_HOUR_US} AS age FROM shop_orders),
+         tested AS (SELECT count(*) FILTER (WHERE status = 'fail') AS failing FROM ({report})),
+         flags AS (SELECT l.failed, f.age, t.failing, l.failed = 0 AS load_ok,
+                          l.failed = 0 AND f.age IS NOT NULL AND f.age <= 50 AS fresh_ok
+                   FROM loaded l, fresh f, tested t)
+    SELECT 'load' AS stage, CASE WHEN load_ok THEN 'success' ELSE 'failed' END AS status, CAST(failed AS BIGINT) AS failures FROM flags
+    UNION ALL SELECT 'freshness', CASE WHEN NOT load_ok THEN 'skipped' WHEN NOT fresh_ok THEN 'failed'
+                                       WHEN age > 26 THEN 'warn' ELSE 'success' END,
+                     CAST(CASE WHEN load_ok AND NOT fresh_ok THEN 1 ELSE 0 END AS BIGINT) FROM flags
+    UNION ALL SELECT 'build', CASE WHEN fresh_ok THEN 'success' ELSE 'skipped' END, CAST(0 AS BIGINT) FROM flags
+    UNION ALL SELECT 'test', CASE WHEN NOT fresh_ok THEN 'skipped' WHEN failing > 0 THEN 'failed' ELSE 'success' END,
+                     CAST(CASE WHEN fresh_ok THEN failing ELSE 0 END AS BIGINT) FROM flags
+    UNION ALL SELECT 'summary', CASE WHEN fresh_ok AND failing = 0 THEN 'success' ELSE 'skipped' END, CAST(0 AS BIGINT) FROM flags"""
+
+
 def reference_sql() -> dict[str, str]:
     """Named query -> DuckDB SQL stating its result."""
     out = {name: _model_query(name) for name in MODELS if name != "dim_date"}
     out.update({name: _with_models(body) for name, body in REPORTS.items()})
     out.update(STANDALONE)
     out.update(_tests())
+    out["daily_elt_run"] = _daily_run(out["load_all_sources"], out["test_report"])
     return out
