@@ -18,7 +18,7 @@ from martforge.plans.star_build import (
     RELATIONSHIP_TESTS,
     UNIQUE_TESTS,
 )
-from martforge.schemas import ALL_SPECS
+from martforge.schemas import ALL_SPECS, ORDER_STATUSES
 from martforge.sources.landing import LANDING_FILES
 
 NULL_TEXT = "'_dbt_utils_surrogate_key_null_'"
@@ -416,6 +416,28 @@ _INCREMENTAL = f"""
     FROM ({_INCREMENTAL_GATE}) g, (SELECT count(*) AS n, max(order_purchase_timestamp) AS w FROM ({_NEW_ORDERS})) b
     WHERE g.table_name = 'orders'"""
 
+_STATUS_LIST = ", ".join(f"'{v}'" for v in ORDER_STATUSES)
+# One step per distinct load stamp: the batch is every row stamped up to the
+# run and bought after the watermark the previous step left.
+STANDALONE["daily_incremental_replay"] = f"""
+    WITH RECURSIVE runs AS (
+        SELECT t, row_number() OVER (ORDER BY t) AS i FROM (SELECT DISTINCT _loaded_at AS t FROM shop_orders)),
+    steps(i, run_at, w, n, rejected) AS (
+        SELECT CAST(0 AS BIGINT), CAST(NULL AS TIMESTAMP), TIMESTAMP '1970-01-01 00:00:00', CAST(0 AS BIGINT), CAST(0 AS BIGINT)
+        UNION ALL
+        SELECT r.i, r.t, CASE WHEN b.rejected = 0 AND b.n > 0 THEN greatest(s.w, b.mx) ELSE s.w END, b.n, b.rejected
+        FROM steps s JOIN runs r ON r.i = s.i + 1,
+        LATERAL (
+            SELECT count(*) AS n, max(order_purchase_timestamp) AS mx,
+                   count(*) FILTER (WHERE order_id IS NULL) + count(*) FILTER (WHERE customer_id IS NULL)
+                   + count(*) - (count(DISTINCT order_id) + CAST(count(*) FILTER (WHERE order_id IS NULL) > 0 AS INTEGER))
+                   + count(*) FILTER (WHERE order_status IS NOT NULL AND order_status NOT IN ({_STATUS_LIST})) AS rejected
+            FROM shop_orders o
+            WHERE o._loaded_at <= r.t AND o.order_purchase_timestamp > s.w) b)
+    SELECT run_at, w AS watermark_after, n AS rows_extracted, CASE WHEN rejected = 0 THEN n ELSE 0 END AS rows_loaded,
+           CAST(rejected AS BIGINT) AS rows_rejected, CASE WHEN rejected = 0 THEN 'success' ELSE 'failed' END AS status
+    FROM steps WHERE i > 0"""
+
 STANDALONE["load_full_refresh"] = _FULL_REFRESH
 STANDALONE["load_orders_incremental"] = _INCREMENTAL
 STANDALONE["watermark_state"] = f"""
