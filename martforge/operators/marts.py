@@ -149,6 +149,7 @@ def fact_orders(
     items: DataFrame,
     payments: DataFrame,
     reviews: DataFrame,
+    hot_customers: list | None = None,
 ) -> DataFrame:
     """One row per staged order with its customer key, date key and rollups.
 
@@ -159,8 +160,9 @@ def fact_orders(
         .join(payment_totals(payments), on="order_id", how="left")
         .join(review_summary(reviews), on="order_id", how="left")
     )
-    joined = with_rollups.join(
-        _key_lookup(customers_dim, "customer_id", "customer_key"), on="customer_id", how="left"
+    joined = salted_lookup(
+        with_rollups, _key_lookup(customers_dim, "customer_id", "customer_key"), "customer_id", hot_customers or [],
+        spread_by=["order_id", "order_purchase_ts"],
     )
     zero_total = F.lit(0).cast("decimal(18,2)")
     return joined.select(
@@ -194,6 +196,7 @@ def fact_order_items(
     sellers_dim: DataFrame,
     hot_products: list | None = None,
     hot_sellers: list | None = None,
+    hot_customers: list | None = None,
 ) -> DataFrame:
     """One row per enriched line (``int_order_items_enriched``) with customer, product, seller and date keys.
 
@@ -204,7 +207,7 @@ def fact_order_items(
     seller, never by customer.  Lines of hot products and sellers (see
     ``martforge.operators.skew``) are spread over salted partitions.
     """
-    keyed_orders = orders.join(_key_lookup(customers_dim, "customer_id", "customer_key"), on="customer_id", how="left")
+    keyed_orders = _keyed_orders(orders, customers_dim, hot_customers)
     enriched = int_order_items_enriched(items, keyed_orders, extra=("customer_key",))
     line = ["order_id", "order_item_id", "order_purchase_ts"]
     with_products = salted_lookup(
@@ -228,15 +231,26 @@ def fact_order_items(
     )
 
 
-def _order_header(orders: DataFrame, customers_dim: DataFrame) -> DataFrame:
-    return orders.select("order_id", "customer_id", "order_purchase_ts").join(
-        _key_lookup(customers_dim, "customer_id", "customer_key"), on="customer_id", how="left"
-    ).select("order_id", "customer_key", date_key("order_purchase_ts").alias("order_purchase_date_key"))
+def _keyed_orders(orders: DataFrame, customers_dim: DataFrame, hot_customers: list | None) -> DataFrame:
+    """Staged orders with the customer key of their customer id (hot ids salted)."""
+    return salted_lookup(
+        orders, _key_lookup(customers_dim, "customer_id", "customer_key"), "customer_id", hot_customers or [],
+        spread_by=["order_id", "order_purchase_ts"],
+    )
+
 
+def _order_header(orders: DataFrame, customers_dim: DataFrame, hot_customers: list | None = None) -> DataFrame:
+    header = orders.select("order_id", "customer_id", "order_purchase_ts")
+    return _keyed_orders(header, customers_dim, hot_customers).select(
+        "order_id", "customer_key", date_key("order_purchase_ts").alias("order_purchase_date_key")
+    )
 
-def fact_payments(payments: DataFrame, orders: DataFrame, customers_dim: DataFrame) -> DataFrame:
+
+def fact_payments(
+    payments: DataFrame, orders: DataFrame, customers_dim: DataFrame, hot_customers: list | None = None
+) -> DataFrame:
     """One row per staged payment per matching staged order; orphan payments kept with NULL keys."""
-    joined = payments.join(_order_header(orders, customers_dim), on="order_id", how="left")
+    joined = payments.join(_order_header(orders, customers_dim, hot_customers), on="order_id", how="left")
     return joined.select(
         surrogate_key("order_id", "payment_sequential").alias("payment_key"),
         "order_id",
@@ -249,9 +263,11 @@ def fact_payments(payments: DataFrame, orders: DataFrame, customers_dim: DataFra
     )
 
 
-def fact_reviews(reviews: DataFrame, orders: DataFrame, customers_dim: DataFrame) -> DataFrame:
+def fact_reviews(
+    reviews: DataFrame, orders: DataFrame, customers_dim: DataFrame, hot_customers: list | None = None
+) -> DataFrame:
     """One row per staged review per matching staged order, with comment flag and answer time."""
-    joined = reviews.join(_order_header(orders, customers_dim), on="order_id", how="left")
+    joined = reviews.join(_order_header(orders, customers_dim, hot_customers), on="order_id", how="left")
     return joined.select(
         surrogate_key("review_id").alias("review_key"),
         "review_id",

@@ -125,6 +125,7 @@ class StarSchema:
             self.stg_order_items,
             self.stg_order_payments,
             self.stg_order_reviews,
+            hot_customers=self.hot_customers,
         )
 
     @cached_property
@@ -137,21 +138,30 @@ class StarSchema:
             self.model("dim_sellers"),
             hot_products=self.hot_products,
             hot_sellers=self.hot_sellers,
+            hot_customers=self.hot_customers,
         )
 
-    # hot keys of the line table (estimated from a sample; they only steer plans)
+    # hot keys (estimated from a sample of the landing tables; they only steer plans)
     @cached_property
     def hot_products(self) -> list:
         return skew.hot_keys(self.landing.table("order_items"), "product_id")
 
+    @cached_property
+    def hot_customers(self) -> list:
+        return skew.hot_keys(self.landing.table("orders"), "customer_id")
+
     @cached_property
     def hot_sellers(self) -> list:
         return skew.hot_keys(self.landing.table("order_items"), "seller_id")
 
     @cached_property
     def fact_payments(self) -> DataFrame:
-        return marts.fact_payments(self.stg_order_payments, self.stg_orders, self.model("dim_customers"))
+        return marts.fact_payments(
+            self.stg_order_payments, self.stg_orders, self.model("dim_customers"), self.hot_customers
+        )
 
     @cached_property
     def fact_reviews(self) -> DataFrame:
-        return marts.fact_reviews(self.stg_order_reviews, self.stg_orders, self.model("dim_customers"))
+        return marts.fact_reviews(
+            self.stg_order_reviews, self.stg_orders, self.model("dim_customers"), self.hot_customers
+        )

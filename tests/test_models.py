@@ -197,3 +197,25 @@ def test_dates_are_zone_free(spark):
     s = schema(spark, orders=[{"order_id": "o1", **ORDER, "order_purchase_timestamp": "2023-05-31 23:30:00"}])
     assert s.fact_orders.first()["order_purchase_date_key"] == 20230531
     assert s.stg_orders.first()["order_purchase_ts"] == dt.datetime(2023, 5, 31, 23, 30)
+
+
+def test_salted_customer_lookups_change_nothing(spark):
+    from martforge.operators import marts
+    from tests.conftest import as_multiset
+
+    orders = [{"order_id": f"o{i}", **ORDER, "customer_id": "c1" if i % 3 else f"c{i}"} for i in range(30)]
+    s = schema(
+        spark,
+        orders=orders + [{"order_id": "x", **ORDER, "customer_id": "ghost"}],
+        customers=[{"customer_id": f"c{i}", "customer_unique_id": "u"} for i in range(30)],
+        order_items=[{"order_id": f"o{i}", "order_item_id": "1", "product_id": "p", "price": "1.00", "freight_value": "1.00"} for i in range(30)],
+        order_payments=[{"order_id": f"o{i}", "payment_sequential": "1", "payment_type": "boleto", "payment_value": "2.00"} for i in range(30)],
+    )
+    dim = s.dim_customers
+    for hot in (["c1"], ["c1", "ghost"]):
+        plain = marts.fact_orders(s.stg_orders, dim, s.stg_order_items, s.stg_order_payments, s.stg_order_reviews)
+        salted = marts.fact_orders(s.stg_orders, dim, s.stg_order_items, s.stg_order_payments, s.stg_order_reviews, hot)
+        assert as_multiset(salted.collect()) == as_multiset(plain.collect())
+        plain_p = marts.fact_payments(s.stg_order_payments, s.stg_orders, dim)
+        salted_p = marts.fact_payments(s.stg_order_payments, s.stg_orders, dim, hot)
+        assert as_multiset(salted_p.collect()) == as_multiset(plain_p.collect())
