@@ -26,15 +26,35 @@ _SALT = "_salt"
 
 def hot_keys(df: DataFrame, column: str, share: float = DEFAULT_SHARE, fraction: float = DEFAULT_SAMPLE, seed: int = 11) -> list:
     """Values of ``column`` estimated (from a sample) to hold at least ``share`` of the non-NULL rows."""
-    sample = df.select(column).where(F.col(column).isNotNull()).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(column).count()
-    stats = counts.agg(F.sum("count").alias("total")).first()
-    total = stats["total"] or 0
-    if total == 0:
-        return []
-    # Shares add up to one, so at most 1 / share values pass this filter.
-    rows = counts.where(F.col("count") >= share * total).collect()
-    return [r[column] for r in rows]
+    return hot_keys_by_column(df, [column], share, fraction, seed)[column]
+
+
+def hot_keys_by_column(
+    df: DataFrame, columns: list[str], share: float = DEFAULT_SHARE, fraction: float = DEFAULT_SAMPLE, seed: int = 11
+) -> dict[str, list]:
+    """Hot values of several columns of one table from one sample: two small jobs in all.
+
+    The first job counts the sampled non-NULL values per column; the second
+    counts sampled (column, value) pairs and keeps those at or above
+    ``share`` of their column.  Shares add up to one, so at most 1 / share
+    values per column can pass.
+    """
+    sample = df.select(*columns).sample(fraction=fraction, seed=seed)
+    totals = sample.agg(*[F.count(c).alias(c) for c in columns]).first()
+    out: dict[str, list] = {c: [] for c in columns}
+    live = [c for c in columns if totals[c]]
+    if not live:
+        return out
+    pairs = sample.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in live])).alias("p")
+    ).select("p.c", "p.v").where(F.col("v").isNotNull())
+    counts = pairs.groupBy("c", "v").count()
+    threshold = F.lit(None).cast("double")
+    for c in live:
+        threshold = F.when(F.col("c") == c, F.lit(share * totals[c])).otherwise(threshold)
+    for r in counts.where(F.col("count") >= threshold).collect():
+        out[r["c"]].append(r["v"])
+    return out
 
 
 def hashed_keys(ids: list[str]) -> list[str]:

@@ -228,15 +228,14 @@ def partitioned_item_fact_write(spark: SparkSession, landing_dir: str) -> DataFr
     return table.read()
 
 
-def cluster_for_partitioned_write(df: DataFrame, column: str, spread: int = 8) -> DataFrame:
+def cluster_for_partitioned_write(df: DataFrame, column: str) -> DataFrame:
     """Group rows by ``column`` before a partitioned write, so each task writes few folders.
 
-    A month's rows go to ``spread`` tasks (by a hash of the row) rather than
-    one, so a month holding a large share of the rows is still written in
-    parallel, and no task writes a small file into every month.
+    The rebalance hint lets adaptive execution split a month holding a large
+    share of the rows over several tasks and merge small months, so no task
+    writes a small file into every month and no month is written by one task.
     """
-    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
-    return df.repartition(column, bucket)
+    return df.hint("rebalance", column)
 
 
 # ---- latest versions, stream, replay, daily run ------------------------------------------------

@@ -143,17 +143,21 @@ class StarSchema:
 
     # hot keys (estimated from a sample of the landing tables; they only steer plans)
     @cached_property
+    def _hot_line_keys(self) -> dict[str, list]:
+        return skew.hot_keys_by_column(self.landing.table("order_items"), ["product_id", "seller_id"])
+
+    @property
     def hot_products(self) -> list:
-        return skew.hot_keys(self.landing.table("order_items"), "product_id")
+        return self._hot_line_keys["product_id"]
+
+    @property
+    def hot_sellers(self) -> list:
+        return self._hot_line_keys["seller_id"]
 
     @cached_property
     def hot_customers(self) -> list:
         return skew.hot_keys(self.landing.table("orders"), "customer_id")
 
-    @cached_property
-    def hot_sellers(self) -> list:
-        return skew.hot_keys(self.landing.table("order_items"), "seller_id")
-
     @cached_property
     def fact_payments(self) -> DataFrame:
         return marts.fact_payments(

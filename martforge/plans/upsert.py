@@ -106,10 +106,10 @@ class LatestTable:
         n = (versions[-1] + 1) if versions else 1
         vdir = self.table._vdir(n)
         parts_dir = f"{vdir}/parts-{uuid.uuid4().hex[:8]}"
-        # Each partition is written by a few tasks (by a hash of the key), so a
-        # month holding a large share of the orders is still written in parallel.
-        spread = F.pmod(F.xxhash64(self.key), F.lit(8))
-        merged.repartition(_PART, spread).write.mode("errorifexists").partitionBy(_PART).parquet(parts_dir)
+        # Rows are clustered by partition before the write; adaptive execution
+        # splits a partition holding a large share of the rows over several
+        # tasks and merges small ones, so files stay few and writes parallel.
+        merged.hint("rebalance", _PART).write.mode("errorifexists").partitionBy(_PART).parquet(parts_dir)
         written = [f"{parts_dir}/{d}" for d in self.fs.list_dirs(parts_dir) if d.startswith(f"{_PART}=")]
         self.fs.write_text(f"{vdir}/_schema.json", schema.json())
         staging = f"{vdir}/_EXTERNAL.{uuid.uuid4().hex[:8]}"
