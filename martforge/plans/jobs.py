@@ -156,22 +156,27 @@ def _models(spark, landing_dir) -> StarSchema:
 
 
 def test_not_null(spark, landing_dir):
+    """Model test: rows with NULL in each declared required column."""
     return _not_null(_models(spark, landing_dir))
 
 
 def test_unique(spark, landing_dir):
+    """Model test: values occurring more than once in each declared unique column."""
     return _unique(_models(spark, landing_dir))
 
 
 def test_accepted_values(spark, landing_dir):
+    """Model test: distinct values outside the allowed lists, with the values."""
     return _values(_models(spark, landing_dir))
 
 
 def test_relationships(spark, landing_dir):
+    """Model test: child rows whose reference has no parent row."""
     return _relationships(_models(spark, landing_dir))
 
 
 def test_accepted_range(spark, landing_dir):
+    """Model test: rows outside the declared numeric bounds."""
     return _range(_models(spark, landing_dir))
 
 
@@ -191,30 +196,37 @@ def _publish(spark, landing_dir, name: str) -> DataFrame:
 
 
 def dim_customers(spark, landing_dir):
+    """Publish the customer dimension (replacing the table) and read it back."""
     return _publish(spark, landing_dir, "dim_customers")
 
 
 def dim_products(spark, landing_dir):
+    """Publish the product dimension (replacing the table) and read it back."""
     return _publish(spark, landing_dir, "dim_products")
 
 
 def dim_sellers(spark, landing_dir):
+    """Publish the seller dimension (replacing the table) and read it back."""
     return _publish(spark, landing_dir, "dim_sellers")
 
 
 def fact_orders(spark, landing_dir):
+    """Publish the order fact (replacing the table) and read it back."""
     return _publish(spark, landing_dir, "fact_orders")
 
 
 def fact_order_items(spark, landing_dir):
+    """Publish the line-item fact (replacing the table) and read it back."""
     return _publish(spark, landing_dir, "fact_order_items")
 
 
 def fact_payments(spark, landing_dir):
+    """Publish the payment fact (replacing the table) and read it back."""
     return _publish(spark, landing_dir, "fact_payments")
 
 
 def fact_reviews(spark, landing_dir):
+    """Publish the review fact (replacing the table) and read it back."""
     return _publish(spark, landing_dir, "fact_reviews")
 
 
