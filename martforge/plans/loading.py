@@ -4,6 +4,8 @@
   landing table; a failed gate keeps the previous contents.
 * ``load_orders_incremental`` keeps only orders bought strictly after the
   stored watermark, gates that batch, appends it and advances the watermark.
+  Every load parses its source once: the batch is written unseen, gated from
+  that copy, and published only if it passes.
   The append is labelled with the watermark it started from, so re-running a
   load that died after its append (but before saving state) lands nothing
   twice, and the state is then taken from what actually landed.
@@ -214,31 +216,50 @@ def load_orders_incremental(
     state = current_watermark(wh, spec.source_table)
     before = state["last_watermark_value"]
     column = spec.incremental_column
-    batch = conform(source, spec.table)
+    batch = conform(source, spec.table, ntz(started))
     if not full_refresh:
         batch = watermark_filter(batch, before, column)
-    results, rows, passed, rejected, message = _gate(batch, spec, source.columns)
+
+    # The source is parsed once: the stamped batch is written where readers
+    # cannot see it yet (a staged version for a backfill, a pending segment
+    # for an append), the gate reads that columnar copy, and only a passing
+    # batch is published.
+    table = wh.raw_table(spec.table)
+    label = f"after-{before.isoformat()}"
+    staged_version = pending = None
+    if full_refresh:
+        staged_version = table.stage(batch)
+        staged = table.read_version(staged_version)
+    elif table.has_segment(label):
+        # An earlier attempt landed this batch and stopped before saving state:
+        # take the batch from what landed, so nothing lands twice.
+        staged = table.read().where(F.col(column) > ntz(before))
+    else:
+        pending = table.stage_append(batch, label)
+        staged = wh.spark.read.schema(table.schema()).parquet(pending)
+    checked = staged.drop("_loaded_at")
+    results, rows, passed, rejected, message = _gate(checked, spec, source.columns)
     log_checks(wh, results, started)
     if not passed:
+        if staged_version is not None:
+            table.discard(staged_version)
+        if pending is not None:
+            table.discard_append(pending)
         outcome = LoadOutcome(spec.source_table, rows, 0, rejected, "failed", message, before, before)
         _audit(wh, outcome, started, time.monotonic() - clock)
         return outcome
 
-    high = batch_high_watermark(batch, column).first()["new_watermark"] if rows > 0 else None
-    table = wh.raw_table(spec.table)
-    stamped = batch.withColumn("_loaded_at", ntz(started))
-    after = before
-    if full_refresh:
-        table.replace(stamped)
-    elif rows > 0:
-        label = f"after-{before.isoformat()}"
-        if not table.append(stamped, label=label):
-            # An earlier attempt already landed this batch: take the state from what landed.
-            landed = table.read().where(F.col(column) > ntz(before))
-            stats = batch_high_watermark(landed, column).first()
-            rows, high = int(stats["batch_rows"]), stats["new_watermark"]
+    high = batch_high_watermark(checked, column).first()["new_watermark"] if rows > 0 else None
+    if staged_version is not None:
+        table.publish(staged_version)
+    elif pending is not None:
+        if rows > 0:
+            table.publish_append(pending)
+        else:
+            table.discard_append(pending)
     if stop_after_append:
         return None
+    after = before
     if rows > 0:
         _save_watermark(wh, state, high, started, rows)
         after = high

@@ -255,6 +255,36 @@ class VersionedTable:
         self.fs.write_text(f"{vdir}/{_EXTERNAL_FILE}", path)
         self._schema = self._schema or schema
 
+    def stage_append(self, df: DataFrame, label: str) -> str | None:
+        """Write ``df`` as a pending segment of the current version, unseen until ``publish_append``.
+
+        Returns the pending folder, or None when a segment with ``label`` is
+        already committed (the append happened before).
+        """
+        label = re.sub(r"[^0-9A-Za-z_-]", "_", label)
+        n = self.current_version()
+        if n is None:
+            versions = self._versions()
+            n = (versions[-1] + 1) if versions else 1
+        elif label in self._committed_segments(n):
+            return None
+        vdir = self._vdir(n)
+        self.fs.mkdirs(vdir)
+        self.fs.write_text(f"{vdir}/{_SCHEMA_FILE}", df.schema.json())
+        pending = f"{vdir}/pending-{label}.{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(pending)
+        self._schema = self._schema or df.schema
+        return pending
+
+    def publish_append(self, pending: str) -> None:
+        """Make a pending segment part of the table (one rename)."""
+        vdir, name = pending.rsplit("/", 1)
+        self.fs.rename(pending, f"{vdir}/s-{name[len('pending-'):]}")
+
+    def discard_append(self, pending: str) -> None:
+        """Remove a pending segment this job wrote and did not publish."""
+        self.fs.delete(pending)
+
     def append(self, df: DataFrame, label: str | None = None) -> bool:
         """Add ``df`` to the current version; False when ``label`` was already appended."""
         if label is not None:
