@@ -334,7 +334,7 @@ def _py_list(values) -> str:
     return str(list(values)).replace("'", "''")
 
 
-def _checks_sql(batches: dict[str, str] | None = None) -> str:
+def _gate_checks_sql(batches: dict[str, str] | None = None) -> str:
     """Every pre-load check over each export table taken as one batch (or the given batch queries)."""
     parts = []
     for spec in ALL_SPECS:
@@ -369,7 +369,7 @@ def _checks_sql(batches: dict[str, str] | None = None) -> str:
             f"CAST(check_seq AS INTEGER) AS check_seq FROM ({union})")
 
 
-DQ_SUITE = _checks_sql()
+DQ_SUITE = _gate_checks_sql()
 STANDALONE["dq_suite"] = DQ_SUITE
 for _q, _prefix in [("dq_not_null", "not_null:"), ("dq_unique", "unique:"), ("dq_row_count_min", "row_count_min"),
                     ("dq_accepted_values", "accepted_values:")]:
@@ -407,7 +407,7 @@ _FULL_REFRESH = (
     f"SELECT * FROM ({_audit_rows_sql(_gate_sql(DQ_SUITE), _SIZES)}) WHERE source_table <> 'raw.orders'"
 )
 _NEW_ORDERS = "SELECT * FROM shop_orders WHERE order_purchase_timestamp > TIMESTAMP '1970-01-01 00:00:00'"
-_INCREMENTAL_GATE = _gate_sql(_checks_sql({"orders": _NEW_ORDERS}))
+_INCREMENTAL_GATE = _gate_sql(_gate_checks_sql({"orders": _NEW_ORDERS}))
 _INCREMENTAL = f"""
     SELECT TIMESTAMP '1970-01-01 00:00:00' AS watermark_before,
            CASE WHEN g.passed AND b.n > 0 THEN b.w ELSE TIMESTAMP '1970-01-01 00:00:00' END AS watermark_after,
