@@ -33,3 +33,12 @@ def test_hashed_keys_match_surrogate_keys(spark):
     ids = ["83b336978c8a6a049229a3d7a4fc01d7", "são"]
     got = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "id string").select(surrogate_key(F.col("id"))).collect()]
     assert got == hashed_keys(ids)
+
+
+def test_hot_keys_of_several_columns_in_one_sample(spark):
+    from martforge.operators.skew import hot_keys_by_column
+
+    rows = [(f"p{i % 40}" if i % 2 else "P", "S" if i % 3 == 0 else f"s{i % 90}", None) for i in range(4000)]
+    df = spark.createDataFrame(rows, "product_id string, seller_id string, empty string")
+    hot = hot_keys_by_column(df, ["product_id", "seller_id", "empty"], share=0.2, fraction=0.5)
+    assert hot["product_id"] == ["P"] and hot["seller_id"] == ["S"] and hot["empty"] == []
