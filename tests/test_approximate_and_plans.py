@@ -65,3 +65,22 @@ def test_scan_reads_only_needed_columns(spark):
     df = queries.payment_totals(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "payment_installments" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_order_fact_shares_one_order_partitioning(spark):
+    # Without broadcasts and run-time re-planning, the static plan shows every shuffle.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        fact = queries.schema_over(spark, data_dir("sf0.001")).fact_orders
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    # Orders, item sums, order versions, payments and reviews: one exchange each by
+    # order id, all below joins that reuse it; then the customer lookup.
+    assert plan.count("Exchange hashpartitioning(order_id") == 5
+    assert plan.count("Exchange hashpartitioning(customer_id") == 2
+    assert plan.count("Exchange") == 7
