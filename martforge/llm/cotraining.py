@@ -32,8 +32,8 @@ from martforge.llm.tables import fresh, table
 
 #: Largest number of labelled documents to train and calibrate on, and of
 #: unlabelled ones that the views label for each other.
-LABELLED = 12_000
-UNLABELLED = 4_000
+LABELLED = 9_000
+UNLABELLED = 2_000
 ROUNDS = 2
 #: Chance of being right above which a view passes its label on.
 SURE = 0.995
@@ -41,6 +41,7 @@ SURE = 0.995
 LOST = 0.01
 
 SLOTS = 1 << 18  # hashed features of each view
+KNOWN_WORDS = 400_000  # that a worker remembers
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 Features = tuple[np.ndarray, np.ndarray]  # slots and values
@@ -50,7 +51,7 @@ def _slot(feature: str) -> int:
     return zlib.crc32(feature.encode()) % SLOTS
 
 
-@lru_cache(maxsize=400_000)
+@lru_cache(maxsize=100_000)
 def _word_slots(word: str) -> tuple[int, ...]:
     """A word and its first letters, which inflected and compound forms share."""
     return _slot(word), *(_slot(f"{word[:n]}-") for n in (3, 4, 5, 6) if len(word) > n)
@@ -115,6 +116,29 @@ def fit(views: list[Features], labels: np.ndarray, epochs: int = 6, rate: float
     return Linear(weights, bias)
 
 
+class TextScores:
+    """The text views' scores of whole texts: what a word adds to each is worked out once."""
+
+    def __init__(self, models: list[Model]):
+        self.weights = np.stack([m.views[0].weights for m in models])
+        self.biases = [m.views[0].bias for m in models]
+        self.words: dict[str, list[float]] = {}
+
+    def of(self, text: str) -> list[float]:
+        known, square, sums = self.words, 0.0, [0.0] * len(self.biases)
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        for word, n in Counter(TOKEN.findall(text.lower())).items():
+            adds = known.get(word)
+            if adds is None:
+                adds = known[word] = self.weights[:, _word_slots(word)].sum(axis=1).tolist()
+            value = math.log1p(n)
+            square += value * value
+            for k, add in enumerate(adds):
+                sums[k] += value * add
+        return [3 * s / math.sqrt(square or 1) + b for s, b in zip(sums, self.biases, strict=True)]
+
+
 def _chance(score):
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
@@ -137,10 +161,9 @@ class Model:
     joined: np.ndarray
     threshold: float
 
-    def excess(self, views: tuple[Features, Features]) -> float:
+    def excess(self, text_score: float, metadata: Features) -> float:
         """Log odds above the threshold."""
-        a, b = (m.score(v) for m, v in zip(self.views, views, strict=True))
-        return float(self.joined @ (a, b, 1.0)) - self.threshold
+        return float(self.joined @ (text_score, self.views[1].score(metadata), 1.0)) - self.threshold
 
 
 def cotrain(sample: list[tuple[tuple[Features, Features], int | None]], rounds: int = ROUNDS, sure: float = SURE, lost: float = LOST) -> Model | None:
@@ -220,13 +243,15 @@ def score(docs: DataFrame, models: list[Model], into: str, *, text_col: str = "t
     text_at, metadata_at = names.index(text_col), [names.index(c) for c in metadata_cols]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = shared.value
+        scores = TextScores(models)
         for batch in batches:
             columns = [batch.column(k).cast(pa.string()) for k in metadata_at]
             odds = []
             for text, *metadata in zip(batch.column(text_at), *columns, strict=True):
                 text = text.as_py() or ""
-                views = text_view(text), metadata_view(text, [m.as_py() for m in metadata])
-                odds.append(max(model.excess(views) for model in shared.value))
+                page = metadata_view(text, [m.as_py() for m in metadata])
+                odds.append(max(model.excess(s, page) for model, s in zip(models, scores.of(text), strict=True)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(odds, pa.float64())], names=[*names, into])
 
     return docs.mapInArrow(judge, T.StructType([*docs.schema, T.StructField(into, T.DoubleType())]))
