@@ -47,7 +47,7 @@ def interval_seconds(interval: Column) -> Column:
 
 def interval_hours(start: Column | str, end: Column | str) -> Column:
     """Signed exact hours from ``start`` to ``end`` as double (90 minutes is 1.5)."""
-    return (interval_seconds(_c(end) - _c(start)) / F.lit(3600)).cast("double")
+    return interval_seconds(_c(end) - _c(start)).cast("double") / F.lit(3600.0)
 
 
 def month_start(ts: Column | str) -> Column:

@@ -19,7 +19,7 @@ def run_summary(audit: DataFrame, now: Column) -> DataFrame:
 
 def load_history_by_table(audit: DataFrame) -> DataFrame:
     """Monthly runs per source table: outcomes, rows loaded and rejected, longest run in minutes."""
-    minutes = (interval_seconds(F.col("run_finished_at") - F.col("run_started_at")) / F.lit(60)).cast("double")
+    minutes = interval_seconds(F.col("run_finished_at") - F.col("run_started_at")).cast("double") / F.lit(60.0)
     rows = audit.withColumn("run_month", month_start("run_started_at"))
     return rows.groupBy("source_table", "run_month").agg(
         F.count(F.lit(1)).alias("runs"),

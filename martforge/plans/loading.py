@@ -8,11 +8,15 @@
   that copy, and published only if it passes.
   The append is labelled with the watermark it started from, so re-running a
   load that died after its append (but before saving state) lands nothing
-  twice, and the state is then taken from what actually landed.
+  twice: the state is taken from what landed, and rows that the source has
+  gained since then load in the same run.
 * ``load_orders_incremental(..., full_refresh=True)`` is the backfill: all
-  history is gated and replaces the table, and the watermark is reset.
+  history is gated and replaces the table, and the watermark is reset.  The
+  new watermark is published with the table, so a stop before the state is
+  saved doesn't make the next load start from the old one.
 * ``load_all`` runs orders first, then the eight full refreshes; every gate
-  decides alone and the run fails if any load failed.
+  decides alone, a load that raises is audited as failed like any other, and
+  the run fails if any load failed.
 
 Only the few check-result rows and one (count, max) row reach the driver;
 data rows stay on the executors.
@@ -22,8 +26,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +52,10 @@ from martforge.sources.csv import read_csv_source
 from martforge.sources.store import FileSystem
 
 
+#: Appends to a control table after which they are folded into one segment.
+CONTROL_SEGMENTS = 200
+
+
 @dataclass
 class LoadOutcome:
     """The audit values of one attempted load (plus the orders watermark)."""
@@ -119,6 +129,15 @@ def _save_watermark(wh: Warehouse, prior: Row, value: _dt.datetime, now: _dt.dat
     wh.watermarks.append(wh.spark.createDataFrame([row], WATERMARK_SCHEMA), label=f"state-{row['seq']}")
 
 
+def _recovered_watermark(wh: Warehouse, state: Row, now: _dt.datetime) -> Row:
+    """``state``, or the one that a backfill published with its table but stopped before saving."""
+    note = wh.raw_table(ORDERS_SPEC.table).note()
+    if not note or note["after_seq"] != state["seq"]:
+        return state
+    _save_watermark(wh, state, _dt.datetime.fromisoformat(note["watermark"]), now, note["rows"])
+    return current_watermark(wh, state["source_table"])
+
+
 # ---- logs ------------------------------------------------------------------------------
 def log_checks(wh: Warehouse, results: list[Row], run_at: _dt.datetime, first: int | None = None) -> None:
     if first is None:
@@ -213,27 +232,33 @@ def load_orders_incremental(
     spec = ORDERS_SPEC
     started = as_datetime(now)
     clock = time.monotonic()
-    state = current_watermark(wh, spec.source_table)
+    state = _recovered_watermark(wh, current_watermark(wh, spec.source_table), started)
     before = state["last_watermark_value"]
     column = spec.incremental_column
     batch = conform(source, spec.table, ntz(started))
+    landed = 0
+    label = f"after-{before.isoformat()}"
+    if not full_refresh and wh.raw_table(spec.table).has_segment(label):
+        # An earlier attempt passed the gate, landed its batch and stopped
+        # before saving state.  Save what it would have, then load the rest.
+        done = batch_high_watermark(watermark_filter(wh.table(spec.table), before, column), column).first()
+        landed = int(done["batch_rows"])
+        _save_watermark(wh, state, done["new_watermark"], started, landed)
+        state = current_watermark(wh, spec.source_table)
+        label = f"after-{state['last_watermark_value'].isoformat()}"
+    since = state["last_watermark_value"]
     if not full_refresh:
-        batch = watermark_filter(batch, before, column)
+        batch = watermark_filter(batch, since, column)
 
     # The source is parsed once: the stamped batch is written where readers
     # cannot see it yet (a staged version for a backfill, a pending segment
     # for an append), the gate reads that columnar copy, and only a passing
     # batch is published.
     table = wh.raw_table(spec.table)
-    label = f"after-{before.isoformat()}"
     staged_version = pending = None
     if full_refresh:
         staged_version = table.stage(batch)
         staged = table.read_version(staged_version)
-    elif table.has_segment(label):
-        # An earlier attempt landed this batch and stopped before saving state:
-        # take the batch from what landed, so nothing lands twice.
-        staged = table.read().where(F.col(column) > ntz(before))
     else:
         pending = table.stage_append(batch, label)
         staged = wh.spark.read.schema(table.schema()).parquet(pending)
@@ -245,13 +270,13 @@ def load_orders_incremental(
             table.discard(staged_version)
         if pending is not None:
             table.discard_append(pending)
-        outcome = LoadOutcome(spec.source_table, rows, 0, rejected, "failed", message, before, before)
+        outcome = LoadOutcome(spec.source_table, landed + rows, landed, rejected, "failed", message, before, since)
         _audit(wh, outcome, started, time.monotonic() - clock)
         return outcome
 
     high = batch_high_watermark(checked, column).first()["new_watermark"] if rows > 0 else None
     if staged_version is not None:
-        table.publish(staged_version)
+        table.publish(staged_version, {"watermark": high.isoformat(), "rows": rows, "after_seq": int(state["seq"])} if rows > 0 else None)
     elif pending is not None:
         if rows > 0:
             table.publish_append(pending)
@@ -259,18 +284,41 @@ def load_orders_incremental(
             table.discard_append(pending)
     if stop_after_append:
         return None
-    after = before
+    after = since
     if rows > 0:
         _save_watermark(wh, state, high, started, rows)
         after = high
-    outcome = LoadOutcome(spec.source_table, rows, rows, 0, "success", None, before, after)
+    outcome = LoadOutcome(spec.source_table, landed + rows, landed + rows, 0, "success", None, before, after)
     _audit(wh, outcome, started, time.monotonic() - clock)
     return outcome
 
 
+def _attempt(wh: Warehouse, spec: LoadSpec, now, audit_id: int | None, load: Callable[[], LoadOutcome | None]) -> LoadOutcome | None:
+    """The outcome of ``load``; if it raises, a failed one with the error's text, audited."""
+    clock = time.monotonic()
+    try:
+        return load()
+    except Exception as error:  # whatever is wrong with one source must not keep the others from loading
+        outcome = LoadOutcome(spec.source_table, 0, 0, 0, "failed", f"{type(error).__name__}: {str(error).splitlines()[0] if str(error) else ''}")
+        _audit(wh, outcome, as_datetime(now), time.monotonic() - clock, audit_id)
+        return outcome
+
+
+#: A source table, or a function that opens it when its turn comes.
+Source = DataFrame | Callable[[], DataFrame]
+
+
+def _opened(source: Source | None) -> DataFrame | None:
+    return source() if callable(source) else source
+
+
+def _refresh(wh: Warehouse, spec: LoadSpec, source: Source, now, ids: tuple[int, int]) -> LoadOutcome | None:
+    return load_full_refresh(wh, spec, _opened(source), now, ids)
+
+
 def load_all(
     wh: Warehouse,
-    sources: dict[str, DataFrame | None],
+    sources: dict[str, Source | None],
     now,
     full_refresh: bool = False,
     parallelism: int = 4,
@@ -283,18 +331,36 @@ def load_all(
     the same as a sequential run.  Returns the outcomes of the attempted loads
     and whether the run failed.
     """
-    outcomes = [load_orders_incremental(wh, sources.get("orders"), now, full_refresh=full_refresh)]
+    outcomes = [_attempt(wh, ORDERS_SPEC, now, None, lambda: load_orders_incremental(wh, _opened(sources.get("orders")), now, full_refresh=full_refresh))]
     present = [s for s in FULL_REFRESH_SPECS if sources.get(s.table) is not None]
     ids = {s.table: (wh.take_ids(wh.audit_log, 1), wh.take_ids(wh.dq_results, s.check_count)) for s in present}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = [
-            pool.submit(load_full_refresh, wh, s, sources.get(s.table), now, ids.get(s.table)) for s in FULL_REFRESH_SPECS
+            pool.submit(_attempt, wh, s, now, ids[s.table][0], partial(_refresh, wh, s, sources[s.table], now, ids[s.table]))
+            for s in present
         ]
         outcomes += [f.result() for f in futures]
+    for control in (wh.audit_log, wh.dq_results, wh.watermarks):
+        control.compact(CONTROL_SEGMENTS)
     done = [o for o in outcomes if o is not None]
     return done, any(o.status != "success" for o in done)
 
 
+def load_csv_sources(wh: Warehouse, csv_root: str, now) -> DataFrame:
+    """One gated load from the CSV folders ``<csv_root>/<table>/``: each source lands whole or not at all.
+
+    Returns the audit values of every source read, and ``landed_rows``, what
+    its landing table then holds.  A folder that does not exist is skipped; one
+    that can't be read fails alone.
+    """
+    fs, root = FileSystem(wh.spark), csv_root.rstrip("/")
+    sources = {t: partial(read_csv_source, wh.spark, f"{root}/{t}", t) for t in LANDING_SCHEMAS if fs.exists(f"{root}/{t}")}
+    outcomes, _ = load_all(wh, sources, now)
+    counts = [(o.source_table, wh.table(o.source_table.removeprefix("raw.")).count()) for o in outcomes]
+    landed = wh.spark.createDataFrame(counts, "source_table string, landed_rows bigint")
+    return outcomes_frame(wh.spark, outcomes).join(landed, "source_table")
+
+
 def land_csv_sources(wh: Warehouse, csv_root: str, now) -> DataFrame:
     """Land every source folder ``<csv_root>/<table>/`` as its landing table, stamped ``now``.
 

@@ -8,6 +8,7 @@ on its own (for example when writing CSV) from shifting values.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,8 +39,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and job-owned tables.
 
     This is the checkpoint folder the cluster names in ``spark.checkpoint.dir``.
-    Only when none is set (a local session, as in tests) is a fresh local
-    folder created and registered as the checkpoint folder.
+    A local session without one gets a fresh local folder, registered as the
+    checkpoint folder.  On a cluster that would leave every executor writing to
+    its own disk, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -47,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="martforge-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

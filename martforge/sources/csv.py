@@ -14,6 +14,8 @@ groups are combined by column name.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from martforge.sources.store import FileSystem
 # turned back into empty strings afterwards.
 _QUOTED_EMPTY = "\u0000quoted-empty\u0000"
 
+#: Header lines read at the same time.
+READERS = 32
+
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -45,8 +50,10 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     if not fs.is_dir(path):
         return [[path]]
     groups: dict[str | None, list[str]] = {}
-    for f in fs.list_files(path):
-        groups.setdefault(fs.first_line(f), []).append(f)
+    files = fs.list_files(path)
+    with ThreadPoolExecutor(max_workers=READERS) as pool:
+        for f, header in zip(files, pool.map(fs.first_line, files), strict=True):
+            groups.setdefault(header, []).append(f)
     return [files for _, files in sorted(groups.items(), key=lambda kv: kv[0] or "")] or [[path]]
 
 

@@ -1,17 +1,23 @@
 """Versioned Parquet tables on any Hadoop-compatible file system.
 
 Plain Parquet has no transactions, so a table here is a folder of versions,
-each a folder of committed segments::
+each a folder of segments and a folder with one small file per committed one::
 
-    <table>/v000003/s-<label>.<attempt>/part-*.parquet, _SUCCESS
+    <table>/v000003/s-<label>.<attempt>/part-*.parquet
+    <table>/v000003/_commits/s-<label>.<attempt>
 
+* Creating the commit file is the only step that makes a segment visible.  It
+  is atomic on object stores too, where renaming a folder is not, and listing
+  one folder tells a reader all segments, however many there are.
 * Replacing a table writes a new version; readers keep seeing the previous
-  version until Spark's job commit writes ``_SUCCESS``.  A crashed replace
+  version until the new one has a committed segment.  A crashed replace
   therefore never empties a table, and no earlier file is deleted.
 * Appending writes a new segment into the current version.  An append may
   carry a label (for example "the batch after watermark W"); if a committed
   segment with that label already exists the append is skipped, so re-running
   a job that died after its append cannot land the rows twice.
+* ``compact`` folds many small segments into one; its commit file names those
+  it replaces, and their labels keep counting as appended.
 
 File system calls go through Spark's Hadoop ``FileSystem`` so the same code
 works on local disk, HDFS or an object store.
@@ -32,6 +38,10 @@ _SCHEMA_FILE = "_schema.json"
 _EXTERNAL_FILE = "_EXTERNAL"
 # A staged version carries this marker until it is published.
 _HELD_FILE = "_HELD"
+# What the writer of a version left for later runs to read.
+_NOTE_FILE = "_NOTE"
+_COMMITS = "_commits"
+_FOLDED = "folded"
 # Cap on rows per written file, so a large task writes several readable files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -57,6 +67,11 @@ class FileSystem:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    def list_names(self, path: str) -> list[str]:
+        """Names of everything in ``path``; none if it doesn't exist."""
+        p, fs = self._path(path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
     def list_files(self, path: str) -> list[str]:
         """Data files directly in ``path`` (names starting with '_' or '.' are metadata)."""
         p, fs = self._path(path)
@@ -87,16 +102,19 @@ class FileSystem:
     def delete(self, path: str) -> None:
         """Remove ``path`` (recursively); callers only pass folders they created in the same run."""
         p, fs = self._path(path)
-        fs.delete(p, True)
+        if not fs.delete(p, True) and fs.exists(p):
+            raise OSError(f"could not delete {path}")
 
     def mkdirs(self, path: str) -> None:
         p, fs = self._path(path)
         fs.mkdirs(p)
 
-    def rename(self, src: str, dst: str) -> bool:
+    def rename(self, src: str, dst: str) -> None:
+        """Rename, or raise: Hadoop reports some failures by returning false."""
         s, fs = self._path(src)
         d, _ = self._path(dst)
-        return bool(fs.rename(s, d))
+        if not fs.rename(s, d):
+            raise OSError(f"could not rename {src} to {dst}")
 
     def write_text(self, path: str, text: str) -> None:
         p, fs = self._path(path)
@@ -133,23 +151,30 @@ class VersionedTable:
     def _vdir(self, n: int) -> str:
         return f"{self.path}/v{n:06d}"
 
+    def _commit_names(self, n: int) -> tuple[list[str], set[str]]:
+        """All segments ever committed to version ``n``, and those folded into another since."""
+        commits = f"{self._vdir(n)}/{_COMMITS}"
+        names = [c for c in self.fs.list_names(commits) if c.startswith("s-")]
+        folds = [self.fs.read_text(f"{commits}/{c}") or "" for c in names if c.startswith(f"s-{_FOLDED}.")]
+        return names, {line for text in folds for line in text.splitlines()}
+
     def _committed_segments(self, n: int) -> dict[str, str]:
-        """Committed segments of version ``n`` by label; the first attempt of a label wins."""
+        """Live segments of version ``n`` by label; the first attempt of a label wins."""
         found: dict[str, str] = {}
         vdir = self._vdir(n)
         external = self.fs.read_text(f"{vdir}/{_EXTERNAL_FILE}")
         if external and external.strip():
             found["external"] = external.strip()
-        for name in self.fs.list_dirs(vdir):
-            if not name.startswith("s-"):
-                continue
-            label = name[2:].rsplit(".", 1)[0]
-            if label in found:
-                continue
-            if self.fs.exists(f"{vdir}/{name}/_SUCCESS"):
-                found[label] = f"{vdir}/{name}"
+        names, folded = self._commit_names(n)
+        for name in names:
+            if name not in folded:
+                label = name[2:] if name.startswith(f"s-{_FOLDED}.") else name[2:].rsplit(".", 1)[0]
+                found.setdefault(label, f"{vdir}/{name}")
         return found
 
+    def _appended(self, n: int, label: str) -> bool:
+        return any(name[2:].rsplit(".", 1)[0] == label for name in self._commit_names(n)[0])
+
     def current_version(self) -> int | None:
         """The newest published version holding at least one committed segment."""
         for n in reversed(self._versions()):
@@ -200,7 +225,24 @@ class VersionedTable:
     def has_segment(self, label: str) -> bool:
         label = re.sub(r"[^0-9A-Za-z_-]", "_", label)
         n = self.current_version()
-        return n is not None and label in self._committed_segments(n)
+        return n is not None and self._appended(n, label)
+
+    def note(self) -> dict | None:
+        """What the writer of the current version left with it (see ``publish``)."""
+        n = self.current_version()
+        text = self.fs.read_text(f"{self._vdir(n)}/{_NOTE_FILE}") if n is not None else None
+        return json.loads(text) if text else None
+
+    def unused_versions(self, keep: int) -> list[str]:
+        """Folders of versions that neither are among the newest ``keep`` nor hold files one of those refers to.
+
+        Nothing is deleted here: whoever owns the storage removes the folders
+        when no reader can hold an old version any more.
+        """
+        published = [n for n in self._versions() if not self.fs.exists(f"{self._vdir(n)}/{_HELD_FILE}") and self._committed_segments(n)]
+        kept = published[-keep:] if keep > 0 else published
+        used = [path for n in kept for paths in self._committed_segments(n).values() for path in paths.splitlines()]
+        return [self._vdir(n) for n in published if n not in kept and not any(f"{self._vdir(n)}/" in f"{path}/" for path in used)]
 
     # -- writes ---------------------------------------------------------------
     def _write_segment(self, df: DataFrame, vdir: str, label: str, partition_by: list[str] | None) -> None:
@@ -209,7 +251,12 @@ class VersionedTable:
         writer = df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{vdir}/s-{label}.{uuid.uuid4().hex[:8]}")
+        name = f"s-{label}.{uuid.uuid4().hex[:8]}"
+        writer.parquet(f"{vdir}/{name}")
+        self._commit(vdir, name)
+
+    def _commit(self, vdir: str, name: str, folds: list[str] | None = None) -> None:
+        self.fs.write_text(f"{vdir}/{_COMMITS}/{name}", "\n".join(folds or []))
 
     def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Make ``df`` the whole contents, as one new version."""
@@ -232,8 +279,10 @@ class VersionedTable:
         self._schema = self._schema or df.schema
         return n
 
-    def publish(self, n: int) -> None:
-        """Make staged version ``n`` current."""
+    def publish(self, n: int, note: dict | None = None) -> None:
+        """Make staged version ``n`` current, together with a ``note`` for later runs."""
+        if note is not None:
+            self.fs.write_text(f"{self._vdir(n)}/{_NOTE_FILE}", json.dumps(note))
         self.fs.delete(f"{self._vdir(n)}/{_HELD_FILE}")
 
     def discard(self, n: int) -> None:
@@ -266,20 +315,19 @@ class VersionedTable:
         if n is None:
             versions = self._versions()
             n = (versions[-1] + 1) if versions else 1
-        elif label in self._committed_segments(n):
+        elif self._appended(n, label):
             return None
         vdir = self._vdir(n)
         self.fs.mkdirs(vdir)
         self.fs.write_text(f"{vdir}/{_SCHEMA_FILE}", df.schema.json())
-        pending = f"{vdir}/pending-{label}.{uuid.uuid4().hex[:8]}"
+        pending = f"{vdir}/s-{label}.{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(pending)
         self._schema = self._schema or df.schema
         return pending
 
     def publish_append(self, pending: str) -> None:
-        """Make a pending segment part of the table (one rename)."""
-        vdir, name = pending.rsplit("/", 1)
-        self.fs.rename(pending, f"{vdir}/s-{name[len('pending-'):]}")
+        """Make a pending segment part of the table."""
+        self._commit(*pending.rsplit("/", 1))
 
     def discard_append(self, pending: str) -> None:
         """Remove a pending segment this job wrote and did not publish."""
@@ -293,13 +341,31 @@ class VersionedTable:
         if n is None:
             versions = self._versions()
             n = (versions[-1] + 1) if versions else 1
-        elif label is not None and label in self._committed_segments(n):
+        elif label is not None and self._appended(n, label):
             return False
         self._write_segment(df, self._vdir(n), label or uuid.uuid4().hex, None)
         self._schema = self._schema or df.schema
         return True
 
 
+    def compact(self, least: int = 100) -> bool:
+        """Fold the appended segments of the current version into one, if there are ``least`` or more.
+
+        Meant for tables that grow by many small appends, such as logs and
+        streams.  One writer at a time; readers see the old segments or the new
+        one, never both.
+        """
+        n = self.current_version()
+        small = {k: p for k, p in self._committed_segments(n).items() if k not in ("external", "0")} if n is not None else {}
+        if len(small) < max(least, 2):
+            return False
+        vdir, name = self._vdir(n), f"s-{_FOLDED}.{uuid.uuid4().hex[:8]}"
+        rows = self.spark.read.schema(self.schema()).parquet(*small.values())
+        rows.hint("rebalance").write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(f"{vdir}/{name}")
+        self._commit(vdir, name, [p.rsplit("/", 1)[1] for p in small.values()])
+        return True
+
+
 class TableStore:
     """A warehouse root holding versioned tables in named layers (raw, meta, marts, ...)."""
 

@@ -1,16 +1,20 @@
 """Land order files continuously into the landing orders table, exactly once.
 
 A file stream feeds micro-batches to ``foreachBatch``, which stamps each row
-with the micro-batch time and appends the batch to ``raw.orders`` under the
-label of its batch id.  Spark logs a batch's offsets before running it and
-replays the same id with the same files after a restart; an append whose
-label already exists is skipped, so a batch that landed just before a crash
-is not landed again.  Rows are never deduplicated by order id.
+with the micro-batch time and appends the batch to ``raw.orders`` under a
+label of the stream's own identity and the batch id.  The identity lies beside
+the stream's checkpoint, so it outlives restarts and no two streams share it.
+Spark logs a batch's offsets before running it and replays the same id with
+the same files after a restart; an append whose label already exists is
+skipped, so a batch that landed just before a crash is not landed again.  Rows
+are never deduplicated by order id.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +25,30 @@ from martforge.sources.conform import conform
 from martforge.sources.store import FileSystem
 
 
+log = logging.getLogger(__name__)
+
+#: Small files of one micro-batch.
+FILES_PER_TRIGGER = 1000
+#: Micro-batches after which their segments are folded into one.
+FOLD_AFTER = 100
+
+
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """The name of the stream that keeps its progress in ``checkpoint``, made on its first start."""
+    fs, path = FileSystem(spark), f"{checkpoint.rstrip('/')}/_identity"
+    name = fs.read_text(path)
+    if not name:
+        name = uuid.uuid4().hex
+        fs.write_text(path, name)
+    return name
+
+
 def start_order_stream(
     spark: SparkSession,
     source_path: str,
     wh: Warehouse,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ):
     """Start the stream from ``source_path`` into ``wh``'s ``raw.orders``.
@@ -42,17 +64,21 @@ def start_order_stream(
         reader, path = reader.option("pathGlobFilter", name), folder
     stream = reader.parquet(path)
     table = wh.raw_table("orders")
+    identity = stream_identity(spark, checkpoint)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        table.append(conform(batch, "orders", ntz(stamp)), label=f"stream-{batch_id}")
+        if not table.append(conform(batch, "orders", ntz(stamp)), label=f"stream-{identity}-{batch_id}"):
+            log.warning("batch %s of stream %s had landed before a restart and was left out", batch_id, identity)
+        if batch_id % FOLD_AFTER == FOLD_AFTER - 1:
+            table.compact(FOLD_AFTER)
 
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def ingest_order_files(spark: SparkSession, source_path: str, wh: Warehouse, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+def ingest_order_files(spark: SparkSession, source_path: str, wh: Warehouse, checkpoint: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Land every file available now, then return the landed table's source columns."""
     query = start_order_stream(spark, source_path, wh, checkpoint, max_files_per_trigger)
     query.awaitTermination()
