@@ -139,8 +139,17 @@ def dim_date(spine: DataFrame) -> DataFrame:
     )
 
 
-def _key_lookup(dim: DataFrame, natural_id: str, key_name: str) -> DataFrame:
-    return dim.select(natural_id, key_name)
+def _looked_up(rows: DataFrame, dim: DataFrame, natural_id: str, columns: tuple[str, ...], hot: list | None = None, spread_by: list[str] | None = None) -> DataFrame:
+    """``rows`` with ``columns`` of their dimension row; without columns there is no join at all.
+
+    Spark can't know that a dimension's id is unique, so it would keep a join
+    that nobody reads from.  ``known_<id>`` is the id itself where the
+    dimension has it.
+    """
+    if not columns:
+        return rows
+    wanted = [F.col(natural_id).alias(c) if c == f"known_{natural_id}" else F.col(c) for c in columns]
+    return salted_lookup(rows, dim.select(natural_id, *wanted), natural_id, hot or [], spread_by=spread_by)
 
 
 def fact_orders(
@@ -149,26 +158,24 @@ def fact_orders(
     items: DataFrame,
     payments: DataFrame,
     reviews: DataFrame,
-    hot_customers: list | None = None,
+    customer: tuple[str, ...] = ("customer_key",),
 ) -> DataFrame:
     """One row per staged order with its customer key, date key and rollups.
 
     Missing counts and sums become 0; a missing mean score stays NULL.
+    ``customer`` names the customer columns to carry.
     """
     with_rollups = (
         orders.join(order_item_totals(items, orders), on="order_id", how="left")
         .join(payment_totals(payments), on="order_id", how="left")
         .join(review_summary(reviews), on="order_id", how="left")
     )
-    joined = salted_lookup(
-        with_rollups, _key_lookup(customers_dim, "customer_id", "customer_key"), "customer_id", hot_customers or [],
-        spread_by=["order_id", "order_purchase_ts"],
-    )
+    joined = _looked_up(with_rollups, customers_dim, "customer_id", customer)
     zero_total = F.lit(0).cast("decimal(18,2)")
     return joined.select(
         surrogate_key("order_id").alias("order_key"),
         "order_id",
-        "customer_key",
+        *customer,
         "order_status",
         date_key("order_purchase_ts").alias("order_purchase_date_key"),
         "order_purchase_ts",
@@ -196,7 +203,9 @@ def fact_order_items(
     sellers_dim: DataFrame,
     hot_products: list | None = None,
     hot_sellers: list | None = None,
-    hot_customers: list | None = None,
+    customer: tuple[str, ...] = ("customer_key",),
+    product: tuple[str, ...] = ("product_key",),
+    seller: tuple[str, ...] = ("seller_key",),
 ) -> DataFrame:
     """One row per enriched line (``int_order_items_enriched``) with customer, product, seller and date keys.
 
@@ -206,23 +215,20 @@ def fact_order_items(
     meet the lines: the largest table is shuffled by order, product and
     seller, never by customer.  Lines of hot products and sellers (see
     ``martforge.operators.skew``) are spread over salted partitions.
+    ``customer``, ``product`` and ``seller`` name the dimension columns to
+    carry; a report that needs other attributes, or none, asks for those.
     """
-    keyed_orders = _keyed_orders(orders, customers_dim, hot_customers)
-    enriched = int_order_items_enriched(items, keyed_orders, extra=("customer_key",))
+    enriched = int_order_items_enriched(items, _looked_up(orders, customers_dim, "customer_id", customer), extra=customer)
     line = ["order_id", "order_item_id", "order_purchase_ts"]
-    with_products = salted_lookup(
-        enriched, _key_lookup(products_dim, "product_id", "product_key"), "product_id", hot_products or [], spread_by=line
-    )
-    joined = salted_lookup(
-        with_products, _key_lookup(sellers_dim, "seller_id", "seller_key"), "seller_id", hot_sellers or [], spread_by=line
-    )
+    with_products = _looked_up(enriched, products_dim, "product_id", product, hot_products, line)
+    joined = _looked_up(with_products, sellers_dim, "seller_id", seller, hot_sellers, line)
     return joined.select(
         surrogate_key("order_id", "order_item_id").alias("order_item_key"),
         "order_id",
         "order_item_id",
-        "customer_key",
-        "product_key",
-        "seller_key",
+        *customer,
+        *product,
+        *seller,
         date_key("order_purchase_ts").alias("order_purchase_date_key"),
         "order_status",
         "price",
@@ -231,31 +237,23 @@ def fact_order_items(
     )
 
 
-def _keyed_orders(orders: DataFrame, customers_dim: DataFrame, hot_customers: list | None) -> DataFrame:
-    """Staged orders with the customer key of their customer id (hot ids salted)."""
-    return salted_lookup(
-        orders, _key_lookup(customers_dim, "customer_id", "customer_key"), "customer_id", hot_customers or [],
-        spread_by=["order_id", "order_purchase_ts"],
-    )
-
-
-def _order_header(orders: DataFrame, customers_dim: DataFrame, hot_customers: list | None = None) -> DataFrame:
+def _order_header(orders: DataFrame, customers_dim: DataFrame, customer: tuple[str, ...]) -> DataFrame:
     header = orders.select("order_id", "customer_id", "order_purchase_ts")
-    return _keyed_orders(header, customers_dim, hot_customers).select(
-        "order_id", "customer_key", date_key("order_purchase_ts").alias("order_purchase_date_key")
+    return _looked_up(header, customers_dim, "customer_id", customer).select(
+        "order_id", *customer, date_key("order_purchase_ts").alias("order_purchase_date_key")
     )
 
 
 def fact_payments(
-    payments: DataFrame, orders: DataFrame, customers_dim: DataFrame, hot_customers: list | None = None
+    payments: DataFrame, orders: DataFrame, customers_dim: DataFrame, customer: tuple[str, ...] = ("customer_key",)
 ) -> DataFrame:
     """One row per staged payment per matching staged order; orphan payments kept with NULL keys."""
-    joined = payments.join(_order_header(orders, customers_dim, hot_customers), on="order_id", how="left")
+    joined = payments.join(_order_header(orders, customers_dim, customer), on="order_id", how="left")
     return joined.select(
         surrogate_key("order_id", "payment_sequential").alias("payment_key"),
         "order_id",
         "payment_sequential",
-        "customer_key",
+        *customer,
         "order_purchase_date_key",
         "payment_type",
         "payment_installments",
@@ -263,11 +261,9 @@ def fact_payments(
     )
 
 
-def fact_reviews(
-    reviews: DataFrame, orders: DataFrame, customers_dim: DataFrame, hot_customers: list | None = None
-) -> DataFrame:
+def fact_reviews(reviews: DataFrame, orders: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """One row per staged review per matching staged order, with comment flag and answer time."""
-    joined = reviews.join(_order_header(orders, customers_dim, hot_customers), on="order_id", how="left")
+    joined = reviews.join(_order_header(orders, customers_dim, ("customer_key",)), on="order_id", how="left")
     return joined.select(
         surrogate_key("review_id").alias("review_key"),
         "review_id",

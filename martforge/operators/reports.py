@@ -1,11 +1,8 @@
 """Analytical reports over the star schema and the landing tables.
 
 Each report aggregates as early as the semantics allow (partial aggregation
-happens map-side before any shuffle) and joins dimensions only where an
-attribute is needed.  Where a hot key is known (one seller holds about a
-tenth of all lines) the report aggregates by that key first and looks up the
-dimension afterwards, so the join sees one row per seller instead of every
-line.
+happens map-side before any shuffle) and takes facts that carry the dimension
+attributes it reads, and no others, so no lookup is made twice or in vain.
 """
 
 from __future__ import annotations
@@ -15,7 +12,6 @@ from pyspark.sql import functions as F
 
 from martforge.functions import interval_hours, month_from_date_key, month_start, trim_spaces, upper_trimmed
 from martforge.operators.model_tests import RECONCILIATION_TOLERANCE, UNRECONCILED_STATUSES
-from martforge.operators.skew import salted_lookup
 
 # Accuracy of approximate percentiles: rank error at most n / 10000.
 PERCENTILE_ACCURACY = 10000
@@ -32,13 +28,14 @@ def _exact_mean(col: str):
     return (F.sum(col).cast("double") / F.count(col)).alias(col)
 
 
-def revenue_late_rate_by_state_month(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Orders, revenue and late-delivery rate per customer state and purchase month."""
-    states = dim_customers.select("customer_key", "customer_state")
-    rows = _purchase_month(fact_orders).join(states, on="customer_key", how="left")
+def revenue_late_rate_by_state_month(orders: DataFrame) -> DataFrame:
+    """Orders, revenue and late-delivery rate per customer state and purchase month.
+
+    ``orders`` is the order fact with ``customer_state``.
+    """
     late = F.count_if(F.col("was_late"))
     known = F.count("was_late")
-    return rows.groupBy("customer_state", "purchase_month").agg(
+    return _purchase_month(orders).groupBy("customer_state", "purchase_month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("order_value").cast("decimal(28,2)").alias("revenue"),
         late.alias("late_orders"),
@@ -46,62 +43,40 @@ def revenue_late_rate_by_state_month(fact_orders: DataFrame, dim_customers: Data
     )
 
 
-def seller_scorecard(fact_order_items: DataFrame, dim_sellers: DataFrame) -> DataFrame:
+def seller_scorecard(lines: DataFrame) -> DataFrame:
     """Per seller key: lines, distinct orders, merchandise and freight value, mean price.
 
-    Lines are aggregated per seller key before the seller lookup, so the hot
-    seller never reaches a join.
+    ``lines`` is the line-item fact with ``seller_key``, ``known_seller_id`` (the
+    dimension's seller id) and ``seller_state``; lines of unknown sellers form
+    one row.  Partial sums keep the hot seller's lines in the tasks that read them.
     """
-    per_seller = fact_order_items.groupBy("seller_key").agg(
+    return lines.groupBy("seller_key", F.col("known_seller_id").alias("seller_id"), "seller_state").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("distinct_orders"),
         F.sum("price").cast("decimal(22,2)").alias("merchandise_value"),
         F.sum("freight_value").cast("decimal(22,2)").alias("freight_value"),
         (F.sum("price").cast("double") / F.count("price")).alias("avg_price"),
     )
-    sellers = dim_sellers.select("seller_key", "seller_id", "seller_state")
-    return per_seller.join(sellers, on="seller_key", how="left").select(
-        "seller_key", "seller_id", "seller_state", "lines", "distinct_orders", "merchandise_value", "freight_value", "avg_price"
-    )
 
 
-def seller_customer_state_flows(
-    fact_order_items: DataFrame, dim_sellers: DataFrame, dim_customers: DataFrame
-) -> DataFrame:
+def seller_customer_state_flows(lines: DataFrame) -> DataFrame:
     """Lines and merchandise value from each seller state to each customer state.
 
-    Lines are first summed per (seller key, customer key) pair, which folds
-    repeated lines and the hot seller's volume before either lookup.
+    ``lines`` is the line-item fact with ``seller_state`` and ``customer_state``.
     """
-    pairs = fact_order_items.groupBy("seller_key", "customer_key").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("merchandise_value")
-    )
-    with_states = pairs.join(dim_sellers.select("seller_key", "seller_state"), on="seller_key", how="left").join(
-        dim_customers.select("customer_key", "customer_state"), on="customer_key", how="left"
-    )
-    out = with_states.groupBy("seller_state", "customer_state").agg(
-        F.sum("lines").cast("long").alias("lines"),
-        F.sum("merchandise_value").cast("decimal(22,2)").alias("merchandise_value"),
+    out = lines.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").cast("decimal(22,2)").alias("merchandise_value"),
     )
     return out.withColumn("same_state", F.coalesce(F.col("seller_state") == F.col("customer_state"), F.lit(False)))
 
 
-def category_revenue_by_month(
-    fact_order_items: DataFrame, dim_products: DataFrame, hot_product_keys: list | None = None
-) -> DataFrame:
+def category_revenue_by_month(lines: DataFrame) -> DataFrame:
     """Lines, distinct orders and merchandise value per English category and purchase month.
 
-    Lines are first folded per (product, month, order), which merges an
-    order's repeated lines of one product map-side; the category lookup then
-    spreads the rows of hot products over salted partitions.
+    ``lines`` is the line-item fact with ``product_category_name_english``.
     """
-    cats = dim_products.select("product_key", F.col("product_category_name_english").alias("category"))
-    folded = _purchase_month(fact_order_items).groupBy("product_key", "purchase_month", "order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price")
-    )
-    rows = salted_lookup(folded, cats, "product_key", hot_product_keys or [], spread_by=["order_id", "purchase_month"])
-    return rows.groupBy("category", "purchase_month").agg(
-        F.sum("lines").cast("long").alias("lines"),
+    return _purchase_month(lines).groupBy(F.col("product_category_name_english").alias("category"), "purchase_month").agg(
+        F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("distinct_orders"),
         F.sum("price").cast("decimal(22,2)").alias("merchandise_value"),
     )
@@ -309,22 +284,23 @@ def geolocation_zip_summary(geolocation: DataFrame) -> DataFrame:
 TOP_PRODUCTS = 10
 
 
-def top_products_by_category(fact_order_items: DataFrame, dim_products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
+def top_products_by_category(lines: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The ``k`` best-selling products of each English category by merchandise value.
 
-    Lines are summed per product first; products are ranked within their
-    category by merchandise value (highest first, NULL last, ties by product
-    id).  The rank filter lets Spark keep only the top ``k`` per category in
-    each task before the shuffle, so a category with very many products is
-    never sorted in one task.
+    ``lines`` is the line-item fact with ``product_key``, ``known_product_id``
+    (the dimension's product id) and ``product_category_name_english``.  Lines
+    are summed per product first; products are ranked within their category by
+    merchandise value (highest first, NULL last, ties by product id).  The rank
+    filter lets Spark keep only the top ``k`` per category in each task before
+    the shuffle, so a category with very many products is never sorted in one
+    task.
     """
-    per_product = fact_order_items.groupBy("product_key").agg(
+    product, category = F.col("known_product_id").alias("product_id"), F.col("product_category_name_english").alias("category")
+    rows = lines.where(F.col("product_key").isNotNull()).groupBy(product, category).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("distinct_orders"),
         F.sum("price").cast("decimal(22,2)").alias("merchandise_value"),
     )
-    products = dim_products.select("product_key", "product_id", F.col("product_category_name_english").alias("category"))
-    rows = per_product.join(products, on="product_key", how="inner")
     order = Window.partitionBy("category").orderBy(F.desc_nulls_last("merchandise_value"), F.asc("product_id"))
     ranked = rows.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select(

@@ -13,14 +13,13 @@ result is the same whatever keys it finds.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SHARE = 0.01
 DEFAULT_SAMPLE = 0.02
 DEFAULT_BUCKETS = 32
+LEAST_COUNT = 50
 _SALT = "_salt"
 
 
@@ -32,36 +31,24 @@ def hot_keys(df: DataFrame, column: str, share: float = DEFAULT_SHARE, fraction:
 def hot_keys_by_column(
     df: DataFrame, columns: list[str], share: float = DEFAULT_SHARE, fraction: float = DEFAULT_SAMPLE, seed: int = 11
 ) -> dict[str, list]:
-    """Hot values of several columns of one table from one sample: two small jobs in all.
+    """Hot values of several columns of one table, from one sample and in one job.
 
-    The first job counts the sampled non-NULL values per column; the second
-    counts sampled (column, value) pairs and keeps those at or above
-    ``share`` of their column.  Shares add up to one, so at most 1 / share
-    values per column can pass.
+    A value is hot if it holds at least ``share`` of its column's sampled
+    non-NULL values and occurs ``LEAST_COUNT`` times among them; below that a
+    share says nothing, and the table is too small to need salting.  Shares add
+    up to one, so at most 1 / share values per column can pass.
     """
-    sample = df.select(*columns).sample(fraction=fraction, seed=seed)
-    totals = sample.agg(*[F.count(c).alias(c) for c in columns]).first()
-    out: dict[str, list] = {c: [] for c in columns}
-    live = [c for c in columns if totals[c]]
-    if not live:
-        return out
-    pairs = sample.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in live])).alias("p")
+    pairs = df.select(*columns).sample(fraction=fraction, seed=seed).select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])).alias("p")
     ).select("p.c", "p.v").where(F.col("v").isNotNull())
-    counts = pairs.groupBy("c", "v").count()
-    threshold = F.lit(None).cast("double")
-    for c in live:
-        threshold = F.when(F.col("c") == c, F.lit(share * totals[c])).otherwise(threshold)
-    for r in counts.where(F.col("count") >= threshold).collect():
+    totals = pairs.groupBy("c").agg(F.count("*").alias("total"))
+    counts = pairs.groupBy("c", "v").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COUNT)
+    out: dict[str, list] = {c: [] for c in columns}
+    for r in counts.join(totals, "c").where(F.col("n") >= F.col("total") * share).collect():
         out[r["c"]].append(r["v"])
     return out
 
 
-def hashed_keys(ids: list[str]) -> list[str]:
-    """Surrogate keys of single-column natural ids (MD5 hex of the id's UTF-8 text)."""
-    return [hashlib.md5(i.encode("utf-8")).hexdigest() for i in ids]
-
-
 def salted_lookup(
     fact: DataFrame,
     dim: DataFrame,

@@ -15,7 +15,7 @@ from martforge.operators import audit
 from martforge.operators.freshness import freshness
 from martforge.plans.loading import load_all
 from martforge.plans.models import StarSchema
-from martforge.plans.star_build import build_star_schema, test_report
+from martforge.plans.star_build import publish_star_schema, test_report
 from martforge.plans.warehouse import Warehouse
 from martforge.schemas import ALL_SPECS
 
@@ -56,7 +56,7 @@ def daily_run(
 
     schema = StarSchema(spark, wh, today=today)
     if go:
-        build_star_schema(wh, schema).collect()
+        publish_star_schema(wh, schema)
         report.append(("build", "success", 0))
     else:
         report.append(("build", "skipped", 0))

@@ -15,14 +15,15 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.functions import month_from_date_key
+from martforge.functions import month_from_date_key, ntz
 from martforge.plans import loading, queries
 from martforge.plans.daily import daily_run
 from martforge.plans.models import StarSchema
-from martforge.plans.queries import DEFAULT_NOW, default_today
+from martforge.plans.queries import DEFAULT_NOW, default_today, schema_over
 from martforge.plans.replay import replay_incremental
 from martforge.plans.star_build import (
     build_star_schema as _build,
+    publish_star_schema,
     test_accepted_range as _range,
     test_accepted_values as _values,
     test_not_null as _not_null,
@@ -150,42 +151,42 @@ def build_star_schema(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _build(wh, StarSchema(spark, zone, today=default_today()))
 
 
-def _models(spark, landing_dir) -> StarSchema:
-    configure(spark)
-    return StarSchema(spark, LandingZone(spark, landing_dir), today=default_today())
+def _published(spark: SparkSession, landing_dir: str, name: str) -> StarSchema:
+    """The models with their marts published, for tests that read each fact several times."""
+    wh, zone = _setup(spark, landing_dir, name)
+    schema = StarSchema(spark, zone, today=default_today())
+    publish_star_schema(wh, schema)
+    return schema
 
 
 def test_not_null(spark, landing_dir):
     """Model test: rows with NULL in each declared required column."""
-    return _not_null(_models(spark, landing_dir))
+    return _not_null(schema_over(spark, landing_dir))
 
 
 def test_unique(spark, landing_dir):
     """Model test: values occurring more than once in each declared unique column."""
-    return _unique(_models(spark, landing_dir))
+    return _unique(_published(spark, landing_dir, "test_unique"))
 
 
 def test_accepted_values(spark, landing_dir):
     """Model test: distinct values outside the allowed lists, with the values."""
-    return _values(_models(spark, landing_dir))
+    return _values(schema_over(spark, landing_dir))
 
 
 def test_relationships(spark, landing_dir):
     """Model test: child rows whose reference has no parent row."""
-    return _relationships(_models(spark, landing_dir))
+    return _relationships(_published(spark, landing_dir, "test_relationships"))
 
 
 def test_accepted_range(spark, landing_dir):
     """Model test: rows outside the declared numeric bounds."""
-    return _range(_models(spark, landing_dir))
+    return _range(schema_over(spark, landing_dir))
 
 
 def test_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Build the star schema, then evaluate all 60 declared tests against it."""
-    wh, zone = _setup(spark, landing_dir, "test_report")
-    schema = StarSchema(spark, zone, today=default_today())
-    _build(wh, schema).collect()
-    return _report(schema)
+    return _report(_published(spark, landing_dir, "test_report"))
 
 
 def _publish(spark, landing_dir, name: str) -> DataFrame:
@@ -258,7 +259,7 @@ def orders_latest_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     target = LatestTable(spark, f"{wh.root}/marts/orders_latest")
     years = [r[0] for r in landed.select(F.year("_loaded_at").alias("y")).distinct().orderBy("y").collect()]
     for y in years:
-        target.merge(landed.where(F.year("_loaded_at") == y))
+        target.merge(landed.where((F.col("_loaded_at") >= ntz(f"{y}-01-01")) & (F.col("_loaded_at") < ntz(f"{y + 1}-01-01"))))  # a range reaches the scan
     return target.read()
 
 

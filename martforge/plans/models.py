@@ -53,6 +53,7 @@ class StarSchema:
         self.calendar_start = calendar_start
         self.today = today or _dt.date.today()
         self._stored: dict[str, DataFrame] = {}
+        self._hot: dict[tuple[str, ...], dict[str, list]] = {}
 
     def use_stored(self, name: str, df: DataFrame) -> None:
         """Read ``name`` from its published copy from now on."""
@@ -117,55 +118,37 @@ class StarSchema:
         return marts.dim_date(marts.date_spine(self.spark, self.calendar_start, self.today))
 
     # facts (read dimensions through ``model`` so stored copies are used when published)
-    @cached_property
-    def fact_orders(self) -> DataFrame:
+    def order_rows(self, customer: tuple[str, ...] = ()) -> DataFrame:
+        """The order fact with the given customer columns, by default none."""
         return marts.fact_orders(
-            self.stg_orders,
-            self.model("dim_customers"),
-            self.stg_order_items,
-            self.stg_order_payments,
-            self.stg_order_reviews,
-            hot_customers=self.hot_customers,
-        )
+            self.stg_orders, self.model("dim_customers"), self.stg_order_items, self.stg_order_payments, self.stg_order_reviews, customer)
 
-    @cached_property
-    def fact_order_items(self) -> DataFrame:
+    def line_items(self, customer: tuple[str, ...] = (), product: tuple[str, ...] = (), seller: tuple[str, ...] = ()) -> DataFrame:
+        """The line-item fact with the given columns of each dimension, by default none."""
+        wanted = [c for c, columns in (("product_id", product), ("seller_id", seller)) if columns]
+        hot = self.hot_line_keys(tuple(wanted)) if wanted else {}
         return marts.fact_order_items(
-            self.stg_order_items,
-            self.stg_orders,
-            self.model("dim_customers"),
-            self.model("dim_products"),
-            self.model("dim_sellers"),
-            hot_products=self.hot_products,
-            hot_sellers=self.hot_sellers,
-            hot_customers=self.hot_customers,
-        )
+            self.stg_order_items, self.stg_orders, self.model("dim_customers"), self.model("dim_products"), self.model("dim_sellers"),
+            hot.get("product_id"), hot.get("seller_id"), customer, product, seller)
 
-    # hot keys (estimated from a sample of the landing tables; they only steer plans)
-    @cached_property
-    def _hot_line_keys(self) -> dict[str, list]:
-        return skew.hot_keys_by_column(self.landing.table("order_items"), ["product_id", "seller_id"])
+    def hot_line_keys(self, columns: tuple[str, ...]) -> dict[str, list]:
+        """Ids that hold a large share of the lines, from a sample; they only steer plans."""
+        if columns not in self._hot:
+            self._hot[columns] = skew.hot_keys_by_column(self.landing.table("order_items"), list(columns))
+        return self._hot[columns]
 
-    @property
-    def hot_products(self) -> list:
-        return self._hot_line_keys["product_id"]
-
-    @property
-    def hot_sellers(self) -> list:
-        return self._hot_line_keys["seller_id"]
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return self.order_rows(("customer_key",))
 
     @cached_property
-    def hot_customers(self) -> list:
-        return skew.hot_keys(self.landing.table("orders"), "customer_id")
+    def fact_order_items(self) -> DataFrame:
+        return self.line_items(("customer_key",), ("product_key",), ("seller_key",))
 
     @cached_property
     def fact_payments(self) -> DataFrame:
-        return marts.fact_payments(
-            self.stg_order_payments, self.stg_orders, self.model("dim_customers"), self.hot_customers
-        )
+        return marts.fact_payments(self.stg_order_payments, self.stg_orders, self.model("dim_customers"))
 
     @cached_property
     def fact_reviews(self) -> DataFrame:
-        return marts.fact_reviews(
-            self.stg_order_reviews, self.stg_orders, self.model("dim_customers"), self.hot_customers
-        )
+        return marts.fact_reviews(self.stg_order_reviews, self.stg_orders, self.model("dim_customers"))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import ntz
-from martforge.operators import audit, freshness, marts, quality, reports, skew
+from martforge.operators import audit, freshness, marts, order_reports, quality, reports, staging
 from martforge.operators.model_tests import reconcile_order_payments as _reconcile
 from martforge.plans.models import StarSchema
+from martforge.plans.upsert import latest_versions
 from martforge.schemas import ALL_SPECS
 from martforge.session import configure
 from martforge.sources.landing import LandingZone, source_batch
@@ -101,42 +102,39 @@ def review_summary(spark, landing_dir):
 # ---- reports -----------------------------------------------------------------
 def revenue_late_rate_by_state_month(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Orders, revenue and late-delivery rate by customer state and purchase month."""
-    s = schema_over(spark, landing_dir)
-    return reports.revenue_late_rate_by_state_month(s.fact_orders, s.dim_customers)
+    return reports.revenue_late_rate_by_state_month(schema_over(spark, landing_dir).order_rows(("customer_state",)))
 
 
 def seller_scorecard(spark, landing_dir):
     """Per seller: lines, distinct orders, merchandise and freight value, mean price."""
-    s = schema_over(spark, landing_dir)
-    return reports.seller_scorecard(s.fact_order_items, s.dim_sellers)
+    return reports.seller_scorecard(schema_over(spark, landing_dir).line_items(seller=("seller_key", "known_seller_id", "seller_state")))
 
 
 def seller_customer_state_flows(spark, landing_dir):
     """Lines and merchandise value from each seller state to each customer state."""
-    s = schema_over(spark, landing_dir)
-    return reports.seller_customer_state_flows(s.fact_order_items, s.dim_sellers, s.dim_customers)
+    return reports.seller_customer_state_flows(schema_over(spark, landing_dir).line_items(customer=("customer_state",), seller=("seller_state",)))
 
 
 def category_revenue_by_month(spark, landing_dir):
     """Lines, distinct orders and merchandise value by English category and purchase month."""
-    s = schema_over(spark, landing_dir)
-    return reports.category_revenue_by_month(s.fact_order_items, s.dim_products, skew.hashed_keys(s.hot_products))
+    return reports.category_revenue_by_month(schema_over(spark, landing_dir).line_items(product=("product_category_name_english",)))
 
 
 def top_products_by_category(spark, landing_dir):
     """The ten best-selling products of each English category."""
-    s = schema_over(spark, landing_dir)
-    return reports.top_products_by_category(s.fact_order_items, s.dim_products)
+    return reports.top_products_by_category(
+        schema_over(spark, landing_dir).line_items(product=("product_key", "known_product_id", "product_category_name_english")))
 
 
 def payment_mix_by_month(spark, landing_dir):
     """Payment count, amount and mean installments by payment type and purchase month."""
-    return reports.payment_mix_by_month(schema_over(spark, landing_dir).fact_payments)
+    s = schema_over(spark, landing_dir)
+    return reports.payment_mix_by_month(marts.fact_payments(s.stg_order_payments, s.stg_orders, s.dim_customers, customer=()))
 
 
 def review_score_by_lateness(spark, landing_dir):
     """Review scores of late, on-time and undetermined deliveries."""
-    return reports.review_score_by_lateness(schema_over(spark, landing_dir).fact_orders)
+    return reports.review_score_by_lateness(schema_over(spark, landing_dir).order_rows())
 
 
 def repeat_buyers(spark, landing_dir):
@@ -200,12 +198,47 @@ def untranslated_categories(spark, landing_dir):
 
 def reconcile_order_payments(spark, landing_dir):
     """Orders whose item value and payments differ by more than 1.00."""
-    return _reconcile(schema_over(spark, landing_dir).fact_orders)
+    return _reconcile(schema_over(spark, landing_dir).order_rows())
 
 
 def reconciliation_by_month(spark, landing_dir):
     """Per purchase month: checked orders, reconciliation failures and their total gap."""
-    return reports.reconciliation_by_month(schema_over(spark, landing_dir).fact_orders)
+    return reports.reconciliation_by_month(schema_over(spark, landing_dir).order_rows())
+
+
+def _latest_orders(spark, landing_dir) -> DataFrame:
+    return latest_versions(LandingZone(spark, landing_dir).table("orders"))
+
+
+def seller_delivery_performance(spark, landing_dir):
+    """Per seller: delivered orders, share delivered late and mean delivery days, each order once."""
+    s = schema_over(spark, landing_dir)
+    return order_reports.seller_delivery_performance(staging.stg_orders(_latest_orders(spark, landing_dir)), s.stg_order_items)
+
+
+def customer_lifetime_value(spark, landing_dir):
+    """Per person: orders, their total value and payments, first and last purchase."""
+    s = schema_over(spark, landing_dir)
+    return order_reports.customer_lifetime_value(s.stg_orders, s.stg_customers, s.stg_order_items, s.stg_order_payments)
+
+
+def missing_orders_report(spark, landing_dir):
+    """Orders whose lines, payments or reviews landed but whose header never did."""
+    configure(spark)
+    zone = LandingZone(spark, landing_dir)
+    return order_reports.missing_orders_report(*[zone.table(t) for t in ("orders", "order_items", "order_payments", "order_reviews")])
+
+
+def products_bought_together(spark, landing_dir):
+    """Pairs of products bought in the same order, how often, and how much more often than chance."""
+    return order_reports.products_bought_together(schema_over(spark, landing_dir).stg_order_items)
+
+
+def shipment_distances(spark, landing_dir):
+    """How far each seller's part of an order travelled, with its freight and delivery days."""
+    s = schema_over(spark, landing_dir)
+    zone = LandingZone(spark, landing_dir)
+    return order_reports.shipment_distances(_latest_orders(spark, landing_dir), s.stg_order_items, *[zone.table(t) for t in ("customers", "sellers", "geolocation")])
 
 
 # ---- audit log reports --------------------------------------------------------

@@ -18,8 +18,8 @@ from martforge.plans.warehouse import Warehouse
 from martforge.schemas import ORDER_STATUSES, PAYMENT_TYPES
 
 
-def build_star_schema(wh: Warehouse, schema: StarSchema) -> DataFrame:
-    """Publish every model; one row per model with its row count.
+def publish_star_schema(wh: Warehouse, schema: StarSchema) -> None:
+    """Publish every model.
 
     Every model is also registered as a temporary view under its name, the
     marts as views over their stored tables, so the star schema can be
@@ -38,6 +38,11 @@ def build_star_schema(wh: Warehouse, schema: StarSchema) -> DataFrame:
             stored = wh.mart(name).read()
             schema.use_stored(name, stored)
             stored.createOrReplaceTempView(name)
+
+
+def build_star_schema(wh: Warehouse, schema: StarSchema) -> DataFrame:
+    """Publish every model; one row per model with its row count."""
+    publish_star_schema(wh, schema)
     counts = [
         schema.model(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
         for name in STAGING_MODELS + INTERMEDIATE_MODELS + DIMENSIONS + FACTS

@@ -79,7 +79,10 @@ class LatestTable:
 
     def merge(self, batch: DataFrame) -> list[str | None]:
         """Fold ``batch`` in; returns the partition values that were rewritten."""
-        latest = latest_versions(batch, self.key, self.order_by)
+        # The reduced batch is read several times below, so it is written once.
+        reduced = f"{self.table.path}/batch-{uuid.uuid4().hex[:8]}"
+        latest_versions(batch, self.key, self.order_by).write.parquet(reduced)
+        latest = self.spark.read.schema(batch.schema).parquet(reduced)
         manifest = self._manifest()
         if manifest:
             current = self.table.read()
@@ -99,6 +102,7 @@ class LatestTable:
         rows = latest if affected is None else affected.unionByName(latest)
         merged = latest_versions(rows, self.key, self.order_by).withColumn(_PART, self.partition_of)
         self._write_version(merged, {p: path for p, path in manifest.items() if p not in touched}, schema)
+        self.fs.delete(reduced)
         return touched
 
     def _write_version(self, merged: DataFrame, kept: dict[str | None, str], schema: T.StructType) -> None:

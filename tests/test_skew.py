@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from martforge.operators.skew import hashed_keys, hot_keys, salted_lookup
-from martforge.functions import surrogate_key
+from martforge.operators.skew import hot_keys, salted_lookup
 from tests.conftest import as_multiset
 
 
@@ -29,10 +26,10 @@ def test_salted_lookup_equals_plain_join(spark):
         assert as_multiset(salted.select(*plain.columns).collect()) == as_multiset(plain.collect())
 
 
-def test_hashed_keys_match_surrogate_keys(spark):
-    ids = ["83b336978c8a6a049229a3d7a4fc01d7", "são"]
-    got = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "id string").select(surrogate_key(F.col("id"))).collect()]
-    assert got == hashed_keys(ids)
+def test_small_tables_have_no_hot_keys(spark):
+    rows = spark.createDataFrame([(f"k{i % 40}",) for i in range(800)], "k string")
+    assert hot_keys(rows, "k") == []
+    assert hot_keys(rows, "k", share=0.01, fraction=0.9) == []
 
 
 def test_hot_keys_of_several_columns_in_one_sample(spark):
