@@ -16,19 +16,6 @@ from pyspark.sql import functions as F
 
 from martforge.schemas import DQ_RESULT_SCHEMA, LoadSpec
 
-# Table names under which check results are recorded (the source names), by landing table.
-CHECK_TABLE_NAMES = {
-    "orders": "orders",
-    "customers": "customers",
-    "sellers": "sellers",
-    "products": "products",
-    "product_category_name_translation": "product_category_name_translation",
-    "geolocation": "geolocation",
-    "order_items": "order_items",
-    "order_payments": "order_payments",
-    "order_reviews": "order_reviews",
-}
-
 
 def _py_list(values) -> str:
     """Render names the way the audit log has always shown them: ['a', 'b']."""
@@ -67,7 +54,7 @@ def check_batch(
     row_count_min, accepted_values); without the unique check no shuffle is
     needed.  ``check_seq`` keeps its full-suite numbering either way.
     """
-    table = table_name or CHECK_TABLE_NAMES[spec.table]
+    table = table_name or spec.table
     present = set(batch.columns if present is None else present)
     wanted = kinds or {"not_null", "unique", "row_count_min", "accepted_values"}
     key = list(spec.unique)

@@ -10,7 +10,6 @@ entry.
 
 from __future__ import annotations
 
-from martforge.operators.quality import CHECK_TABLE_NAMES
 from martforge.plans.star_build import (
     ACCEPTED_VALUES_TESTS,
     NOT_NULL_TESTS,
@@ -323,7 +322,7 @@ STANDALONE["source_freshness"] = (
     "WHEN age_hours <= 50 THEN 'warn' ELSE 'error' END AS status FROM ("
     f"SELECT table_name, max_loaded_at, (epoch_us({AS_OF}) - epoch_us(max_loaded_at)) / {_HOUR_US} AS age_hours FROM ("
     + " UNION ALL ".join(
-        f"SELECT '{CHECK_TABLE_NAMES[s.table]}' AS table_name, max(_loaded_at) AS max_loaded_at FROM {LANDING_FILES[s.table]}"
+        f"SELECT '{s.table}' AS table_name, max(_loaded_at) AS max_loaded_at FROM {LANDING_FILES[s.table]}"
         for s in ALL_SPECS
     )
     + "))"
@@ -338,7 +337,7 @@ def _gate_checks_sql(batches: dict[str, str] | None = None) -> str:
     """Every pre-load check over each export table taken as one batch (or the given batch queries)."""
     parts = []
     for spec in ALL_SPECS:
-        name = CHECK_TABLE_NAMES[spec.table]
+        name = spec.table
         src = f"({batches[spec.table]})" if batches and spec.table in batches else LANDING_FILES[spec.table]
         seq = 0
         for c in spec.not_null:
@@ -401,7 +400,7 @@ def _audit_rows_sql(gate: str, sizes: str) -> str:
 
 
 _SIZES = " UNION ALL ".join(
-    f"SELECT '{CHECK_TABLE_NAMES[s.table]}' AS table_name, count(*) AS n FROM {LANDING_FILES[s.table]}" for s in ALL_SPECS
+    f"SELECT '{s.table}' AS table_name, count(*) AS n FROM {LANDING_FILES[s.table]}" for s in ALL_SPECS
 )
 _FULL_REFRESH = (
     f"SELECT * FROM ({_audit_rows_sql(_gate_sql(DQ_SUITE), _SIZES)}) WHERE source_table <> 'raw.orders'"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from martforge.operators import reports
 from martforge.plans import queries
 from tests.conftest import data_dir, duckdb_over
 
@@ -84,3 +85,34 @@ def test_order_fact_shares_one_order_partitioning(spark):
     assert plan.count("Exchange hashpartitioning(order_id") == 5
     assert plan.count("Exchange hashpartitioning(customer_id") == 2
     assert plan.count("Exchange") == 7
+
+
+@pytest.fixture
+def static_plans(spark):
+    """Plans as for large tables: no broadcasts and no re-planning at run time."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+    def plan(query) -> str:
+        schema = queries.schema_over(spark, data_dir("sf0.001"))  # configures the session
+        saved = {k: spark.conf.get(k) for k in settings}
+        try:
+            for k, v in settings.items():
+                spark.conf.set(k, v)
+            return plan_text(query(schema))
+        finally:
+            for k, v in saved.items():
+                spark.conf.set(k, v)
+
+    return plan
+
+
+def test_scorecard_looks_up_sellers_only(static_plans):
+    plan = static_plans(lambda s: reports.seller_scorecard(s.line_items(seller=("seller_key", "known_seller_id", "seller_state"))))
+    assert "hashpartitioning(seller_id" in plan
+    assert "hashpartitioning(product_id" not in plan and "hashpartitioning(customer_id" not in plan
+
+
+def test_revenue_by_state_looks_up_customers_once(static_plans):
+    plan = static_plans(lambda s: reports.revenue_late_rate_by_state_month(s.order_rows(("customer_state",))))
+    assert plan.count("Exchange hashpartitioning(customer_id") == 2  # the two sides of one join
+    assert "customer_key" not in plan

@@ -199,7 +199,7 @@ def test_dates_are_zone_free(spark):
     assert s.stg_orders.first()["order_purchase_ts"] == dt.datetime(2023, 5, 31, 23, 30)
 
 
-def test_salted_customer_lookups_change_nothing(spark):
+def test_left_out_lookups_change_nothing_else(spark):
     from martforge.operators import marts
     from tests.conftest import as_multiset
 
@@ -212,10 +212,7 @@ def test_salted_customer_lookups_change_nothing(spark):
         order_payments=[{"order_id": f"o{i}", "payment_sequential": "1", "payment_type": "boleto", "payment_value": "2.00"} for i in range(30)],
     )
     dim = s.dim_customers
-    for hot in (["c1"], ["c1", "ghost"]):
-        plain = marts.fact_orders(s.stg_orders, dim, s.stg_order_items, s.stg_order_payments, s.stg_order_reviews)
-        salted = marts.fact_orders(s.stg_orders, dim, s.stg_order_items, s.stg_order_payments, s.stg_order_reviews, hot)
-        assert as_multiset(salted.collect()) == as_multiset(plain.collect())
-        plain_p = marts.fact_payments(s.stg_order_payments, s.stg_orders, dim)
-        salted_p = marts.fact_payments(s.stg_order_payments, s.stg_orders, dim, hot)
-        assert as_multiset(salted_p.collect()) == as_multiset(plain_p.collect())
+    assert as_multiset(s.order_rows().collect()) == as_multiset(s.fact_orders.drop("customer_key").collect())
+    assert as_multiset(s.line_items().collect()) == as_multiset(s.fact_order_items.drop("customer_key", "product_key", "seller_key").collect())
+    bare = marts.fact_payments(s.stg_order_payments, s.stg_orders, dim, customer=())
+    assert as_multiset(bare.collect()) == as_multiset(s.fact_payments.drop("customer_key").collect())
