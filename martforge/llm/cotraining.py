@@ -20,11 +20,10 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,10 +50,9 @@ def _slot(feature: str) -> int:
     return zlib.crc32(feature.encode()) % SLOTS
 
 
-@lru_cache(maxsize=100_000)
 def _word_slots(word: str) -> tuple[int, ...]:
     """A word and its first letters, which inflected and compound forms share."""
-    return _slot(word), *(_slot(f"{word[:n]}-") for n in (3, 4, 5, 6) if len(word) > n)
+    return _slot(word), *(_slot(f"{word[:n]}-") for n in (3, 5) if len(word) > n)
 
 
 def text_view(text: str) -> Features:
@@ -120,7 +118,7 @@ class TextScores:
     """The text views' scores of whole texts: what a word adds to each is worked out once."""
 
     def __init__(self, models: list[Model]):
-        self.weights = np.stack([m.views[0].weights for m in models])
+        self.weights = [m.views[0].weights.tolist() for m in models]  # a word reads a handful, which lists do faster
         self.biases = [m.views[0].bias for m in models]
         self.words: dict[str, list[float]] = {}
 
@@ -131,7 +129,8 @@ class TextScores:
         for word, n in Counter(TOKEN.findall(text.lower())).items():
             adds = known.get(word)
             if adds is None:
-                adds = known[word] = self.weights[:, _word_slots(word)].sum(axis=1).tolist()
+                slots = _word_slots(word)
+                adds = known[word] = [sum([weights[s] for s in slots]) for weights in self.weights]
             value = math.log1p(n)
             square += value * value
             for k, add in enumerate(adds):
@@ -196,31 +195,37 @@ def cotrain(sample: list[tuple[tuple[Features, Features], int | None]], rounds:
 def _sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, metadata_cols: list[str], labelled: int, unlabelled: int) -> list:
     """Views and flags of a random sample; its ids are the only rows that a join broadcasts."""
     flags = [c for c in labels.columns if c != id_col]
-    known = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.array(*[F.max(F.col(c).cast("int")) for c in flags]).alias("flags"))
+    largest = F.array(*[F.max(F.col(c).cast("int")) for c in flags])
+    known = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(largest.alias("flags"))
     known = known.where(~F.exists("flags", lambda f: f.isNull()))
     ids = docs.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct()
-    drawn = [
-        ids.join(known, "id").orderBy(F.xxhash64("id"), "id").limit(labelled),
-        ids.join(known, "id", "left_anti").select("id", F.lit(None).cast("array<int>").alias("flags")).orderBy(F.xxhash64("id"), "id").limit(unlabelled),
-    ]
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.array(*[F.col(c).cast("string") for c in metadata_cols]).alias("metadata"))
+    unknown = ids.join(known, "id", "left_anti").withColumn("flags", F.lit(None).cast("array<int>"))
+    drawn = [df.orderBy(F.xxhash64("id"), "id").limit(n) for df, n in ((ids.join(known, "id"), labelled), (unknown, unlabelled))]
+    metadata = F.array(*[F.col(c).cast("string") for c in metadata_cols])
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), metadata.alias("metadata"))
     chosen = rows.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").select("id", "flags", "text", "metadata")
 
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = [(*text_view(t.as_py()), *metadata_view(t.as_py(), m.as_py())) for t, m in zip(batch.column(2), batch.column(3), strict=True)]
+            texts, metadata = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+            both = [(*text_view(t), *metadata_view(t, m)) for t, m in zip(texts, metadata, strict=True)]
             flat = [pa.array([view[k].tobytes() for view in both], pa.binary()) for k in range(4)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *flat], names=schema.names)
 
     schema = T.StructType([*chosen.schema[:2], *[T.StructField(n, T.BinaryType()) for n in ("words", "word_values", "page", "page_values")]])
     found = sorted(chosen.mapInArrow(views, schema).collect(), key=lambda r: (zlib.crc32(str(r.id).encode()), r.id, bytes(r.words)))
-    def read(r):
-        return (np.frombuffer(r.words, np.int32), np.frombuffer(r.word_values, np.float32)), (np.frombuffer(r.page, np.int32), np.frombuffer(r.page_values, np.float32))
+
+    def read(r: Row) -> tuple[Features, Features]:
+        words = np.frombuffer(r.words, np.int32), np.frombuffer(r.word_values, np.float32)
+        return words, (np.frombuffer(r.page, np.int32), np.frombuffer(r.page_values, np.float32))
 
     return [[(read(r), r.flags and r.flags[k]) for r in found] for k in range(len(flags))]
 
 
-def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", metadata_cols: tuple[str, ...] = ("source", "lang"), labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> list[Model]:
+def train(
+    docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+    metadata_cols: tuple[str, ...] = ("source", "lang"), labelled: int = LABELLED, unlabelled: int = UNLABELLED,
+) -> list[Model]:
     """A model for each column of ``labels`` beside the id: 1 for a document to reject, 0 for a good one.
 
     Of several labels of one id the largest counts; rows with a null are left
