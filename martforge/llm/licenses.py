@@ -66,9 +66,8 @@ class Scanner:
         self.notices = notices
         self.words = [[w.lower() for w in WORD.findall(text)] for _, text in notices]
         self.alone = zstandard.ZstdCompressor(level=9, write_content_size=False)
-        self.given = [
-            zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            for words in self.words]
+        raw = [zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for words in self.words]
+        self.given = [zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=d) for d in raw]
 
     def ranked(self, words: list[str]) -> list[tuple[int, int]]:
         """(percent saved, notice), best first; case, punctuation and line breaks don't count.

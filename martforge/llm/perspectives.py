@@ -39,19 +39,22 @@ def rotate(
     """
     number = F.coalesce(F.col(turn_col).cast("long"), F.lit(0).cast("long"))
     said = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"<\|", "< |")
+    single = F.when(F.col(conversation_col).isNull(), F.monotonically_increasing_id()).otherwise(-1)
     rows = turns.select(
-        F.col(conversation_col).alias("conversation"), F.when(F.col(conversation_col).isNull(), F.monotonically_increasing_id()).otherwise(-1).alias("single"),
-        F.floor(number / turns_per_part).alias("part"), number.alias("turn"), F.when(F.trim(role_col) != "", F.trim(role_col)).alias("role"), said.alias("said"))
+        F.col(conversation_col).alias("conversation"), single.alias("single"), F.floor(number / turns_per_part).alias("part"),
+        number.alias("turn"), F.when(F.trim(role_col) != "", F.trim(role_col)).alias("role"), said.alias("said"))
     key = ["conversation", "single"]
     parts = rows.groupBy(*key, "part").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "said"))).alias("turns"))
-    people = rows.where(F.col("role").isNotNull() & ~F.col("role").isin(*narrators)).select(*key, F.col("role").alias("perspective")).distinct()
+    people = rows.where(F.col("role").isNotNull() & ~F.col("role").isin(*narrators)).select(*key, "role").distinct()
     other = people.toDF("other", "other_single", "perspective")
     both = parts.join(other, F.col("conversation").eqNullSafe(F.col("other")) & (F.col("single") == F.col("other_single")))
     heads = F.transform("turns", lambda t: _head(t["role"], narrators))
     bodies = F.transform("turns", lambda t: F.concat(t["said"], F.lit(END)))
-    segments = F.arrays_zip(heads.alias("head"), bodies.alias("body"), F.transform("turns", lambda t: F.coalesce(t["role"] == F.col("perspective"), F.lit(False))).alias("own"))
+    own = F.transform("turns", lambda t: F.coalesce(t["role"] == F.col("perspective"), F.lit(False)))
+    segments = F.arrays_zip(heads.alias("head"), bodies.alias("body"), own.alias("own"))
     drawn = both.select("conversation", "perspective", "part", segments.alias("segments"))
-    return drawn.select("conversation", "perspective", "part", F.array_join(F.transform("segments", lambda s: F.concat(s["head"], s["body"])), "").alias("text"), _learn(F.col("segments")).alias("learn"))
+    text = F.array_join(F.transform("segments", lambda s: F.concat(s["head"], s["body"])), "")
+    return drawn.select("conversation", "perspective", "part", text.alias("text"), _learn(F.col("segments")).alias("learn"))
 
 
 def _head(role: Column, narrators: tuple[str, ...]) -> Column:

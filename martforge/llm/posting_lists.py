@@ -4,8 +4,9 @@ Vectors lie in posting lists, each around a centroid.  A sample is halved over
 and over, which gives lists of nearly equal size.  A vector near a boundary is
 replicated to the lists on the other side.  Centroids form a graph that fits in
 memory; a search walks it and selects every list whose centroid is not much
-farther than the nearest one.  Selected lists are then compared exactly, list by
-list, in separate tasks.
+farther than the nearest one.  Selected lists are then compared exactly.  Lists
+that lie next to each other share a shelf, which one task compares with all its
+queries, so a query brings back one short answer from each shelf.
 
 Inner products become distances by one more coordinate, which lifts all vectors
 to the same length.
@@ -29,16 +30,16 @@ from martforge.llm.tables import table, written
 
 #: Vectors in a list before replication.
 LIST_SIZE = 500
-#: Most lists, and so most centroids in memory.  Beyond it lists grow, and are compared in shares.
+#: Most lists, and so most centroids in memory.  Beyond it lists grow, and their shelf is compared in shares.
 MOST_LISTS = 8192
-#: Vectors drawn to place the centroids.  Every vector is indexed.
-SAMPLE = 100_000
+#: Numbers in the vectors drawn to place the centroids (100,000 vectors of 64).  Every vector is indexed.
+SAMPLE = 6_400_000
 #: Lists that hold one vector, at most.
 REPLICAS = 3
 #: How much farther than the nearest centroid a list's may be, for a vector to be replicated and for a search.
 EDGE_RATIO = 1.05
 SEARCH_RATIO = 1.1
-#: Rows of a list, and queries, that one task compares.
+#: Rows of a shelf, and queries, that one task compares.
 SHARE = 20_000
 
 
@@ -115,6 +116,35 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
+def _best_of_shelf(
+    held: np.ndarray, lists: np.ndarray, smallest: np.ndarray, wanted: np.ndarray, selected: list[np.ndarray], k: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, point, score) of each query's best ``k + 1`` points in the lists it has selected.
+
+    ``lists`` is sorted.  ``smallest`` is a point's first id: it breaks ties, and
+    tells the replicas of a vector.
+    """
+    owner, chosen = np.repeat(np.arange(len(selected)), [len(s) for s in selected]), np.concatenate(selected)
+    found = []
+    for number in np.unique(lists):
+        start, end = np.searchsorted(lists, [number, number + 1])
+        queries = owner[chosen == number]
+        for part in np.array_split(queries, len(queries) // 256 + 1):
+            scores = wanted[part] @ held[start:end].T
+            least = np.partition(scores, -k - 1, axis=1)[:, -k - 1 : -k] if end - start > k + 1 else np.full((len(part), 1), -np.inf)
+            query, point = np.nonzero(scores >= least - 1e-9 * np.abs(np.nan_to_num(least)))
+            found.append((part[query], start + point))
+    query, point = (np.concatenate(x) for x in zip(*found, strict=True))
+    score = (held[point] * wanted[query]).sum(axis=1)  # the same sum for a vector in every list
+    order = np.lexsort((smallest[point], -score, query))
+    query, point, score = query[order], point[order], score[order]
+    new = np.ones(len(query), bool)
+    new[1:] = (query[1:] != query[:-1]) | (smallest[point[1:]] != smallest[point[:-1]])
+    query, point, score = query[new], point[new], score[new]
+    near = np.arange(len(query)) - np.searchsorted(query, query) <= k
+    return query[near], point[near], score[near]
+
+
 def nearest(
     vectors: DataFrame, queries: Column, k: int = 20, *, id_col: str = "vec_id", vector_col: str = "embedding",
     list_size: int = LIST_SIZE, search_ratio: float = SEARCH_RATIO, share: int = SHARE,
@@ -128,7 +158,9 @@ def nearest(
     once.  Other columns are ignored; with no usable vectors there are no rows.
     """
     spark = vectors.sparkSession
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("query"))
+    rows = vectors.select(
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
+        F.coalesce(queries, F.lit(False)).alias("query"))
     rows = rows.where(F.col("id").isNotNull() & _usable(F.col("vector")))
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
     rows = rows.where(F.size("vector") == (sizes["size"] if sizes else 0))
@@ -142,8 +174,9 @@ def nearest(
     if not count:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     lists = min(MOST_LISTS, max(1, count // list_size))
-    drawn = points.select("vector", F.xxhash64("vector").alias("order")).orderBy("order").limit(SAMPLE) if count > SAMPLE else points
-    index = spark.sparkContext.broadcast(Centroids.of(_lifted(_matrix(drawn.select("vector").toArrow().column(0).combine_chunks()), longest), lists))
+    drawn = points.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE // sizes["size"])
+    sample = _matrix(drawn.toArrow().column(0).combine_chunks())
+    index = spark.sparkContext.broadcast(Centroids.of(_lifted(sample, longest), lists))
 
     def placed(frame: DataFrame, ratio: float, least: int, most: int | None, lift: bool) -> DataFrame:
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,41 +190,37 @@ def nearest(
         names = frame.columns
         return frame.mapInArrow(place, T.StructType([*frame.schema, T.StructField("lists", T.ArrayType(T.IntegerType()))]))
 
-    posted = written(placed(points.select("ids", "vector"), EDGE_RATIO, 1, REPLICAS, True), "postings").select("ids", "vector", F.explode("lists").alias("list"))
+    posted = written(placed(points.select("ids", "vector"), EDGE_RATIO, 1, REPLICAS, True), "postings")
+    posted = posted.select("ids", "vector", F.explode("lists").alias("list"))
     asked = rows.where("query").select("id", "vector").distinct()
     asked = written(placed(asked, search_ratio, 8, None, False), "query-lists")
     blocks = max(1, -(-asked.count() // share))
-    shares = posted.groupBy("list").agg(F.ceil(F.count("*") / share).cast("int").alias("shares"))
-    shares = F.broadcast(shares)  # a row for each list, of which there are MOST_LISTS at most
+    width = max(1, share // (list_size * REPLICAS))  # lists on a shelf
+    posted = posted.withColumn("shelf", F.floor(F.col("list") / width).cast("int"))
+    shares = posted.groupBy("shelf").agg(F.ceil(F.count("*") / share).cast("int").alias("shares"))
+    shares = F.broadcast(shares)  # a row for each shelf, of which there are MOST_LISTS at most
 
     def numbers(upto: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), upto - 1))
 
-    left = posted.join(shares, "list").select("ids", "vector", "list", F.pmod(F.xxhash64("vector"), "shares").cast("int").alias("share"), numbers(F.lit(blocks)).alias("block"))
-    right = asked.select("id", "vector", F.explode("lists").alias("list")).join(shares, "list").select(
-        "id", "vector", "list", numbers(F.col("shares")).alias("share"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
-    cell = ["list", "share", "block"]
+    def dealt(key: str, parts: Column) -> Column:
+        return F.pmod(F.xxhash64(key), parts).cast("int")
+
+    left = posted.join(shares, "shelf").select(
+        "ids", "vector", "list", "shelf", dealt("vector", F.col("shares")).alias("share"), numbers(F.lit(blocks)).alias("block"))
+    shelves = F.explode(F.array_distinct(F.transform("lists", lambda c: F.floor(c / width).cast("int"))))
+    right = asked.select("id", "vector", "lists", shelves.alias("shelf")).join(shares, "shelf").select(
+        "id", "vector", "lists", "shelf", numbers(F.col("shares")).alias("share"), dealt("id", F.lit(blocks)).alias("block"))
+    cell = ["shelf", "share", "block"]
 
     def compare(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if points.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "ids": [], "score": []})
-        held, wanted = np.stack(points["vector"]), np.stack(asked["vector"])
+        points = points.sort_values("list", kind="stable")
         smallest = np.array([ids[0] for ids in points["ids"]])
-        out = []
-        for start in range(0, len(wanted), 256):
-            part = wanted[start : start + 256]
-            scores = part @ held.T
-            if len(held) > k + 1:
-                least = np.partition(scores, -k - 1, axis=1)[:, -k - 1 : -k]
-                query, point = np.nonzero(scores >= least - 1e-9 * np.abs(least))
-            else:
-                query, point = (x.ravel() for x in np.indices(scores.shape))
-            exact = (held[point] * part[query]).sum(axis=1)  # the same sum for a vector in every list
-            order = np.lexsort((smallest[point], -exact, query))
-            place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-            order = order[place <= k]
-            out.append(pd.DataFrame({"query_id": asked["id"].to_numpy()[start + query[order]], "ids": points["ids"].to_numpy()[point[order]], "score": exact[order]}))
-        return pd.concat(out)
+        query, point, score = _best_of_shelf(
+            np.stack(points["vector"]), points["list"].to_numpy(), smallest, np.stack(asked["vector"]), list(asked["lists"]), k)
+        return pd.DataFrame({"query_id": asked["id"].to_numpy()[query], "ids": points["ids"].to_numpy()[point], "score": score})
 
     found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInPandas(compare, "query_id long, ids array<long>, score double")
     found = found.select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id <> query_id")

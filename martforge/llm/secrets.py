@@ -60,7 +60,10 @@ def candidates(text: str | None) -> list[tuple]:
     return [(*f, hashlib.blake2b(text[f[3] : f[2]].encode(), digest_size=16).digest(), _random(text[f[3] : f[2]])) for f in sorted(found)]
 
 
-def scan(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source", min_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+def scan(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
+    owner_col: str = "source", min_owners: int = EXAMPLE_OWNERS,
+) -> DataFrame:
     """One row per document: ``id``, its ``candidates`` and its ``live`` spans (start, end).
 
     A candidate is live if fewer than ``min_owners`` owners hold its value and
@@ -92,7 +95,8 @@ def redact(docs: DataFrame, **options) -> DataFrame:
     text_col = options.get("text_col", "text")
     row, live = fresh(docs.columns, "row"), fresh(docs.columns, "live")
     numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    spans = written(scan(numbered, **{"repository_col": row} | options | {"id_col": row}).where(F.size("live") > 0).select(F.col("id").alias(row), F.col("live").alias(live)), "secret-spans")
+    found = scan(numbered, **{"repository_col": row} | options | {"id_col": row}).where(F.size("live") > 0)
+    spans = written(found.select(F.col("id").alias(row), F.col("live").alias(live)), "secret-spans")
     marked = numbered.join(spans, row, "left").drop(row).select(*docs.columns, live)
     names = docs.columns
     at = names.index(text_col)

@@ -23,7 +23,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 from martforge.llm.components import components
 from martforge.llm.tables import fresh, table, written
@@ -179,7 +178,8 @@ def near_duplicates(
     points = written(marked.groupBy("fingerprint").agg(F.min("id").alias("first")), "fingerprint-points")
     root = components(fingerprint_links(points.select("fingerprint"), distance)).toDF("fingerprint", "root")
     rooted = written(points.join(root, "fingerprint", "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")), "fingerprint-roots")
-    names = rooted.groupBy("root").agg(F.min("first").alias("component"))
+    # As a table of its own, so that the join can split the rows of a root with very many fingerprints.
+    names = written(rooted.groupBy("root").agg(F.min("first").alias("component")), "component-names")
     named = written(rooted.join(names, "root").select("fingerprint", "component"), "fingerprint-components")
     return marked.join(named, "fingerprint").select("id", "fingerprint", "component")
 

@@ -40,6 +40,11 @@ def _to_last_slash(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^.*/", 0)
 
 
+def _parts(text: Column, mark: str, n: Column) -> Column:
+    """The first ``n`` parts of a text between marks, or the last ones if ``n`` is negative."""
+    return F.call_function("substring_index", text, F.lit(mark), n)
+
+
 def judge(pages: DataFrame, rules: DataFrame, *, url_col: str = "url", default: str = "allow") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``, one row for each row.
 
@@ -61,23 +66,26 @@ def judge(pages: DataFrame, rules: DataFrame, *, url_col: str = "url", default:
     pages = pages.select("*", found_host.alias(host), found_path.alias(path)).withColumn(row, F.monotonically_increasing_id())
     # Suffixes and prefixes deeper than any rule's can't match one.
     urls = pages.select(F.col(row).alias("row"), F.col(host).alias("host"), F.col(path).alias("path"))
-    suffixes = F.transform(
-        F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(labels))), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
+    depth = F.least(F.size(F.split("host", r"\.")), F.lit(max(labels, 1)))
+    suffixes = F.transform(F.sequence(F.lit(1), depth), lambda n: _parts(F.col("host"), ".", -n))
     slash_count = F.length(F.regexp_replace("path", "[^/]", ""))
     prefixes = F.transform(
         F.sequence(F.lit(0), F.least(slash_count, F.lit(slashes))),
-        lambda n: F.when(n == 0, "").otherwise(F.concat(F.call_function("substring_index", F.col("path"), F.lit("/"), n), F.lit("/"))))
-    each = urls.select("row", "path", F.explode(suffixes).alias("suffix"), prefixes.alias("prefixes")) if labels else urls.select("row", "path", F.lit("").alias("suffix"), prefixes.alias("prefixes")).limit(0)
-    each = each.select("row", "path", "suffix", F.explode("prefixes").alias("prefix")).withColumn("digest", _digest(F.col("suffix"), F.col("prefix")))
-    keyed = rules.select(F.substring("digest", 1, SHORT).alias("short"), F.col("digest").alias("rule_digest"), F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict")
-    hits = each.withColumn("short", F.substring("digest", 1, SHORT)).join(keyed, "short").where(
+        lambda n: F.when(n == 0, "").otherwise(F.concat(_parts(F.col("path"), "/", n), F.lit("/"))))
+    each = urls.select("row", "path", F.explode(suffixes).alias("suffix"), prefixes.alias("prefixes"))
+    each = each.select("row", "path", "suffix", F.explode("prefixes").alias("prefix"))
+    each = each.withColumn("digest", _digest(F.col("suffix"), F.col("prefix"))).withColumn("short", F.substring("digest", 1, SHORT))
+    keyed = rules.select(F.substring("digest", 1, SHORT).alias("short"), *[F.col(c).alias(f"rule_{c}") for c in ("digest", "host", "path")], "verdict")
+    hits = each.join(keyed, "short").where(
         (F.col("digest") == F.col("rule_digest")) & (F.col("suffix") == F.col("rule_host")) & F.startswith("path", "rule_path"))
-    rank = F.struct(F.length(F.concat("rule_host", "rule_path")).alias("size"), F.length("rule_host").alias("host_size"), "verdict", F.concat("rule_host", "rule_path").alias("rule"))
+    rule = F.concat("rule_host", "rule_path")
+    rank = F.struct(F.length(rule).alias("size"), F.length("rule_host").alias("host_size"), "verdict", rule.alias("rule"))
     best = hits.groupBy("row").agg(F.max(rank).alias("best")).select(F.col("row").alias(row), "best")
 
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict", "best", row, host, path)]
     return pages.join(best, row, "left").select(
-        *kept, F.col(host).alias("host"), F.col(path).alias("path"), F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+        *kept, F.col(host).alias("host"), F.col(path).alias("path"), F.col("best.rule").alias("rule"),
+        F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

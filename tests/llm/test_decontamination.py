@@ -8,7 +8,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from martforge.llm.decontamination import benchmark_overlap, find_items, remove_items
 from martforge.llm.fm_index import FMIndex
