@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martforge.llm.tables import fresh, table, written
+from martforge.llm.tables import fresh, numbered_rows, table, written
 
 WINDOW = 64
 GAPS = 3
@@ -121,9 +121,9 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
 
 def drop_repeats(docs: DataFrame, *, text_col: str = "text", covered: int = COVERED) -> DataFrame:
-    """``docs``, read from files, with the same columns and rows; each shared passage stays in its first document alone."""
-    row, later = fresh(docs.columns, "row"), fresh(docs.columns, "later")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    """``docs`` with the same columns and rows; each shared passage stays in its first document alone."""
+    later = fresh(docs.columns, "later")
+    numbered, row = numbered_rows(docs)
     found = repeated_passages(numbered, id_col=row, text_col=text_col, covered=covered).where(F.size("later") > 0)
     marked = numbered.join(written(found.select(F.col("id").alias(row), F.col("later").alias(later)), "later-passages"), row, "left")
     # Byte ranges never split a character, so each rest is valid text again.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from martforge.llm.tables import fresh, table, written
+from martforge.llm.tables import fresh, numbered_rows, table, written
 
 #: A value that so many owners hold is an example.
 EXAMPLE_OWNERS = 3
@@ -91,10 +91,10 @@ def scan(
 
 
 def redact(docs: DataFrame, **options) -> DataFrame:
-    """``docs``, read from files, with the same columns and rows; live credentials give way to ``[secret]``."""
+    """``docs`` with the same columns and rows; live credentials give way to ``[secret]``."""
     text_col = options.get("text_col", "text")
-    row, live = fresh(docs.columns, "row"), fresh(docs.columns, "live")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    live = fresh(docs.columns, "live")
+    numbered, row = numbered_rows(docs)
     found = scan(numbered, **{"repository_col": row} | options | {"id_col": row}).where(F.size("live") > 0)
     spans = written(found.select(F.col("id").alias(row), F.col("live").alias(live)), "secret-spans")
     marked = numbered.join(spans, row, "left").drop(row).select(*docs.columns, live)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.llm.components import components
-from martforge.llm.tables import fresh, table, written
+from martforge.llm.tables import numbered_rows, table, written
 
 SHINGLE = 4
 DISTANCE = 4
@@ -185,9 +185,8 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs``, read from files, with one row of each component left: its first."""
-    row = fresh(docs.columns, "row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    """``docs`` with one row of each component left: its first."""
+    numbered, row = numbered_rows(docs)
     groups = near_duplicates(numbered, id_col=row, **options)
     gone = written(groups.where("id <> component").select(F.col("id").alias(row)), "near-duplicates")
     return numbered.join(gone, row, "left_anti").drop(row)

@@ -33,6 +33,16 @@ def fresh(taken: list[str], name: str) -> str:
     return name
 
 
+def numbered_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and that column's name.
+
+    The numbers are stored: Spark gives them out by partition, and a second read
+    of the same files may be split in another way.
+    """
+    row = fresh(docs.columns, "row")
+    return written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row
+
+
 def total_bytes(df: DataFrame, column: str) -> int:
     """UTF-8 bytes of a text column over all rows."""
     return df.agg(F.sum(F.octet_length(column)).alias("n")).first()["n"] or 0
