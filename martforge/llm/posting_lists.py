@@ -167,7 +167,7 @@ def nearest(
 
     # Of equal vectors only the k + 1 smallest ids can be in an answer.  They share a row, and so a score.
     first = Window.partitionBy("vector").orderBy("id")
-    copies = rows.select("vector", "id").withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
+    copies = rows.select("vector", "id").withColumn("n", F.dense_rank().over(first)).where(F.col("n") <= k + 1)
     points = written(copies.groupBy("vector").agg(F.array_sort(F.collect_set("id")).alias("ids")), "vectors")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     count, longest = points.agg(F.count("*"), F.max(length)).first()

@@ -44,6 +44,12 @@ def test_odd_vectors_and_ties(spark):
     assert nearest(frame.limit(0), F.lit(True)).collect() == []
 
 
+def test_a_table_loaded_twice(spark):
+    rows = [(i, [1.0, 2.0, 0.0, 1.0]) for i in range(30)] + [(i, [1.0, float(i % 3), 0.5, 0.0]) for i in range(30, 60)]
+    frame = spark.createDataFrame(rows * 2, "vec_id long, embedding array<float>")
+    assert answers(nearest(frame, F.col("vec_id") % 10 == 0)) == brute(rows, lambda i: i % 10 == 0)
+
+
 def test_recall_on_the_tables(spark):
     folder = data_dir("sf0.1")
     rows = table(spark, folder, "embeddings").select("vec_id", "embedding").collect()
