@@ -33,6 +33,10 @@ NOTICES = (
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-2.0-or-later", "under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -54,6 +58,8 @@ WINNERS = 5
 STRAY = 0.05
 
 WORD = re.compile(r"\w+")
+#: What tells one license from another: its name, its version and whether later ones hold too.
+NAME = re.compile(r"(?:\b[A-Z\d][\w.-]*\s+)+Licen[sc]e\b|\b(?:[Vv]ersion|v\.)\s+\d+(?:\.\d+)*|any later version")
 
 FOUND = T.StructType([
     T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("license", T.StringType()),
@@ -65,6 +71,7 @@ class Scanner:
     def __init__(self, notices: tuple[tuple[str, str], ...]):
         self.notices = notices
         self.words = [[w.lower() for w in WORD.findall(text)] for _, text in notices]
+        self.names = [[(len(WORD.findall(text[: m.start()])), len(WORD.findall(text[: m.end()]))) for m in NAME.finditer(text)] for _, text in notices]
         self.alone = zstandard.ZstdCompressor(level=9, write_content_size=False)
         raw = [zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for words in self.words]
         self.given = [zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=d) for d in raw]
@@ -83,26 +90,27 @@ class Scanner:
             saved = [max(s, 100 * (plain - len(c.compress(data))) // plain) for s, c in zip(saved, self.given, strict=True)]
         return sorted(((s, k) for k, s in enumerate(saved)), key=lambda s: (-s[0], s[1]))
 
-    def compare(self, notice: int, words: list[str]) -> tuple[int, int, int, list[str]]:
-        """Where the notice fits best (first word, word after the last), how many words differ, and which."""
+    def compare(self, notice: int, words: list[str]) -> tuple[int, int, int, list[str], bool]:
+        """Where the notice fits best (first word, word after the last), how many words differ, which, and whether its name does."""
         own = self.words[notice]
         match = SequenceMatcher(None, own, words, autojunk=False)
         anchor = match.find_longest_match()
         first = max(anchor.b - anchor.a - len(own) // 10, 0)
         last = min(anchor.b + len(own) - anchor.a + len(own) // 10, len(words))
         match.set_seq2(words[first:last])
-        steps = match.get_opcodes()
+        base, steps = first, match.get_opcodes()
         while steps and steps[0][0] == "insert":  # text before and after the notice is no difference
             first += steps[0][4] - steps[0][3]
             steps = steps[1:]
         while steps and steps[-1][0] == "insert":
             last -= steps[-1][4] - steps[-1][3]
             steps = steps[:-1]
-        start = steps[0][3] if steps else 0
-        base = first - start
-        changes = [f"-{w}" for tag, a, b, _, _ in steps if tag in ("delete", "replace") for w in own[a:b]]
-        changes += [f"+{w}" for tag, _, _, a, b in steps if tag in ("insert", "replace") for w in words[base + a : base + b]]
-        return first, last, sum(max(b - a, d - c) for tag, a, b, c, d in steps if tag != "equal"), changes
+        steps = [s for s in steps if s[0] != "equal"]
+        changes = [f"-{w}" for _, a, b, _, _ in steps for w in own[a:b]]
+        changes += [f"+{w}" for _, _, _, c, d in steps for w in words[base + c : base + d]]
+        # A word added right beside a name may belong to it.
+        renamed = any(a < end + (d > c) and b > start - (d > c) for _, a, b, c, d in steps for start, end in self.names[notice])
+        return first, last, sum(max(b - a, d - c) for _, a, b, c, d in steps), changes, renamed
 
     def scan(self, block: str, at: int) -> list[tuple]:
         """Notices in a block that begins at ``at``; if none is confirmed, the closest with its differences."""
@@ -111,11 +119,11 @@ class Scanner:
         if not words:
             return []
         winners = [(saved, k, *self.compare(k, words)) for saved, k in self.ranked(words)[:WINNERS]]
-        fitting = [w for w in winners if w[4] <= STRAY * len(self.words[w[1]])]
+        fitting = [w for w in winners if w[4] <= STRAY * len(self.words[w[1]]) and not w[6]]
         if not fitting:
-            saved, k, _, _, _, changes = winners[0]
+            saved, k, _, _, _, changes, _ = winners[0]
             return [(at, at + len(block), None, self.notices[k][0], saved, changes)]
-        saved, k, first, last, _, changes = min(fitting, key=lambda w: w[4])
+        saved, k, first, last, _, changes, _ = min(fitting, key=lambda w: w[4])
         name, start, end = self.notices[k][0], places[first][0], places[last - 1][1]
         rest = [(block[:start], at), (block[end:], at + end)]
         more = [f for text, offset in rest if CUE.search(text) for f in self.scan(text, offset) if f[2]]

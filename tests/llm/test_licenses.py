@@ -32,6 +32,18 @@ def test_wording_decides():
     assert [f[2] for f in scanner.find("Released under the MIT License. Licensed under the Apache License, Version 2.0.")] == ["MIT", "Apache-2.0"]
 
 
+def test_names_and_versions_must_agree():
+    scanner = Scanner(NOTICES)
+    gpl = dict(NOTICES)["GPL-3.0-or-later"]
+    for word, name in (("Lesser", "LGPL-3.0-or-later"), ("Affero", "AGPL-3.0-or-later"), ("Frobnic", None)):
+        assert [f[2] for f in scanner.find(FILL + gpl.replace("General", f"{word} General") + FILL)] == [name]
+    for old, new in (("version 3", "version 4"), ("version 3", "version 3.1"), ("GNU", "ACME")):
+        [found] = scanner.find(FILL + gpl.replace(old, new) + FILL)
+        assert found[2] is None and found[5]
+    [found] = scanner.find(FILL + gpl.replace("published", "issued") + FILL)
+    assert found[2] == "GPL-3.0-or-later" and found[5] == ["-published", "+issued"]
+
+
 def test_odd_rows(spark):
     texts = [None, "", "licence", "no cue here", "é🙂 Licensed under CC BY 4.0." , FILL * 100 + "Released under the MIT License." + FILL * 100]
     docs = spark.createDataFrame([(i, t, "own", 1) for i, t in enumerate([*texts, texts[4]])], "doc_id long, text string, license string, start int")
