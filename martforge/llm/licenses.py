@@ -1,15 +1,16 @@
 """License scans: known notices found by how much they help to compress a block.
 
-A block of text around a licensing word is compressed alone and with each
-notice as a raw dictionary.  The more a notice saves, the more of its wording
-the block holds.  The words of those that save most are then compared with the
-block's, and the one found is that with the fewest differences, a stray few at
-most.
+The text around each licensing word is compressed alone and with each notice as
+a raw dictionary.  The more a notice saves, the more of its wording the text
+holds.  The words of every notice that could fit are then compared with the
+text's, and the one found is that with the fewest differences: a stray few at
+most, and none in the license's name or version.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -48,12 +49,10 @@ NOTICES = (
 #: Words that make the text around them a candidate block.
 CUES = ("licens", "licenc", "copyright", "hereby", "redistribut", "unencumbered", "public domain", "spdx")
 CUE = re.compile("|".join(CUES), re.IGNORECASE)
-#: Characters before and after a cue that belong to its block.
+#: Characters before and after a cue in which its notice must lie; more, if a notice is longer.
 REACH = 300
 #: Words before and after a cue in which a short notice must show.
 CLOSE = 8
-#: Notices compared word by word, best first.
-WINNERS = 5
 #: Differing words allowed for each word of a notice: none in a short one.
 STRAY = 0.05
 
@@ -71,24 +70,28 @@ class Scanner:
     def __init__(self, notices: tuple[tuple[str, str], ...]):
         self.notices = notices
         self.words = [[w.lower() for w in WORD.findall(text)] for _, text in notices]
+        self.counts = [Counter(words) for words in self.words]
         self.names = [[(len(WORD.findall(text[: m.start()])), len(WORD.findall(text[: m.end()]))) for m in NAME.finditer(text)] for _, text in notices]
+        self.reach = max([REACH, *(2 * len(text) for _, text in notices)])
+        # A notice without a licensing word is looked for at its longest word.
+        own = {max(words, key=len) for (_, text), words in zip(notices, self.words, strict=True) if words and not CUE.search(text)}
+        self.cue = re.compile("|".join([*CUES, *sorted(own)]), re.IGNORECASE)
         self.alone = zstandard.ZstdCompressor(level=9, write_content_size=False)
         raw = [zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for words in self.words]
         self.given = [zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=d) for d in raw]
 
-    def ranked(self, words: list[str]) -> list[tuple[int, int]]:
-        """(percent saved, notice), best first; case, punctuation and line breaks don't count.
+    def saved(self, words: list[str], cue: int) -> list[int]:
+        """Percent that each notice saves; case, punctuation and line breaks don't count.
 
-        A long notice shows in the whole block, a short one in the few words
-        around a cue; the better of the two counts.
+        A long notice shows in all the words, a short one in the few around the
+        cue; the better of the two counts.
         """
-        near = [words[max(i - CLOSE, 0) : i + CLOSE + 1] for i, w in enumerate(words) if CUE.match(w)]
         saved = [0] * len(self.given)
-        for part in [words, *near]:
+        for part in (words, words[max(cue - CLOSE, 0) : cue + CLOSE + 1]):
             data = " ".join(part).encode()
             plain = len(self.alone.compress(data))
             saved = [max(s, 100 * (plain - len(c.compress(data))) // plain) for s, c in zip(saved, self.given, strict=True)]
-        return sorted(((s, k) for k, s in enumerate(saved)), key=lambda s: (-s[0], s[1]))
+        return saved
 
     def compare(self, notice: int, words: list[str]) -> tuple[int, int, int, list[str], bool]:
         """Where the notice fits best (first word, word after the last), how many words differ, which, and whether its name does."""
@@ -112,35 +115,57 @@ class Scanner:
         renamed = any(a < end + (d > c) and b > start - (d > c) for _, a, b, c, d in steps for start, end in self.names[notice])
         return first, last, sum(max(b - a, d - c) for _, a, b, c, d in steps), changes, renamed
 
-    def scan(self, block: str, at: int) -> list[tuple]:
-        """Notices in a block that begins at ``at``; if none is confirmed, the closest with its differences."""
-        places = [m.span() for m in WORD.finditer(block)]
-        words = [block[a:b].lower() for a, b in places]
-        if not words:
-            return []
-        winners = [(saved, k, *self.compare(k, words)) for saved, k in self.ranked(words)[:WINNERS]]
-        fitting = [w for w in winners if w[4] <= STRAY * len(self.words[w[1]]) and not w[6]]
-        if not fitting:
-            saved, k, _, _, _, changes, _ = winners[0]
-            return [(at, at + len(block), None, self.notices[k][0], saved, changes)]
-        saved, k, first, last, _, changes, _ = min(fitting, key=lambda w: w[4])
-        name, start, end = self.notices[k][0], places[first][0], places[last - 1][1]
-        rest = [(block[:start], at), (block[end:], at + end)]
-        more = [f for text, offset in rest if CUE.search(text) for f in self.scan(text, offset) if f[2]]
-        return sorted([(at + start, at + end, name, name, saved, changes), *more], key=lambda f: f[:2])
+    def fitting(self, words: list[str], cue: int) -> list[tuple]:
+        """(notice, first word, word after the last, number of differences, differences) of all notices that hold the cue."""
+        held, found = Counter(words), []
+        for k, counts in enumerate(self.counts):
+            stray = STRAY * len(self.words[k])
+            if sum(n - held[w] for w, n in counts.items() if n > held[w]) > stray:
+                continue  # so many of its words are missing
+            first, last, number, changes, renamed = self.compare(k, words)
+            if number <= stray and not renamed and first <= cue < last:
+                found.append((k, first, last, number, changes))
+        return found
 
     def find(self, text: str | None) -> list[tuple]:
+        """Notices in a text; where licensing words stand close together and none is confirmed, the closest with its differences."""
         lower = (text or "").lower()
-        if not any(cue in lower for cue in CUES):
+        if not self.cue.search(lower):
             return []
-        blocks: list[list[int]] = []
-        for m in CUE.finditer(text):
+        found: list[tuple] = []
+        blocks: list[list] = []  # start, end, whether a notice is confirmed, and the closest one so far
+        at = 0  # end of the last notice
+        for m in self.cue.finditer(text):
             start, end = max(m.start() - REACH, 0), min(m.end() + REACH, len(text))
-            if blocks and start <= blocks[-1][1]:
-                blocks[-1][1] = end
-            else:
-                blocks.append([start, end])
-        return [f for start, end in blocks for f in self.scan(text[start:end], start)]
+            if CUE.match(m[0]):
+                if blocks and start <= blocks[-1][1]:
+                    blocks[-1][1] = end
+                else:
+                    blocks.append([start, end, False, None])
+            if m.start() < at:
+                continue
+            start = max(m.start() - self.reach, at)
+            places = [(start + w.start(), start + w.end()) for w in WORD.finditer(text[start : m.end() + self.reach])]
+            words = [text[a:b].lower() for a, b in places]
+            cue = next(i for i, (_, b) in enumerate(places) if b > m.start())
+            fitting = self.fitting(words, cue)
+            if fitting:
+                saved = self.saved(words, cue)
+                k, first, last, _, changes = min(fitting, key=lambda f: (f[3], -len(self.words[f[0]]), -saved[f[0]]))
+                name, at = self.notices[k][0], places[last - 1][1]
+                found.append((places[first][0], at, name, name, saved[k], changes))
+                if blocks:
+                    blocks[-1][2] = True
+            elif CUE.match(m[0]) and not blocks[-1][2]:
+                saved = self.saved(words, cue)
+                k = max(range(len(saved)), key=saved.__getitem__)
+                if not blocks[-1][3] or saved[k] > blocks[-1][3][1]:
+                    blocks[-1][3] = k, saved[k], words
+        for start, end, confirmed, closest in blocks:
+            if closest and not confirmed:
+                k, saved, words = closest
+                found.append((start, end, None, self.notices[k][0], saved, self.compare(k, words)[3]))
+        return sorted(found, key=lambda f: f[:2])
 
 
 @lru_cache(maxsize=2)

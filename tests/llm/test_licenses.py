@@ -44,6 +44,20 @@ def test_names_and_versions_must_agree():
     assert found[2] == "GPL-3.0-or-later" and found[5] == ["-published", "+issued"]
 
 
+def test_many_notices_close_together():
+    line = "Released under the MIT License. "
+    found = Scanner(NOTICES).find(line * 3000)
+    assert [f[0] for f in found] == [len(line) * k for k in range(3000)]
+
+
+def test_an_exact_notice_among_near_misses():
+    """However many longer notices, none of them whole, rank before it."""
+    exact = "this work may be used under the open harbour licence by anyone who keeps this notice"
+    near = tuple((f"near-{k}", f"{exact} unless rule {k} of part {k} says otherwise in writing") for k in range(9))
+    [found] = Scanner((*near, ("exact", exact))).find(f"{FILL} {exact} unless the part says otherwise in writing")
+    assert found[2] == "exact" and found[5] == []
+
+
 def test_odd_rows(spark):
     texts = [None, "", "licence", "no cue here", "é🙂 Licensed under CC BY 4.0." , FILL * 100 + "Released under the MIT License." + FILL * 100]
     docs = spark.createDataFrame([(i, t, "own", 1) for i, t in enumerate([*texts, texts[4]])], "doc_id long, text string, license string, start int")
