@@ -31,8 +31,8 @@ from martforge.llm.tables import fresh, table
 
 #: Largest number of labelled documents to train and calibrate on, and of
 #: unlabelled ones that the views label for each other.
-LABELLED = 9_000
-UNLABELLED = 2_000
+LABELLED = 12_000
+UNLABELLED = 4_000
 ROUNDS = 2
 #: Chance of being right above which a view passes its label on.
 SURE = 0.995
@@ -52,7 +52,7 @@ def _slot(feature: str) -> int:
 
 def _word_slots(word: str) -> tuple[int, ...]:
     """A word and its first letters, which inflected and compound forms share."""
-    return _slot(word), *(_slot(f"{word[:n]}-") for n in (3, 5) if len(word) > n)
+    return _slot(word), *(_slot(f"{word[:n]}-") for n in (3, 4, 5, 6) if len(word) > n)
 
 
 def text_view(text: str) -> Features:

@@ -42,6 +42,12 @@ def test_views_teach_each_other():
     assert cotrain([(v, 0) for v in views[:50]]) is None and cotrain([]) is None
 
 
+def test_forms_of_a_word_share_features():
+    """One for each of the first 3, 4, 5 and 6 letters that they have in common."""
+    for other, shared in (("walkerish", 4), ("walkexxxx", 3), ("walkxxxxx", 2), ("walxxxxxx", 1)):
+        assert len({*text_view("walkeries")[0].tolist()} & {*text_view(other)[0].tolist()}) == shared
+
+
 def test_calibration_recovers_odds():
     rng = np.random.default_rng(2)
     s = rng.normal(0, 2, 20_000)
