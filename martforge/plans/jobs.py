@@ -31,9 +31,9 @@ from martforge.plans.star_build import (
     test_report as _report,
     test_unique as _unique,
 )
-from martforge.plans.upsert import LatestTable
+from martforge.plans.upsert import latest_orders, merge_latest
 from martforge.plans.warehouse import Warehouse
-from martforge.schemas import DQ_RESULT_SCHEMA, FULL_REFRESH_SPECS, LANDING_SCHEMAS, ORDERS_SPEC, WATERMARK_SCHEMA
+from martforge.schemas import DQ_RESULT_SCHEMA, FULL_REFRESH_SPECS, LANDING_SCHEMAS, ORDERS_SPEC, WATERMARK_SCHEMA, landing_schema
 from martforge.session import configure, job_folder
 from martforge.sources.landing import LANDING_FILES, LandingZone, source_batch
 from martforge.streaming.orders_stream import ingest_order_files
@@ -96,14 +96,15 @@ def load_orders_backfill(spark: SparkSession, landing_dir: str, now: str = DEFAU
 def _adopted(spark: SparkSession, landing_dir: str, name: str) -> tuple[Warehouse, LandingZone]:
     """A warehouse whose raw layer starts as the export left it, with the watermark at
     the newest landed purchase time."""
-    wh, zone = _setup(spark, landing_dir, name)
-    wh.adopt_landing_zone(zone)
+    configure(spark)
+    zone = LandingZone(spark, landing_dir)
+    wh = Warehouse(spark, job_folder(spark, name), zone)
     newest = zone.table("orders").agg(F.max(ORDERS_SPEC.incremental_column)).first()[0]
     seed = loading.current_watermark(wh)
     if newest is not None:
         row = seed.asDict()
         row.update(last_watermark_value=newest, seq=int(seed["seq"]) + 1)
-        wh.watermarks.append(spark.createDataFrame([Row(**row)], WATERMARK_SCHEMA), label="adopted")
+        wh.watermarks.append(spark.createDataFrame([Row(**row)], WATERMARK_SCHEMA))
     return wh, zone
 
 
@@ -237,7 +238,7 @@ def partitioned_item_fact_write(spark: SparkSession, landing_dir: str) -> DataFr
     fact = StarSchema(spark, zone, today=default_today()).fact_order_items
     with_month = fact.withColumn("purchase_month", month_from_date_key("order_purchase_date_key"))
     table = wh.mart("fact_order_items_by_month")
-    table.replace(cluster_for_partitioned_write(with_month, "purchase_month"), partition_by=["purchase_month"])
+    table.replace(cluster_for_partitioned_write(with_month, "purchase_month"), partition_by=("purchase_month",))
     return table.read()
 
 
@@ -256,10 +257,10 @@ def orders_latest_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Merge the landed orders, one batch per load year in stamp order, into a latest-version table."""
     wh, zone = _setup(spark, landing_dir, "orders_latest_upsert")
     landed = zone.table("orders")
-    target = LatestTable(spark, f"{wh.root}/marts/orders_latest")
+    target = latest_orders(spark, f"{wh.root}/marts/orders_latest")
     years = [r[0] for r in landed.select(F.year("_loaded_at").alias("y")).distinct().orderBy("y").collect()]
     for y in years:
-        target.merge(landed.where((F.col("_loaded_at") >= ntz(f"{y}-01-01")) & (F.col("_loaded_at") < ntz(f"{y + 1}-01-01"))))  # a range reaches the scan
+        merge_latest(target, landed.where((F.col("_loaded_at") >= ntz(f"{y}-01-01")) & (F.col("_loaded_at") < ntz(f"{y + 1}-01-01"))))  # a range reaches the scan
     return target.read()
 
 
@@ -273,12 +274,12 @@ def daily_incremental_replay(spark: SparkSession, landing_dir: str) -> DataFrame
     """Replay the daily incremental loads over the landed order history; one row per run."""
     wh, zone = _setup(spark, landing_dir, "daily_incremental_replay")
     runs, landed = replay_incremental(zone.table("orders"))
-    wh.raw_table("orders").append(landed.select(*wh.raw_table("orders").schema().fieldNames()), label="replay")
-    report = wh.store.table("meta", "replay_runs")
+    wh.raw_table("orders").land(landed.select(*landing_schema("orders").fieldNames()), "replay")
+    report = wh.meta("replay_runs")
     report.replace(runs)
     stored = report.read()
     seed = loading.current_watermark(wh)
-    wh.watermarks.append(replay_state_rows(stored, seed), label="replay")
+    wh.watermarks.append(replay_state_rows(stored, seed))
     return stored
 
 

@@ -4,16 +4,15 @@
   landing table; a failed gate keeps the previous contents.
 * ``load_orders_incremental`` keeps only orders bought strictly after the
   stored watermark, gates that batch, appends it and advances the watermark.
-  Every load parses its source once: the batch is written unseen, gated from
-  that copy, and published only if it passes.
-  The append is labelled with the watermark it started from, so re-running a
-  load that died after its append (but before saving state) lands nothing
-  twice: the state is taken from what landed, and rows that the source has
-  gained since then load in the same run.
+  The gate reads only the checked columns of a source; the rest is read once,
+  by the write.
+* Each load of orders is numbered after the state that it starts from and lands
+  as a partition of that number.  If it stops before the new state is saved, the
+  next load has the same number, so it replaces what had landed.
 * ``load_orders_incremental(..., full_refresh=True)`` is the backfill: all
   history is gated and replaces the table, and the watermark is reset.  The
-  new watermark is published with the table, so a stop before the state is
-  saved doesn't make the next load start from the old one.
+  number says which state belongs to a history, so a stop before the state is
+  saved doesn't make the next load start from the old watermark.
 * ``load_all`` runs orders first, then the eight full refreshes; every gate
   decides alone, a load that raises is audited as failed like any other, and
   the run fails if any load failed.
@@ -31,7 +30,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import ntz
@@ -49,11 +48,7 @@ from martforge.schemas import (
 )
 from martforge.sources.conform import conform
 from martforge.sources.csv import read_csv_source
-from martforge.sources.store import FileSystem
-
-
-#: Appends to a control table after which they are folded into one segment.
-CONTROL_SEGMENTS = 200
+from martforge.sources.files import FileSystem
 
 
 @dataclass
@@ -112,7 +107,7 @@ def current_watermark(wh: Warehouse, source_table: str = "raw.orders") -> Row:
         last_run_status=None,
         seq=1,
     )
-    state.append(wh.spark.createDataFrame([seed], WATERMARK_SCHEMA), label=f"seed-{source_table}")
+    state.append(wh.spark.createDataFrame([seed], WATERMARK_SCHEMA))
     return seed
 
 
@@ -126,15 +121,16 @@ def _save_watermark(wh: Warehouse, prior: Row, value: _dt.datetime, now: _dt.dat
         last_run_status="success",
         seq=int(prior["seq"]) + 1,
     )
-    wh.watermarks.append(wh.spark.createDataFrame([row], WATERMARK_SCHEMA), label=f"state-{row['seq']}")
+    wh.watermarks.append(wh.spark.createDataFrame([row], WATERMARK_SCHEMA))
 
 
 def _recovered_watermark(wh: Warehouse, state: Row, now: _dt.datetime) -> Row:
-    """``state``, or the one that a backfill published with its table but stopped before saving."""
-    note = wh.raw_table(ORDERS_SPEC.table).note()
-    if not note or note["after_seq"] != state["seq"]:
+    """``state``, or the one that a backfill would have saved if it hadn't stopped after landing its rows."""
+    orders = wh.raw_table(ORDERS_SPEC.table)
+    if orders.newest_history() <= state["seq"]:
         return state
-    _save_watermark(wh, state, _dt.datetime.fromisoformat(note["watermark"]), now, note["rows"])
+    done = batch_high_watermark(orders.read(), ORDERS_SPEC.incremental_column).first()
+    _save_watermark(wh, state, done["new_watermark"] or state["last_watermark_value"], now, int(done["batch_rows"]))
     return current_watermark(wh, state["source_table"])
 
 
@@ -202,18 +198,13 @@ def load_full_refresh(
     audit_id, first_check_id = ids if ids else (None, None)
     started = as_datetime(now)
     clock = time.monotonic()
-    # The source is parsed once: it is written as a staged version, and the
-    # gate reads that columnar copy.  Only a passing batch is published.
-    table = wh.raw_table(spec.table)
-    staged = table.stage(conform(source, spec.table, ntz(started)))
-    batch = table.read_version(staged)
+    batch = conform(source, spec.table, ntz(started))
     results, rows, passed, rejected, message = _gate(batch, spec, source.columns)
     log_checks(wh, results, started, first_check_id)
     if not passed:
-        table.discard(staged)
         outcome = LoadOutcome(spec.source_table, rows, 0, rejected, "failed", message)
     else:
-        table.publish(staged)
+        wh.raw_table(spec.table).land(batch, "all", history=1)  # its only partition
         outcome = LoadOutcome(spec.source_table, rows, rows, 0, "success", None)
     _audit(wh, outcome, started, time.monotonic() - clock, audit_id)
     return outcome
@@ -236,59 +227,28 @@ def load_orders_incremental(
     before = state["last_watermark_value"]
     column = spec.incremental_column
     batch = conform(source, spec.table, ntz(started))
-    landed = 0
-    label = f"after-{before.isoformat()}"
-    if not full_refresh and wh.raw_table(spec.table).has_segment(label):
-        # An earlier attempt passed the gate, landed its batch and stopped
-        # before saving state.  Save what it would have, then load the rest.
-        done = batch_high_watermark(watermark_filter(wh.table(spec.table), before, column), column).first()
-        landed = int(done["batch_rows"])
-        _save_watermark(wh, state, done["new_watermark"], started, landed)
-        state = current_watermark(wh, spec.source_table)
-        label = f"after-{state['last_watermark_value'].isoformat()}"
-    since = state["last_watermark_value"]
     if not full_refresh:
-        batch = watermark_filter(batch, since, column)
-
-    # The source is parsed once: the stamped batch is written where readers
-    # cannot see it yet (a staged version for a backfill, a pending segment
-    # for an append), the gate reads that columnar copy, and only a passing
-    # batch is published.
-    table = wh.raw_table(spec.table)
-    staged_version = pending = None
-    if full_refresh:
-        staged_version = table.stage(batch)
-        staged = table.read_version(staged_version)
-    else:
-        pending = table.stage_append(batch, label)
-        staged = wh.spark.read.schema(table.schema()).parquet(pending)
-    checked = staged.drop("_loaded_at")
-    results, rows, passed, rejected, message = _gate(checked, spec, source.columns)
+        batch = watermark_filter(batch, before, column)
+    results, rows, passed, rejected, message = _gate(batch, spec, source.columns)
     log_checks(wh, results, started)
     if not passed:
-        if staged_version is not None:
-            table.discard(staged_version)
-        if pending is not None:
-            table.discard_append(pending)
-        outcome = LoadOutcome(spec.source_table, landed + rows, landed, rejected, "failed", message, before, since)
+        outcome = LoadOutcome(spec.source_table, rows, 0, rejected, "failed", message, before, before)
         _audit(wh, outcome, started, time.monotonic() - clock)
         return outcome
 
-    high = batch_high_watermark(checked, column).first()["new_watermark"] if rows > 0 else None
-    if staged_version is not None:
-        table.publish(staged_version, {"watermark": high.isoformat(), "rows": rows, "after_seq": int(state["seq"])} if rows > 0 else None)
-    elif pending is not None:
-        if rows > 0:
-            table.publish_append(pending)
-        else:
-            table.discard_append(pending)
+    table, number, after = wh.raw_table(spec.table), int(state["seq"]) + 1, before
+    if rows > 0:
+        written = Observation("written")  # gathered by the write itself
+        observed = batch.observe(written, F.max(column).alias("watermark"))
+        table.land(observed, str(number), history=number if full_refresh else None)
+        after = written.get["watermark"]
+    elif full_refresh:
+        table.empty(number)
     if stop_after_append:
         return None
-    after = since
-    if rows > 0:
-        _save_watermark(wh, state, high, started, rows)
-        after = high
-    outcome = LoadOutcome(spec.source_table, landed + rows, landed + rows, 0, "success", None, before, after)
+    if rows > 0 or full_refresh:
+        _save_watermark(wh, state, after, started, rows)
+    outcome = LoadOutcome(spec.source_table, rows, rows, 0, "success", None, before, after)
     _audit(wh, outcome, started, time.monotonic() - clock)
     return outcome
 
@@ -340,8 +300,6 @@ def load_all(
             for s in present
         ]
         outcomes += [f.result() for f in futures]
-    for control in (wh.audit_log, wh.dq_results, wh.watermarks):
-        control.compact(CONTROL_SEGMENTS)
     done = [o for o in outcomes if o is not None]
     return done, any(o.status != "success" for o in done)
 
@@ -374,7 +332,7 @@ def land_csv_sources(wh: Warehouse, csv_root: str, now) -> DataFrame:
         if not fs.exists(folder):
             continue
         target = wh.raw_table(table)
-        target.replace(read_csv_source(wh.spark, folder, table).withColumn("_loaded_at", ntz(now)))
+        target.land(read_csv_source(wh.spark, folder, table).withColumn("_loaded_at", ntz(now)), "all", history=1)
         counts.append((table, target.read().count()))
     return wh.spark.createDataFrame(counts, "table_name string, rows_landed bigint")
 

@@ -1,43 +1,30 @@
 """Keep a table holding the latest landed version of each order.
 
 The landing table is append-only: a re-sent order lands again under the same
-id.  ``LatestTable`` folds batches into a keyed table so consumers see one
-row per order, the one with the newest load stamp.
-
-The table is split into partitions by a column derived from each row (the
-purchase month for orders), and a merge rewrites only the partitions it
-touches: those that receive batch rows, and those where earlier versions of
-the batch's ids live (found with a semi-join on the key column alone).  The
-other partitions are carried into the new version by reference, so a daily
-batch of recent orders rewrites a few months, not the whole history.  A new
-version becomes visible when its manifest is renamed into place; the files a
-merge reads are never overwritten, and applying a batch twice, or in any
-split, gives the same table.
-
-``max_by`` over a struct is a partial aggregate, so each task reduces its
-rows per key before the shuffle.
+id.  Merging batches into a keyed table leaves one row per order, the one with
+the newest load stamp.  The table is split by purchase month, so a daily batch
+of recent orders rewrites a few months and not the whole history.  Applying a
+batch twice, or rows in any split, gives the same table.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from martforge.sources.store import FileSystem, VersionedTable
 
-_PART = "_part"
-_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+from martforge.schemas import landing_schema
+from martforge.session import job_folder
+from martforge.sources.tables import KeyedTable
 
 
 def latest_versions(rows: DataFrame, key: str = "order_id", order_by: str = "_loaded_at") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order_by``."""
+    """One row per ``key``: the row with the greatest ``order_by``.
+
+    ``max_by`` over a struct is a partial aggregate, so each task reduces its
+    rows per key before the shuffle.
+    """
     cols = rows.columns
-    return rows.groupBy(key).agg(F.max_by(F.struct(*cols), order_by).alias("_latest")).select(
-        *[F.col("_latest")[c].alias(c) for c in cols]
-    )
+    return rows.groupBy(key).agg(F.max_by(F.struct(*cols), order_by).alias("_latest")).select(*[F.col("_latest")[c].alias(c) for c in cols])
 
 
 def month_partition(column: str) -> Column:
@@ -45,77 +32,15 @@ def month_partition(column: str) -> Column:
     return F.date_format(F.col(column), "yyyy-MM")
 
 
-class LatestTable:
-    """A keyed table of latest versions, partitioned by a derived column, merged batch by batch."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str = "order_id",
-        order_by: str = "_loaded_at",
-        partition_of: Column | None = None,
-    ):
-        self.spark = spark
-        self.table = VersionedTable(spark, path)
-        self.fs = FileSystem(spark)
-        self.key, self.order_by = key, order_by
-        self.partition_of = partition_of if partition_of is not None else month_partition("order_purchase_timestamp")
-
-    # manifest: one line per partition folder of the current version
-    def _manifest(self) -> dict[str | None, str]:
-        n = self.table.current_version()
-        if n is None:
-            return {}
-        text = self.fs.read_text(f"{self.table._vdir(n)}/_EXTERNAL") or ""
-        out: dict[str | None, str] = {}
-        for path in text.splitlines():
-            value = path.rstrip("/").rsplit(f"{_PART}=", 1)[1]
-            out[None if value == _NULL_PART else value] = path
-        return out
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+def latest_orders(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, landing_schema("orders"), "order_id", month_partition("order_purchase_timestamp"))
 
-    def merge(self, batch: DataFrame) -> list[str | None]:
-        """Fold ``batch`` in; returns the partition values that were rewritten."""
-        # The reduced batch is read several times below, so it is written once.
-        reduced = f"{self.table.path}/batch-{uuid.uuid4().hex[:8]}"
-        latest_versions(batch, self.key, self.order_by).write.parquet(reduced)
-        latest = self.spark.read.schema(batch.schema).parquet(reduced)
-        manifest = self._manifest()
-        if manifest:
-            current = self.table.read()
-            ids = latest.select(self.key)
-            holders = current.join(ids, on=self.key, how="left_semi")
-            touched_df = latest.select(self.partition_of.alias(_PART)).union(
-                holders.select(self.partition_of.alias(_PART))
-            ).distinct()
-        else:
-            touched_df = latest.select(self.partition_of.alias(_PART)).distinct()
-        touched = [r[_PART] for r in touched_df.collect()]
-        old = [manifest[p] for p in touched if p in manifest]
-        schema = self.table.schema() or latest.schema
-        affected = (
-            self.spark.read.schema(schema).parquet(*old).select(*latest.columns) if old else None
-        )
-        rows = latest if affected is None else affected.unionByName(latest)
-        merged = latest_versions(rows, self.key, self.order_by).withColumn(_PART, self.partition_of)
-        self._write_version(merged, {p: path for p, path in manifest.items() if p not in touched}, schema)
-        self.fs.delete(reduced)
-        return touched
 
-    def _write_version(self, merged: DataFrame, kept: dict[str | None, str], schema: T.StructType) -> None:
-        versions = self.table._versions()
-        n = (versions[-1] + 1) if versions else 1
-        vdir = self.table._vdir(n)
-        parts_dir = f"{vdir}/parts-{uuid.uuid4().hex[:8]}"
-        # Rows are clustered by partition before the write; adaptive execution
-        # splits a partition holding a large share of the rows over several
-        # tasks and merges small ones, so files stay few and writes parallel.
-        merged.hint("rebalance", _PART).write.mode("errorifexists").partitionBy(_PART).parquet(parts_dir)
-        written = [f"{parts_dir}/{d}" for d in self.fs.list_dirs(parts_dir) if d.startswith(f"{_PART}=")]
-        self.fs.write_text(f"{vdir}/_schema.json", schema.json())
-        staging = f"{vdir}/_EXTERNAL.{uuid.uuid4().hex[:8]}"
-        self.fs.write_text(staging, "\n".join(sorted(kept.values()) + sorted(written)))
-        self.fs.rename(staging, f"{vdir}/_EXTERNAL")
+def merge_latest(table: KeyedTable, batch: DataFrame, order_by: str = "_loaded_at") -> list[str]:
+    """Fold ``batch`` in; returns the partitions that were rewritten."""
+    # Read several times below, so the reduced batch and what it meets are written once.
+    path = job_folder(table.spark, "latest-versions")
+    batch = batch.where(F.col(table.key).isNotNull())
+    latest_versions(batch.unionByName(table.rows_of(batch)), table.key, order_by).write.parquet(path)
+    latest = table.spark.read.schema(table.schema).parquet(path)
+    return table.change(latest, latest)

@@ -1,9 +1,9 @@
-"""The warehouse: landing (raw) and control (meta) tables in a versioned store.
+"""The warehouse: landing (raw), control (meta) and mart tables under one root folder.
 
-Layers follow the classic layout: ``raw`` holds the nine landing tables,
-``meta`` the watermark state, load audit log and check results, ``marts``
-the published dimensions and facts.  Staging and intermediate models are
-never stored; they are published as temporary views.
+``raw`` holds the nine landing tables, ``meta`` the watermark state, load audit
+log and check results, ``marts`` the dimensions and facts.  All are plain
+Parquet (see ``martforge.sources.tables``).  Staging and intermediate models
+are never stored; they are views.
 """
 
 from __future__ import annotations
@@ -12,66 +12,62 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge.schemas import (
     AUDIT_SCHEMA,
     DQ_LOG_SCHEMA,
-    LANDING_SCHEMAS,
     WATERMARK_SCHEMA,
     landing_schema,
 )
-from martforge.sources.landing import LANDING_FILES, LandingZone
-from martforge.sources.store import TableStore, VersionedTable
+from martforge.sources.landing import LandingZone
+from martforge.sources.tables import Folder, LandingTable
 
 
 class Warehouse:
-    """Raw, meta and mart tables under one root folder."""
+    """Raw, meta and mart tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``base``, the landing tables and the audit log go on from that export:
+    its files are read in place, and loads land beside them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: LandingZone | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.store = TableStore(spark, self.root)
+        self.base = base
         self._next_id: dict[str, int] = {}
         self._id_lock = threading.Lock()
 
     # raw layer -----------------------------------------------------------------
-    def raw_table(self, table: str) -> VersionedTable:
-        return self.store.table("raw", table, landing_schema(table))
+    def raw_table(self, table: str) -> LandingTable:
+        base = self.base.table(table) if self.base else None
+        return LandingTable(self.spark, f"{self.root}/raw/{table}", landing_schema(table), base)
 
     def table(self, table: str) -> DataFrame:
         """The current landing table (empty when never loaded)."""
         return self.raw_table(table).read()
 
     # meta layer ------------------------------------------------------------------
+    def meta(self, name: str, schema: T.StructType | None = None, base: DataFrame | None = None) -> Folder:
+        return Folder(self.spark, f"{self.root}/meta/{name}", schema, base)
+
     @property
-    def watermarks(self) -> VersionedTable:
-        return self.store.table("meta", "load_watermarks", WATERMARK_SCHEMA)
+    def watermarks(self) -> Folder:
+        return self.meta("load_watermarks", WATERMARK_SCHEMA)
 
     @property
-    def audit_log(self) -> VersionedTable:
-        return self.store.table("meta", "load_audit_log", AUDIT_SCHEMA)
+    def audit_log(self) -> Folder:
+        return self.meta("load_audit_log", AUDIT_SCHEMA, self.base.raw("load_audit_log") if self.base else None)
 
     @property
-    def dq_results(self) -> VersionedTable:
-        return self.store.table("meta", "data_quality_results", DQ_LOG_SCHEMA)
+    def dq_results(self) -> Folder:
+        return self.meta("data_quality_results", DQ_LOG_SCHEMA)
 
     # marts -------------------------------------------------------------------------
-    def mart(self, name: str) -> VersionedTable:
-        return self.store.table("marts", name)
-
-    def adopt_landing_zone(self, zone: LandingZone, audit_log: str | None = "load_audit_log") -> None:
-        """Start the raw layer (and optionally the audit log) from an exported landing zone.
-
-        The export's files are adopted in place, not copied; later loads
-        replace or extend the tables with new versions beside them.
-        """
-        for table in LANDING_SCHEMAS:
-            self.raw_table(table).adopt(zone.file(LANDING_FILES[table]), landing_schema(table))
-        if audit_log:
-            self.audit_log.adopt(zone.file(audit_log), AUDIT_SCHEMA)
-
+    def mart(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/marts/{name}")
 
-    def take_ids(self, table: VersionedTable, n: int) -> int:
+    def take_ids(self, table: Folder, n: int) -> int:
         """Reserve ``n`` consecutive ids of an id-keyed control table; return the first.
 
         Ids continue from the stored maximum, which is read once per

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.sources.conform import conform
-from martforge.sources.store import FileSystem
+from martforge.sources.files import FileSystem
 
 # Spark reads both an unquoted empty field and a quoted "" as the null text
 # unless told apart: quoted empty fields are read as this marker first and

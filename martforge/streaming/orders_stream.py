@@ -1,19 +1,18 @@
 """Land order files continuously into the landing orders table, exactly once.
 
 A file stream feeds micro-batches to ``foreachBatch``, which stamps each row
-with the micro-batch time and appends the batch to ``raw.orders`` under a
-label of the stream's own identity and the batch id.  The identity lies beside
+with the micro-batch time and lands the batch as a partition of ``raw.orders``
+named for the stream's own identity and the batch id.  The identity lies beside
 the stream's checkpoint, so it outlives restarts and no two streams share it.
 Spark logs a batch's offsets before running it and replays the same id with
-the same files after a restart; an append whose label already exists is
-skipped, so a batch that landed just before a crash is not landed again.  Rows
-are never deduplicated by order id.
+the same files after a restart; the replay replaces its partition, so a batch
+that landed just before a crash is not landed twice.  No batch touches what
+earlier ones landed.  Rows are never deduplicated by order id.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +21,11 @@ from martforge.functions import ntz
 from martforge.plans.warehouse import Warehouse
 from martforge.schemas import LANDING_SCHEMAS
 from martforge.sources.conform import conform
-from martforge.sources.store import FileSystem
+from martforge.sources.files import FileSystem
 
 
-log = logging.getLogger(__name__)
-
 #: Small files of one micro-batch.
 FILES_PER_TRIGGER = 1000
-#: Micro-batches after which their segments are folded into one.
-FOLD_AFTER = 100
 
 
 def stream_identity(spark: SparkSession, checkpoint: str) -> str:
@@ -68,10 +63,7 @@ def start_order_stream(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        if not table.append(conform(batch, "orders", ntz(stamp)), label=f"stream-{identity}-{batch_id}"):
-            log.warning("batch %s of stream %s had landed before a restart and was left out", batch_id, identity)
-        if batch_id % FOLD_AFTER == FOLD_AFTER - 1:
-            table.compact(FOLD_AFTER)
+        table.land(conform(batch, "orders", ntz(stamp)), f"stream-{identity}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,5 +1,5 @@
 """Load sequences in fresh warehouse folders: first load, rerun, failed gate,
-backfill, interrupted run, and the versioned store underneath."""
+backfill, interrupted run, and the tables underneath."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from martforge.plans import loading
 from martforge.plans.warehouse import Warehouse
 from martforge.schemas import SPECS_BY_TABLE
 from martforge.sources.conform import UnknownColumnError, conform
-from martforge.sources.store import VersionedTable
+from martforge.sources.tables import Folder, LandingTable
 from tests.conftest import make_source
 
 NOW = "2026-01-02 06:00:00"
@@ -28,17 +28,29 @@ def orders(spark, rows):
     return make_source(spark, "orders", [{**base, **r} for r in rows])
 
 
-def test_store_replace_append_and_labels(spark, tmp_path):
-    t = VersionedTable(spark, str(tmp_path / "t"))
-    df = spark.createDataFrame([(1,), (2,)], "x int")
-    t.replace(df)
-    assert t.append(spark.createDataFrame([(3,)], "x int"), label="b1") is True
-    assert t.append(spark.createDataFrame([(3,)], "x int"), label="b1") is False
-    assert sorted(r["x"] for r in t.read().collect()) == [1, 2, 3]
-    t.replace(spark.createDataFrame([(9,)], "x int"))
-    assert [r["x"] for r in t.read().collect()] == [9]
-    t.replace(spark.createDataFrame([], "x int"))
-    assert t.read().count() == 0
+def test_tables_replace_append_and_land(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame([(v,) for v in values], "x int")
+
+    def held(table):
+        return sorted(r["x"] for r in table.read().collect())
+
+    log = Folder(spark, str(tmp_path / "log"), rows().schema, base=rows(0))
+    assert held(log) == [0]
+    log.append(rows(1, 2))
+    log.append(rows(2))
+    assert held(log) == [0, 1, 2, 2]
+    t = LandingTable(spark, str(tmp_path / "t"), rows().schema, base=rows(7))
+    t.land(rows(1, 2), "a")
+    t.land(rows(3), "b")
+    t.land(rows(4), "b")
+    assert held(t) == [1, 2, 4, 7]
+    t.land(rows(9), "c", history=3)
+    assert held(t) == [9]
+    t.land(rows(10), "d")
+    assert held(t) == [9, 10]
+    t.empty(4)
+    assert held(t) == []
 
 
 def test_full_refresh_replaces_and_failed_gate_keeps_old(spark, wh):

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge.plans import loading
 from martforge.plans.warehouse import Warehouse
 from martforge.session import shared_dir
-from martforge.sources.store import VersionedTable
+from martforge.sources.tables import LandingTable
 from martforge.streaming.orders_stream import ingest_order_files
 from tests.conftest import make_source
 
@@ -56,11 +57,11 @@ def test_resumed_load_takes_what_the_source_has_gained(spark, wh):
 def test_failed_publish_leaves_the_watermark(spark, wh, monkeypatch):
     loading.load_orders_incremental(wh, orders(spark, [1]), NOW)
 
-    def broken(*_):
+    def broken(*_, **__):
         raise OSError("no space left")
 
     with monkeypatch.context() as m:
-        m.setattr(VersionedTable, "publish_append", broken)
+        m.setattr(LandingTable, "land", broken)
         with pytest.raises(OSError, match="no space"):
             loading.load_orders_incremental(wh, orders(spark, [1, 2]), NOW)
     assert landed(wh) == ["o1"] and watermark(wh) == dt.datetime(2023, 1, 1)
@@ -68,12 +69,6 @@ def test_failed_publish_leaves_the_watermark(spark, wh, monkeypatch):
     assert landed(wh) == ["o1", "o2"]
 
 
-def test_a_missing_rename_target_raises(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    with pytest.raises(Exception, match="nothing-here|could not rename"):
-        table.fs.rename(str(tmp_path / "nothing-here"), str(tmp_path / "x"))
-
-
 def test_one_broken_source_fails_alone(spark, wh):
     def unreadable():
         raise ValueError("bad header")
@@ -99,25 +94,24 @@ def test_two_streams_into_one_table(spark, wh, tmp_path):
     assert landed(wh) == ["o1", "o2"]
 
 
-def test_many_appends_fold_into_one_segment(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    for i in range(6):
-        table.append(spark.createDataFrame([(i,)], "x int"), label=f"b{i}")
-    assert not table.compact(10) and table.compact(4)
-    assert len(table._committed_segments(table.current_version())) == 1
-    assert table.append(spark.createDataFrame([(3,)], "x int"), label="b3") is False
-    table.append(spark.createDataFrame([(6,)], "x int"))
-    assert table.compact(2)
-    assert sorted(r["x"] for r in table.read().collect()) == list(range(7))
-
-
-def test_unused_versions(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    for i in range(4):
-        table.replace(spark.createDataFrame([(i,)], "x int"))
-    assert [p.rsplit("/", 1)[1] for p in table.unused_versions(keep=2)] == ["v000001", "v000002"]
-    table.adopt(f"{tmp_path}/t/v000001", table.schema())
-    assert [p.rsplit("/", 1)[1] for p in table.unused_versions(keep=1)] == ["v000002", "v000003", "v000004"]
+def test_a_load_that_dies_midway_leaves_its_table(spark, tmp_path):
+    schema = T.StructType([T.StructField("x", T.IntegerType())])
+    table = LandingTable(spark, str(tmp_path / "t"), schema)
+    table.land(spark.createDataFrame([(1,), (2,)], schema), "all", history=1)
+    dying = spark.range(50_000).select(F.when(F.col("id") < 49_999, F.col("id")).otherwise(F.raise_error(F.lit("lost"))).cast("int").alias("x"))
+    with pytest.raises(Exception, match="lost"):
+        table.land(dying, "all", history=1)
+    assert sorted(r.x for r in table.read().collect()) == [1, 2]
+
+
+def test_a_load_touches_no_other_loads_files(spark, tmp_path):
+    schema = T.StructType([T.StructField("x", T.IntegerType())])
+    table = LandingTable(spark, str(tmp_path / "t"), schema)
+    for k in range(4):
+        before = {p: p.stat().st_mtime_ns for p in (tmp_path / "t").rglob("part-*")}
+        table.land(spark.createDataFrame([(k,)], schema), f"batch-{k}")
+        assert before.items() <= {p: p.stat().st_mtime_ns for p in (tmp_path / "t").rglob("part-*")}.items()
+    assert sorted(r.x for r in table.read().collect()) == [0, 1, 2, 3]
 
 
 def test_a_cluster_needs_a_shared_folder():

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
-from martforge.plans.upsert import LatestTable, latest_versions
+from martforge.plans.upsert import latest_orders, latest_versions, merge_latest
 from martforge.plans.warehouse import Warehouse
 from martforge.schemas import LANDING_SCHEMAS
 from martforge.sources.csv import read_csv_source
@@ -57,11 +57,11 @@ def test_latest_version_merge_in_any_split(spark, tmp_path):
     expected = as_multiset(latest_versions(landed).collect())
     assert expected == as_multiset(landed.where(F.col("order_status").isNull() | F.col("order_id").isin("c") | (F.col("order_status") == "shipped")).collect())
     for cut in (dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 25)):
-        target = LatestTable(spark, str(tmp_path / f"t{cut.day}"))
-        target.merge(landed.where(F.col("_loaded_at") <= cut))
+        target = latest_orders(spark, str(tmp_path / f"t{cut.day}"))
+        merge_latest(target, landed.where(F.col("_loaded_at") <= cut))
         later = landed.where(F.col("_loaded_at") > cut)
-        target.merge(later)
-        target.merge(later)
+        merge_latest(target, later)
+        merge_latest(target, later)
         assert as_multiset(target.read().collect()) == expected
 
 
@@ -71,18 +71,20 @@ def test_merge_rewrites_only_touched_months(spark, tmp_path):
          "_loaded_at": dt.datetime(2024, 6, 1)}
         for m in range(1, 6)
     ]
-    target = LatestTable(spark, str(tmp_path / "t"))
-    target.merge(make_landing(spark, "orders", base))
-    before = target._manifest()
+    target = latest_orders(spark, str(tmp_path / "t"))
+    merge_latest(target, make_landing(spark, "orders", base))
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "t").rglob("part-*")}
+
+    before = files()
     # A re-sent version of the March order moves it to May.
     resent = [{"order_id": "o3", "order_status": "shipped", "order_purchase_timestamp": "2024-05-20 10:00:00",
                "_loaded_at": dt.datetime(2024, 6, 2)}]
-    touched = target.merge(make_landing(spark, "orders", resent))
+    touched = merge_latest(target, make_landing(spark, "orders", resent))
     assert sorted(touched) == ["2024-03", "2024-05"]
-    after = target._manifest()
-    for month in ("2024-01", "2024-02", "2024-04"):
-        assert after[month] == before[month]
-    assert "2024-03" not in after
+    changed = {p.parent.name for p, _ in before.items() ^ files().items()}
+    assert changed == {"_part=2024-03", "_part=2024-05"}
     assert {r["order_id"]: r["order_status"] for r in target.read().collect()}["o3"] == "shipped"
     assert target.read().count() == 5
 
