@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from martforge.schemas import DQ_RESULT_SCHEMA, LoadSpec
 
@@ -126,6 +127,24 @@ def check_batch(
     return out.select(*cols, "batch_rows") if with_size else out.select(*cols)
 
 
+def row_verdicts(batch: DataFrame, spec: LoadSpec, newest_by: str) -> DataFrame:
+    """``batch`` with ``failed_checks``: the names of the checks that a row fails, joined by '; ', NULL for a good row.
+
+    Among rows that pass everything else, the one with the greatest ``newest_by``
+    of each unique key is good and the others fail the unique check.  Rows that
+    tie are told apart by their other columns, so the order of rows doesn't matter.
+    """
+    names = [(f"not_null:{c}", F.col(c).isNull()) for c in spec.not_null]
+    if spec.accepted:
+        column, allowed = spec.accepted
+        names.append((f"accepted_values:{column}", F.col(column).isNotNull() & ~F.col(column).isin(*allowed)))
+    checked = batch.withColumn("failed_checks", F.concat_ws("; ", *[F.when(bad, F.lit(name)) for name, bad in names]))
+    good, bad = checked.where("failed_checks = ''"), checked.where("failed_checks <> ''")
+    first = Window.partitionBy(*spec.unique).orderBy(F.desc(newest_by), *[F.col(c) for c in batch.columns])
+    repeated = F.when(F.row_number().over(first) > 1, F.lit("unique:" + "+".join(spec.unique)))
+    return good.withColumn("failed_checks", repeated).unionByName(bad)
+
+
 def gate(results: DataFrame) -> DataFrame:
     """Per batch: accept or reject it whole.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import month_from_date_key, ntz
 from martforge.plans import loading, queries
+from martforge.plans.catalog import named_models, publish_by_name
 from martforge.plans.daily import daily_run
 from martforge.plans.models import StarSchema
 from martforge.plans.queries import DEFAULT_NOW, default_today, schema_over
@@ -93,6 +94,13 @@ def load_orders_backfill(spark: SparkSession, landing_dir: str, now: str = DEFAU
     return _orders_outcome(spark, outcome, cols)
 
 
+def load_orders_quarantine(spark: SparkSession, landing_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Reload all order history, good rows only; the rows set aside, with the checks they failed."""
+    wh, zone = _setup(spark, landing_dir, "load_orders_quarantine")
+    return loading.load_orders_quarantine(wh, zone.table("orders").withColumnRenamed("_loaded_at", "arrived_at"), now)[1].select(
+        "order_id", "arrived_at", "customer_id", "order_status", "order_purchase_timestamp", "failed_checks")
+
+
 def _adopted(spark: SparkSession, landing_dir: str, name: str) -> tuple[Warehouse, LandingZone]:
     """A warehouse whose raw layer starts as the export left it, with the watermark at
     the newest landed purchase time."""
@@ -152,6 +160,13 @@ def build_star_schema(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _build(wh, StarSchema(spark, zone, today=default_today()))
 
 
+def warehouse_by_name(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Publish all sixteen models under lasting names; one row per model, as another session finds it."""
+    configure(spark)
+    publish_by_name(spark, LandingZone(spark, landing_dir), default_today())
+    return named_models(spark)
+
+
 def _published(spark: SparkSession, landing_dir: str, name: str) -> StarSchema:
     """The models with their marts published, for tests that read each fact several times."""
     wh, zone = _setup(spark, landing_dir, name)

@@ -253,6 +253,43 @@ def load_orders_incremental(
     return outcome
 
 
+def load_orders_quarantine(wh: Warehouse, source: DataFrame, now) -> tuple[LoadOutcome, DataFrame]:
+    """A backfill that sets bad rows aside instead of rejecting the batch.
+
+    ``source`` holds all order history and, as ``arrived_at``, when each row
+    came.  Good rows replace ``raw.orders``: one per order id, the last to
+    arrive.  All others go to the quarantine table, with the checks they failed.
+    The audit row says 'partial' if there are any.  Returns the outcome and the
+    rows set aside.
+    """
+    spec, started, clock = ORDERS_SPEC, as_datetime(now), time.monotonic()
+    state = _recovered_watermark(wh, current_watermark(wh, spec.source_table), started)
+    number = int(state["seq"]) + 1
+    judged = wh.meta(f"judged_orders/{number}")
+    judged.replace(quality.row_verdicts(source, spec, "arrived_at"))
+    rows = judged.read()
+    good, bad = rows.where("failed_checks IS NULL"), rows.where("failed_checks IS NOT NULL")
+    results, extracted, _, _, message = _gate(rows.drop("arrived_at", "failed_checks"), spec, source.columns)
+    log_checks(wh, results, started)
+
+    aside = wh.quarantine(spec.table)
+    rejected = bad.count()
+    if rejected:
+        aside.land(bad, str(number))
+    table = wh.raw_table(spec.table)
+    if extracted > rejected:
+        table.land(conform(good.drop("arrived_at", "failed_checks"), spec.table, ntz(started)), str(number), history=number)
+    else:
+        table.empty(number)
+    high = batch_high_watermark(good, spec.incremental_column).first()["new_watermark"] or state["last_watermark_value"]
+    _save_watermark(wh, state, high, started, extracted - rejected)
+    outcome = LoadOutcome(
+        spec.source_table, extracted, extracted - rejected, rejected, "partial" if rejected else "success", message,
+        state["last_watermark_value"], high)
+    _audit(wh, outcome, started, time.monotonic() - clock)
+    return outcome, bad
+
+
 def _attempt(wh: Warehouse, spec: LoadSpec, now, audit_id: int | None, load: Callable[[], LoadOutcome | None]) -> LoadOutcome | None:
     """The outcome of ``load``; if it raises, a failed one with the error's text, audited."""
     clock = time.monotonic()

@@ -314,6 +314,17 @@ STANDALONE: dict[str, str] = {
     "orders_latest_upsert": f"""
         SELECT {_ORDER_COLUMNS}, _loaded_at FROM shop_orders
         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _loaded_at DESC) = 1""",
+    "load_orders_quarantine": f"""
+        WITH checked AS (
+            SELECT *, concat_ws('; ', CASE WHEN order_id IS NULL THEN 'not_null:order_id' END,
+                                CASE WHEN customer_id IS NULL THEN 'not_null:customer_id' END,
+                                CASE WHEN order_purchase_timestamp IS NULL THEN 'not_null:order_purchase_timestamp' END,
+                                CASE WHEN order_status NOT IN {tuple(ORDER_STATUSES)} THEN 'accepted_values:order_status' END) AS failed
+            FROM shop_orders),
+        ranked AS (SELECT *, row_number() OVER (PARTITION BY order_id, failed = '' ORDER BY _loaded_at DESC) AS n FROM checked)
+        SELECT order_id, _loaded_at, customer_id, order_status, order_purchase_timestamp,
+               CASE WHEN failed = '' THEN 'unique:order_id' ELSE failed END AS failed_checks
+        FROM ranked WHERE failed <> '' OR n > 1""",
     "orders_stream_ingest": f"SELECT {_ORDER_COLUMNS} FROM shop_orders",
 }
 

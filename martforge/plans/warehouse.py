@@ -17,11 +17,12 @@ from pyspark.sql import types as T
 from martforge.schemas import (
     AUDIT_SCHEMA,
     DQ_LOG_SCHEMA,
+    LANDING_SCHEMAS,
     WATERMARK_SCHEMA,
     landing_schema,
 )
 from martforge.sources.landing import LandingZone
-from martforge.sources.tables import Folder, LandingTable
+from martforge.sources.tables import HISTORY, Folder, LandingTable
 
 
 class Warehouse:
@@ -47,6 +48,18 @@ class Warehouse:
         """The current landing table (empty when never loaded)."""
         return self.raw_table(table).read()
 
+    def relation(self, table: str) -> str:
+        """The landing table in a FROM clause, at whatever was loaded last when the query runs."""
+        if self.base:
+            raise ValueError("a warehouse that goes on from an export has no single relation for a landing table")
+        files = f"parquet.`{self.root}/raw/{table}`"
+        return f"(SELECT {', '.join(landing_schema(table).fieldNames())} FROM {files} WHERE {HISTORY} = (SELECT max({HISTORY}) FROM {files}))"
+
+    def quarantine(self, table: str) -> LandingTable:
+        """Source rows that a load has set aside, with when they arrived and the checks they failed."""
+        extra = [T.StructField("arrived_at", T.TimestampNTZType()), T.StructField("failed_checks", T.StringType())]
+        return LandingTable(self.spark, f"{self.root}/quarantine/{table}", T.StructType([*LANDING_SCHEMAS[table], *extra]))
+
     # meta layer ------------------------------------------------------------------
     def meta(self, name: str, schema: T.StructType | None = None, base: DataFrame | None = None) -> Folder:
         return Folder(self.spark, f"{self.root}/meta/{name}", schema, base)

@@ -41,6 +41,10 @@ class LandingZone:
         cols = [f.name for f in LANDING_SCHEMAS[table].fields] + [LOADED_AT]
         return df.select(*cols)
 
+    def relation(self, table: str) -> str:
+        """The landing table ``table`` in a FROM clause; its files are listed anew by every query."""
+        return f"parquet.`{self.file(LANDING_FILES[table])}`"
+
     def raw(self, name: str) -> DataFrame:
         """Any other file of the export by its own name (for example the load audit log)."""
         return self.spark.read.parquet(self.file(name))
