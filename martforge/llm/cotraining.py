@@ -2,14 +2,14 @@
 
 One classifier reads the words of a document, the other its page metadata:
 where it comes from, its language, size and layout.  Both start from labelled
-documents.  In each round, each view labels unlabelled documents that it is
-sure of, and the other view learns from them.  At the end both are calibrated
+documents.  In each round, both judge every unlabelled document, and what one
+view is sure of becomes an example for the other.  At the end both are calibrated
 on labelled documents that neither has seen, joined into one score, and every
 document is scored.
 
 Each kind of label (poor, toxic) has a pair of views of its own, and a document
-that any of them rejects is unfit.  Training uses bounded samples and runs in numpy; reading and scoring documents
-is a Spark job over whole texts.
+that any of them rejects is unfit.  Views are fitted in Spark tasks, each on a
+bounded sample of examples; only weights and held-out scores reach the driver.
 """
 
 from __future__ import annotations
@@ -23,16 +23,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from martforge.llm.tables import fresh, table
+from martforge.llm.tables import fresh, table, written
 
-#: Largest number of labelled documents to train and calibrate on, and of
-#: unlabelled ones that the views label for each other.
+#: Largest number of labelled documents to train and calibrate on.
 LABELLED = 12_000
-UNLABELLED = 4_000
+#: Largest number of examples of each label that a view takes from the other in a round, out of all that it is sure of.
+TAUGHT = 2_000
 ROUNDS = 2
 #: Chance of being right above which a view passes its label on.
 SURE = 0.995
@@ -114,28 +115,29 @@ def fit(views: list[Features], labels: np.ndarray, epochs: int = 6, rate: float
     return Linear(weights, bias)
 
 
-class TextScores:
+class TextScores(dict):
     """The text views' scores of whole texts: what a word adds to each is worked out once."""
 
-    def __init__(self, models: list[Model]):
-        self.weights = [m.views[0].weights.tolist() for m in models]  # a word reads a handful, which lists do faster
-        self.biases = [m.views[0].bias for m in models]
-        self.words: dict[str, list[float]] = {}
-
-    def of(self, text: str) -> list[float]:
-        known, square, sums = self.words, 0.0, [0.0] * len(self.biases)
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        for word, n in Counter(TOKEN.findall(text.lower())).items():
-            adds = known.get(word)
-            if adds is None:
-                slots = _word_slots(word)
-                adds = known[word] = [sum([weights[s] for s in slots]) for weights in self.weights]
-            value = math.log1p(n)
-            square += value * value
-            for k, add in enumerate(adds):
-                sums[k] += value * add
-        return [3 * s / math.sqrt(square or 1) + b for s, b in zip(sums, self.biases, strict=True)]
+    def __init__(self, views: list[Linear]):
+        super().__init__()
+        self.weights = np.column_stack([v.weights for v in views]).astype(np.float64)
+        self.biases = np.array([v.bias for v in views])
+        self.adds = np.zeros((1024, len(views)))
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        if number == len(self.adds):
+            self.adds = np.concatenate([self.adds, np.zeros_like(self.adds)])
+        self.adds[number] = self.weights[list(_word_slots(word))].sum(axis=0)
+        return number
+
+    def of(self, text: str) -> np.ndarray:
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        words = TOKEN.findall(text.lower())
+        found, counts = np.unique(np.fromiter(map(self.__getitem__, words), np.int64, len(words)), return_counts=True)
+        values = np.log1p(counts)
+        return 3 / math.sqrt(values @ values or 1) * (values @ self.adds[found]) + self.biases
 
 
 def _chance(score):
@@ -152,94 +154,159 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return w
 
 
+@dataclass
+class View(Linear):
+    """A fitted view, the calibration of its score, and its scores of the held-out examples with their labels."""
+
+    slope: float
+    constant: float
+    held: np.ndarray
+
+    def sure(self, scores: np.ndarray, least: float) -> np.ndarray:
+        """1 or 0 where a label is at least that likely, else -1."""
+        chance = _chance(self.slope * scores + self.constant)
+        return np.where(np.maximum(chance, 1 - chance) >= least, chance > 0.5, -1)
+
+
 @dataclass
 class Model:
     """Both views, the weights that join their scores, and the largest log odds of a document that stays."""
 
-    views: tuple[Linear, Linear]
+    views: tuple[View, View]
     joined: np.ndarray
     threshold: float
 
-    def excess(self, text_score: float, metadata: Features) -> float:
-        """Log odds above the threshold."""
-        return float(self.joined @ (text_score, self.views[1].score(metadata), 1.0)) - self.threshold
-
-
-def cotrain(sample: list[tuple[tuple[Features, Features], int | None]], rounds: int = ROUNDS, sure: float = SURE, lost: float = LOST) -> Model | None:
-    """A model from documents' views and labels (1 flagged, 0 not, None unknown); None unless both labels occur."""
-    known = [s for s in sample if s[1] is not None]
-    pool = [v for v, label in sample if label is None]
-    held, train = known[::4], [s for k, s in enumerate(known) if k % 4]
-    if any(len({label for _, label in part}) < 2 for part in (held, train)):
-        return None
-    held_labels = np.array([label for _, label in held], float)
-    taught: list[dict[int, int]] = [{}, {}]  # for each view, the pool's documents that the other has labelled
-    for turn in range(rounds + 1):
-        models, scores = [], []
-        for k in range(2):
-            views = [v[k] for v, _ in train] + [pool[i][k] for i in taught[k]]
-            models.append(fit(views, np.array([*(label for _, label in train), *taught[k].values()], float)))
-            scores.append(np.array([models[k].score(v[k]) for v, _ in held]))
-        if turn == rounds:
-            break
-        for k in range(2):
-            slope, constant = calibrate(scores[k][:, None], held_labels)
-            chance = _chance(slope * np.array([models[k].score(v[k]) for v in pool]) + constant)
-            taught[1 - k] |= {int(i): int(chance[i] > 0.5) for i in np.flatnonzero(np.maximum(chance, 1 - chance) >= sure)}
-    joined = calibrate(np.column_stack(scores), held_labels)
-    odds = np.column_stack([*scores, np.ones(len(held))]) @ joined
-    good, bad = np.quantile(odds[held_labels == 0], 1 - lost, method="higher"), np.quantile(odds[held_labels == 1], lost, method="lower")
-    return Model(tuple(models), joined, float(max(good, (good + bad) / 2)))  # midway, where there is a gap
-
-
-def _sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, metadata_cols: list[str], labelled: int, unlabelled: int) -> list:
-    """Views and flags of a random sample; its ids are the only rows that a join broadcasts."""
-    flags = [c for c in labels.columns if c != id_col]
-    largest = F.array(*[F.max(F.col(c).cast("int")) for c in flags])
-    known = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(largest.alias("flags"))
-    known = known.where(~F.exists("flags", lambda f: f.isNull()))
-    ids = docs.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct()
-    unknown = ids.join(known, "id", "left_anti").withColumn("flags", F.lit(None).cast("array<int>"))
-    drawn = [df.orderBy(F.xxhash64("id"), "id").limit(n) for df, n in ((ids.join(known, "id"), labelled), (unknown, unlabelled))]
-    metadata = F.array(*[F.col(c).cast("string") for c in metadata_cols])
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), metadata.alias("metadata"))
-    chosen = rows.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").select("id", "flags", "text", "metadata")
-
-    def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @classmethod
+    def of(cls, views: tuple[View, View], lost: float) -> Model:
+        labels = views[0].held[1]
+        scores = np.column_stack([v.held[0] for v in views])
+        joined = calibrate(scores, labels)
+        odds = np.column_stack([scores, np.ones(len(labels))]) @ joined
+        good, bad = np.quantile(odds[labels == 0], 1 - lost, method="higher"), np.quantile(odds[labels == 1], lost, method="lower")
+        return cls(views, joined, float(max(good, (good + bad) / 2)))  # midway, where there is a gap
+
+
+def _scores(batch: pa.RecordBatch, text_at: int, metadata_at: list[int], texts: TextScores, pages: list[Linear]) -> np.ndarray:
+    """Scores of each row: view, kind of label, row."""
+    out = np.zeros((2, len(pages), len(batch)))
+    columns = [batch.column(k).cast(pa.string()) for k in metadata_at]
+    for k, (text, *metadata) in enumerate(zip(batch.column(text_at), *columns, strict=True)):
+        text = text.as_py() or ""
+        page = metadata_view(text, tuple(m.as_py() for m in metadata))
+        out[0, :, k] = texts.of(text)
+        out[1, :, k] = [view.score(page) for view in pages]
+    return out
+
+
+EXAMPLE = "kind int, view int, key long, held boolean, flag int, slots binary, values binary"
+
+
+def _examples(rows: DataFrame) -> DataFrame:
+    """EXAMPLE rows from (key, text, metadata, uses), where a use is an example's kind, view, held and flag."""
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, metadata = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            both = [(*text_view(t), *metadata_view(t, m)) for t, m in zip(texts, metadata, strict=True)]
-            flat = [pa.array([view[k].tobytes() for view in both], pa.binary()) for k in range(4)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *flat], names=schema.names)
+            found = []
+            for key, text, metadata, uses in zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True):
+                views = text_view(text), metadata_view(text, tuple(metadata))
+                found += [{**use, "key": key, "slots": views[use["view"]][0].tobytes(), "values": views[use["view"]][1].tobytes()} for use in uses]
+            yield pa.RecordBatch.from_pylist(found, kind)
+
+    kind = pa.schema([("kind", pa.int32()), ("view", pa.int32()), ("key", pa.int64()), ("held", pa.bool_()), ("flag", pa.int32()), ("slots", pa.binary()), ("values", pa.binary())])
+    return written(rows.select("key", "text", "metadata", "uses").mapInArrow(both, EXAMPLE), "examples")
+
+
+def _fitted(examples: DataFrame) -> dict[tuple[int, int], View]:
+    """A view for each kind and view, fitted by a task of its own; none where training or held-out examples show one label only."""
+    def one(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("key", "ascending"), ("flag", "ascending"), ("values", "ascending")])
+        views = [(np.frombuffer(s, np.int32), np.frombuffer(v, np.float32)) for s, v in zip(rows["slots"].to_pylist(), rows["values"].to_pylist(), strict=True)]
+        held, flags = np.asarray(rows["held"]), np.asarray(rows["flag"]).astype(float)
+        if any(len(np.unique(flags[part])) < 2 for part in (held, ~held)):
+            return pa.Table.from_pylist([], kind)
+        model = fit([views[k] for k in np.flatnonzero(~held)], flags[~held])
+        scores = np.array([model.score(views[k]) for k in np.flatnonzero(held)])
+        slope, constant = calibrate(scores[:, None], flags[held])
+        found = {"weights": model.weights.tobytes(), "bias": model.bias, "slope": slope, "constant": constant, "held": np.stack([scores, flags[held]]).tobytes()}
+        return pa.Table.from_pylist([{"kind": rows["kind"][0].as_py(), "view": rows["view"][0].as_py(), **found}], kind)
+
+    kind = pa.schema([("kind", pa.int32()), ("view", pa.int32()), ("weights", pa.binary()), ("bias", pa.float64()), ("slope", pa.float64()), ("constant", pa.float64()), ("held", pa.binary())])
+    fitted = examples.groupBy("kind", "view").applyInArrow(one, "kind int, view int, weights binary, bias double, slope double, constant double, held binary")
+    return {
+        (r.kind, r.view): View(np.frombuffer(r.weights, np.float32), r.bias, r.slope, r.constant, np.frombuffer(r.held).reshape(2, -1))
+        for r in fitted.collect()  # two for each kind of label
+    }
+
+
+def _taught(rows: DataFrame, known: DataFrame, views: dict[tuple[int, int], View], sure: float, taught: int) -> DataFrame:
+    """Examples for each view from what the other is sure of, out of all rows without a label."""
+    kinds = sorted({kind for kind, _ in views})
+    shared = rows.sparkSession.sparkContext.broadcast([[views[k, v] for k in kinds] for v in range(2)])
 
-    schema = T.StructType([*chosen.schema[:2], *[T.StructField(n, T.BinaryType()) for n in ("words", "word_values", "page", "page_values")]])
-    found = sorted(chosen.mapInArrow(views, schema).collect(), key=lambda r: (zlib.crc32(str(r.id).encode()), r.id, bytes(r.words)))
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = TextScores(shared.value[0])
+        for batch in batches:
+            scores = _scores(batch, 1, list(range(3, batch.num_columns)), texts, shared.value[1])
+            for v in range(2):
+                for k, view in enumerate(shared.value[v]):
+                    labels = view.sure(scores[v, k], sure)
+                    some = np.flatnonzero(labels >= 0)
+                    columns = [pa.array(np.full(len(some), x, np.int32)) for x in (kinds[k], 1 - v)]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(some)), *columns, pa.array(labels[some].astype(np.int32))], names=["id", "kind", "view", "flag"])
+
+    spread = rows.select("id", "text", "metadata", *[F.col("metadata")[k].alias(f"m{k}") for k in range(_width(rows))])
+    judged = spread.mapInArrow(judge, T.StructType([rows.schema["id"]]).add("kind", "integer").add("view", "integer").add("flag", "integer"))
+    best = Window.partitionBy("kind", "view", "flag").orderBy(F.xxhash64("id"), "id")
+    new = judged.where("id IS NOT NULL").join(known.select("id"), "id", "left_anti")
+    chosen = new.withColumn("n", F.row_number().over(best)).where(F.col("n") <= taught)
+    use = F.struct("kind", "view", F.lit(False).alias("held"), "flag")
+    uses = written(chosen.groupBy("id").agg(F.collect_list(use).alias("uses")), "taught")
+    return _examples(rows.join(F.broadcast(uses), "id").withColumn("key", F.xxhash64("id")))  # TAUGHT for each label, kind and view
 
-    def read(r: Row) -> tuple[Features, Features]:
-        words = np.frombuffer(r.words, np.int32), np.frombuffer(r.word_values, np.float32)
-        return words, (np.frombuffer(r.page, np.int32), np.frombuffer(r.page_values, np.float32))
 
-    return [[(read(r), r.flags and r.flags[k]) for r in found] for k in range(len(flags))]
+def _width(rows: DataFrame) -> int:
+    return rows.schema["metadata"].metadata["width"]
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-    metadata_cols: tuple[str, ...] = ("source", "lang"), labelled: int = LABELLED, unlabelled: int = UNLABELLED,
+    docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", metadata_cols: tuple[str, ...] = ("source", "lang"),
+    labelled: int = LABELLED, taught: int = TAUGHT, rounds: int = ROUNDS, sure: float = SURE, lost: float = LOST,
 ) -> list[Model]:
     """A model for each column of ``labels`` beside the id: 1 for a document to reject, 0 for a good one.
 
     Of several labels of one id the largest counts; rows with a null are left
     out.  A column that doesn't show both values gives no model.
     """
-    samples = _sample(docs, labels, id_col, text_col, list(metadata_cols), labelled, unlabelled)
-    return [model for sample in samples if (model := cotrain(sample))]
+    flags = [c for c in labels.columns if c != id_col]
+    metadata = F.array(*[F.col(c).cast("string") for c in metadata_cols]).alias("metadata", metadata={"width": len(metadata_cols)})
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), metadata)
+    largest = F.array(*[F.max(F.col(c).cast("int")) for c in flags])
+    known = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(largest.alias("flags"))
+    known = known.where(~F.exists("flags", lambda f: f.isNull()))
+
+    ids = rows.select("id").where("id IS NOT NULL").distinct()
+    key = F.xxhash64("id")
+    drawn = written(ids.join(known, "id").orderBy(key, "id").limit(labelled), "labelled")
+    held = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4)) == 0
+
+    def use(kind: int, view: int) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(view).alias("view"), held.alias("held"), F.col("flags")[kind].alias("flag"))
+
+    uses = F.array(*[use(k, v) for k in range(len(flags)) for v in range(2)])
+    given = _examples(rows.join(F.broadcast(drawn), "id").withColumns({"key": key, "uses": uses}))  # LABELLED at most
+    views = _fitted(given)
+    for _ in range(rounds):
+        if not views:
+            break
+        views = _fitted(given.unionByName(_taught(rows, known, views, sure, taught)))
+    return [Model.of((views[k, 0], views[k, 1]), lost) for k in range(len(flags)) if (k, 0) in views and (k, 1) in views]
 
 
 def score(docs: DataFrame, models: list[Model], into: str, *, text_col: str = "text", metadata_cols: tuple[str, ...] = ("source", "lang")) -> DataFrame:
     """``docs`` with a new column ``into``: the largest log odds above a threshold; over 0 means unfit.
 
-    Every row gets a score, null and empty texts too: without words, metadata
-    decides.  Without a model the score is null.
+    Every row gets a score, repeated ones the same.  Null and empty texts have no
+    words, so metadata decides; very long texts are read whole.  Without a model
+    the score is null, and an empty table stays empty.
     """
     if not models:
         return docs.withColumn(into, F.lit(None).cast("double"))
@@ -249,15 +316,11 @@ def score(docs: DataFrame, models: list[Model], into: str, *, text_col: str = "t
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
-        scores = TextScores(models)
+        texts, pages = TextScores([m.views[0] for m in models]), [m.views[1] for m in models]
         for batch in batches:
-            columns = [batch.column(k).cast(pa.string()) for k in metadata_at]
-            odds = []
-            for text, *metadata in zip(batch.column(text_at), *columns, strict=True):
-                text = text.as_py() or ""
-                page = metadata_view(text, [m.as_py() for m in metadata])
-                odds.append(max(model.excess(s, page) for model, s in zip(models, scores.of(text), strict=True)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(odds, pa.float64())], names=[*names, into])
+            scores = _scores(batch, text_at, metadata_at, texts, pages)
+            odds = [m.joined[:2] @ scores[:, k] + m.joined[2] - m.threshold for k, m in enumerate(models)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.max(odds, axis=0))], names=[*names, into])
 
     return docs.mapInArrow(judge, T.StructType([*docs.schema, T.StructField(into, T.DoubleType())]))
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from martforge.llm.cotraining import TextScores, calibrate, cotrain, keep_fit, metadata_view, quality_labels, score, text_view, train
+from martforge.llm.cotraining import TextScores, calibrate, keep_fit, quality_labels, score, text_view, train
 from martforge.llm.tables import table
 from tests.conftest import data_dir
 
@@ -29,17 +29,18 @@ def made_up(n=700):
     return rows
 
 
-def test_views_teach_each_other():
-    """With few labels, the second view gains from what the first is sure of."""
+def test_views_teach_each_other(spark):
+    """With few labels, each view gains from what the other is sure of, in any of the unlabelled documents."""
     rows = made_up(1600)
-    views = [(text_view(t), metadata_view(t, (s, lang))) for _, t, s, lang, *_ in rows]
-    known = [(v, r[4]) for v, r in zip(views[:100], rows, strict=False)]
-    model = cotrain(known + [(v, None) for v in views[100:600]])
-    wrong = [(model.excess(model.views[0].score(v[0]), v[1]) > 0) != r[4] for v, r in zip(views[600:], rows[600:], strict=True)]
-    assert np.mean(wrong) < 0.03
-    for (_, text, *_), v in zip(rows[:50], views, strict=False):
-        assert abs(TextScores([model, model]).of(text)[1] - model.views[0].score(v[0])) < 1e-4
-    assert cotrain([(v, 0) for v in views[:50]]) is None and cotrain([]) is None
+    docs = spark.createDataFrame([r[:4] for r in rows], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(r[0], r[4]) for r in rows[:100]], "doc_id long, poor int")
+    (alone,), (taught,) = train(docs, labels, rounds=0), train(docs, labels, sure=0.9)
+    assert (alone.views[1].weights != 0).sum() < (taught.views[1].weights != 0).sum()
+    wrong = score(docs, [taught], "odds").collect()[100:]
+    assert np.mean([(r.odds > 0) != rows[r.doc_id][4] for r in wrong]) < 0.03
+    texts = TextScores([taught.views[0]] * 2)
+    for _, text, *_ in rows[:50]:
+        assert abs(texts.of(text)[1] - taught.views[0].score(text_view(text))) < 1e-4
 
 
 def test_forms_of_a_word_share_features():
@@ -82,4 +83,4 @@ def test_held_out_accuracy_on_the_tables(spark):
     share = {(r.poor, r.toxic): r.kept / r.n for r in found}
     assert share[0, 0] > 0.96
     assert share[1, 0] < 0.1
-    assert share[0, 1] < 0.45
+    assert share[0, 1] < 0.35
