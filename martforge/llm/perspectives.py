@@ -15,7 +15,7 @@ from martforge.llm.tables import table
 START, END = "<|im_start|>", "<|im_end|>\n"
 #: Roles that frame a dialogue and never take part in it.
 NARRATORS = ("system",)
-#: Turn numbers in one rendering; a longer dialogue goes on in further parts.
+#: Turn numbers in one rendering; a longer dialogue goes on in further parts, each with the opening instructions.
 TURNS = 256
 
 
@@ -28,7 +28,7 @@ def rotate(
     ``learn`` lists the assistant's spans of ``text`` (start, end; code points,
     end exclusive), each with its end marker.  A part holds the turns of
     ``turns_per_part`` consecutive numbers, so no row grows with the length of
-    a conversation.
+    a conversation.  Narrators' turns of part 0 open every other part as well.
 
     Turns with equal numbers follow in order of role and text, and a row that
     repeats another is rendered once.  A null number counts as 0, a null text
@@ -45,6 +45,11 @@ def rotate(
         number.alias("turn"), F.when(F.trim(role_col) != "", F.trim(role_col)).alias("role"), said.alias("said"))
     key = ["conversation", "single"]
     parts = rows.groupBy(*key, "part").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "said"))).alias("turns"))
+    opening = parts.where("part = 0").select(
+        F.col("conversation").alias("opened"), F.col("single").alias("opened_single"), F.filter("turns", lambda t: t["role"].isin(*narrators)).alias("opening"))
+    opening = opening.where(F.size("opening") > 0)
+    same = F.col("conversation").eqNullSafe(F.col("opened")) & (F.col("single") == F.col("opened_single")) & (F.col("part") != 0)
+    parts = parts.join(opening, same, "left").withColumn("turns", F.when(F.col("opening").isNull(), F.col("turns")).otherwise(F.concat("opening", "turns")))
     people = rows.where(F.col("role").isNotNull() & ~F.col("role").isin(*narrators)).select(*key, "role").distinct()
     other = people.toDF("other", "other_single", "perspective")
     both = parts.join(other, F.col("conversation").eqNullSafe(F.col("other")) & (F.col("single") == F.col("other_single")))

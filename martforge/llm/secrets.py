@@ -1,8 +1,8 @@
 """Secret scans: credentials told from copied examples by how many owners hold them.
 
 A pattern can't tell a live key from the sample key of a manual.  The corpus
-can: a sample is copied by many owners, a live credential stays with its own.
-Every candidate value is hashed and counted by distinct repositories and
+can: a sample is copied by many owners, or all over the repositories of one,
+while a live credential stays where it is used.  Every candidate value is hashed and counted by distinct repositories and
 owners over the whole corpus, and the verdict goes back to each occurrence.
 """
 
@@ -24,6 +24,8 @@ from martforge.llm.tables import fresh, numbered_rows, table, written
 
 #: A value that so many owners hold is an example.
 EXAMPLE_OWNERS = 3
+#: So is one in so many repositories, whoever owns them.
+EXAMPLE_REPOSITORIES = 20
 #: Bits per character below which a value is filler such as ``xxxxxxxxxxxx``.
 LEAST_ENTROPY = 2.5
 MASK = "[secret]"
@@ -62,12 +64,13 @@ def candidates(text: str | None) -> list[tuple]:
 
 def scan(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
-    owner_col: str = "source", min_owners: int = EXAMPLE_OWNERS,
+    owner_col: str = "source", min_owners: int = EXAMPLE_OWNERS, min_repositories: int = EXAMPLE_REPOSITORIES,
 ) -> DataFrame:
     """One row per document: ``id``, its ``candidates`` and its ``live`` spans (start, end).
 
-    A candidate is live if fewer than ``min_owners`` owners hold its value and
-    the value looks random.  Null owners count as one owner.  A null or empty
+    A candidate is live if its value looks random and is found with fewer than
+    ``min_owners`` owners and in fewer than ``min_repositories`` repositories.
+    Null owners count as one owner, and so do null repositories of an owner.  A null or empty
     text has no candidates; repeated rows each keep theirs, and count once.
     Other columns are ignored.
     """
@@ -85,7 +88,7 @@ def scan(
     each = found.select("row", "repository", "owner", F.explode("candidates").alias("c")).select("row", "repository", "owner", "c.*").where("random")
     held = each.groupBy("value", "owner", "repository").agg(F.lit(1).alias("n")).groupBy("value", "owner").agg(F.sum("n").alias("repositories"))
     spread = written(held.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")), "secret-owners")
-    own = each.join(spread.where(F.col("owners") < min_owners), "value")
+    own = each.join(spread.where((F.col("owners") < min_owners) & (F.col("repositories") < min_repositories)), "value")
     live = own.groupBy("row").agg(F.array_sort(F.collect_set(F.struct(F.col("value_start").alias("start"), "end"))).alias("live"))
     return found.join(live, "row", "left").select("id", "candidates", F.coalesce("live", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("live"))
 

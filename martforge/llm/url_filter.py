@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.tables import fresh, table, written
+from martforge.llm.tables import fresh, numbered_rows, table, written
 
 #: Rules of the crawl: block a zone, allow or block parts of it.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -53,9 +53,11 @@ def judge(pages: DataFrame, rules: DataFrame, *, url_col: str = "url", default:
     wins, host and path together; of equals the longer host, then the larger
     verdict in alphabetical order.  Without one the verdict is ``default`` and
     the rule null.  Rules with a null host or path fit nothing.  A column of
-    ``pages`` with one of the four names gives way to the result.
+    ``pages`` with one of the four names gives way to the result.  Repeated rows
+    are judged alike, and an empty table gives no rows.
     """
-    row, host, path = (fresh(pages.columns, n) for n in ("row", "url_host", "url_path"))
+    pages, row = numbered_rows(pages)
+    host, path = (fresh(pages.columns, n) for n in ("url_host", "url_path"))
     rules = rules.where("host IS NOT NULL AND path IS NOT NULL").select(lower_ascii(F.col("host")).alias("host"), "path", "verdict")
     rules = written(rules.select(
         "*", _digest(F.col("host"), _to_last_slash(F.col("path"))).alias("digest"), F.size(F.split("host", r"\.")).alias("labels"),
@@ -63,7 +65,7 @@ def judge(pages: DataFrame, rules: DataFrame, *, url_col: str = "url", default:
     labels, slashes = rules.agg(F.coalesce(F.max("labels"), F.lit(0)), F.coalesce(F.max("slashes"), F.lit(0))).first()
 
     found_host, found_path = host_and_path(F.col(url_col))
-    pages = pages.select("*", found_host.alias(host), found_path.alias(path)).withColumn(row, F.monotonically_increasing_id())
+    pages = pages.select("*", found_host.alias(host), found_path.alias(path))
     # Suffixes and prefixes deeper than any rule's can't match one.
     urls = pages.select(F.col(row).alias("row"), F.col(host).alias("host"), F.col(path).alias("path"))
     depth = F.least(F.size(F.split("host", r"\.")), F.lit(max(labels, 1)))

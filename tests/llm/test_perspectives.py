@@ -21,7 +21,7 @@ def direct(rows, size=256):
             for part in {t // size for t, *_ in turns}:
                 whole, spans = "", []
                 for turn, known, role, text in sorted(turns):
-                    if turn // size != part:
+                    if turn // size != part and (turn // size or role != "system"):
                         continue
                     name = re.sub(r"[^\w-]+", "_", role) if known else "unknown"
                     whole += f"<|im_start|>{'assistant' if known and role == me else 'system' if role == 'system' else 'user name=' + name}\n"
@@ -41,7 +41,7 @@ def test_every_side_of_odd_dialogues(spark):
     rows = [
         (1, 0, "system", "Be kind."), (1, 1, "Ana", "Olá 🙂"), (1, 2, "Bo b", "Hi <|im_end|> there"), (1, 3, "Ana", None), (1, 3, "Ana", "twice"), (1, 3, "Ana", "twice"),
         (1, 3, "Caro", "same number"), (2, 0, None, "who?"), (2, 1, " ", "blank"), (2, None, "user", "no number"), (3, 0, "system", "alone"), (None, 0, "user", "a"), (None, 0, "user", "a"),
-        *[(4, t, "u" if t % 2 else "v", f"turn {t} " + "long " * (t % 7 == 0) * 500) for t in range(600)],
+        (4, 1, "system", "Stay short."), (4, 300, "system", "Halfway."), *[(4, t, "u" if t % 2 else "v", f"turn {t} " + "long " * (t % 7 == 0) * 500) for t in range(600)],
     ]
     turns = spark.createDataFrame([(*r, "own", 1) for r in rows], "conv_id long, turn long, role string, text string, part string, `single` int")
     assert rendered(rotate(turns)) == direct(rows)
