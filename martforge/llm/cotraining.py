@@ -120,7 +120,7 @@ class TextScores(dict):
 
     def __init__(self, views: list[Linear]):
         super().__init__()
-        self.weights = np.column_stack([v.weights for v in views]).astype(np.float64)
+        self.weights = [v.weights.tolist() for v in views]  # a word reads a handful, which lists do faster
         self.biases = np.array([v.bias for v in views])
         self.adds = np.zeros((1024, len(views)))
 
@@ -128,7 +128,8 @@ class TextScores(dict):
         self[word] = number = len(self)
         if number == len(self.adds):
             self.adds = np.concatenate([self.adds, np.zeros_like(self.adds)])
-        self.adds[number] = self.weights[list(_word_slots(word))].sum(axis=0)
+        slots = _word_slots(word)
+        self.adds[number] = [sum([weights[s] for s in slots]) for weights in self.weights]
         return number
 
     def of(self, text: str) -> np.ndarray:
