@@ -19,7 +19,9 @@ from martforge.functions import month_from_date_key, ntz
 from martforge.plans import loading, queries
 from martforge.plans.catalog import named_models, publish_by_name
 from martforge.plans.daily import daily_run
+from martforge.plans.history import add_to_history, orders_history as _history
 from martforge.plans.models import StarSchema
+from martforge.plans.promises import learn, order_traits, promised
 from martforge.plans.queries import DEFAULT_NOW, default_today, schema_over
 from martforge.plans.replay import replay_incremental
 from martforge.plans.star_build import (
@@ -32,7 +34,7 @@ from martforge.plans.star_build import (
     test_report as _report,
     test_unique as _unique,
 )
-from martforge.plans.upsert import latest_orders, merge_latest
+from martforge.plans.upsert import latest_orders, latest_versions, merge_latest
 from martforge.plans.warehouse import Warehouse
 from martforge.schemas import DQ_RESULT_SCHEMA, FULL_REFRESH_SPECS, LANDING_SCHEMAS, ORDERS_SPEC, WATERMARK_SCHEMA, landing_schema
 from martforge.session import configure, job_folder
@@ -268,17 +270,41 @@ def cluster_for_partitioned_write(df: DataFrame, column: str) -> DataFrame:
 
 
 # ---- latest versions, stream, replay, daily run ------------------------------------------------
+def _yearly_loads(landed: DataFrame) -> list[DataFrame]:
+    """Landed rows by the year of their load stamp, oldest first; a range of stamps reaches the scan."""
+    years = [r[0] for r in landed.select(F.year("_loaded_at").alias("y")).distinct().orderBy("y").collect()]
+    return [landed.where((F.col("_loaded_at") >= ntz(f"{y}-01-01")) & (F.col("_loaded_at") < ntz(f"{y + 1}-01-01"))) for y in years]
+
+
 def orders_latest_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Merge the landed orders, one batch per load year in stamp order, into a latest-version table."""
     wh, zone = _setup(spark, landing_dir, "orders_latest_upsert")
     landed = zone.table("orders")
     target = latest_orders(spark, f"{wh.root}/marts/orders_latest")
-    years = [r[0] for r in landed.select(F.year("_loaded_at").alias("y")).distinct().orderBy("y").collect()]
-    for y in years:
-        merge_latest(target, landed.where((F.col("_loaded_at") >= ntz(f"{y}-01-01")) & (F.col("_loaded_at") < ntz(f"{y + 1}-01-01"))))  # a range reaches the scan
+    for load in _yearly_loads(landed):
+        merge_latest(target, load)
     return target.read()
 
 
+def orders_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every version of each order with the time it was valid, kept up load by load."""
+    wh, zone = _setup(spark, landing_dir, "orders_history")
+    history = _history(spark, f"{wh.root}/marts/orders_history")
+    for load in _yearly_loads(zone.table("orders")):
+        add_to_history(history, load)
+    return history.read()
+
+
+def promised_delivery_days(spark: SparkSession, landing_dir: str, start: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Days to promise for each order bought from ``start`` on, learned from what had arrived by then."""
+    zone = LandingZone(spark, landing_dir)
+    orders = latest_versions(zone.table("orders"))
+    traits = order_traits(orders, schema_over(spark, landing_dir).stg_order_items, *[zone.table(t) for t in ("customers", "sellers", "geolocation")])
+    learned = learn(orders, traits, start)
+    new = orders.where(F.col("order_purchase_timestamp") >= ntz(start)).select("order_id")
+    return promised(traits.join(new, "order_id", "left_semi"), learned)
+
+
 def orders_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Stream the exported order files into a new landing table; return its source columns."""
     wh, zone = _setup(spark, landing_dir, "orders_stream_ingest")

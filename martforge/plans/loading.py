@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
@@ -290,6 +291,48 @@ def load_orders_quarantine(wh: Warehouse, source: DataFrame, now) -> tuple[LoadO
     return outcome, bad
 
 
+def sync_orders(wh: Warehouse, source: DataFrame, now) -> tuple[LoadOutcome, DataFrame]:
+    """Land what incremental loads missed: orders that came late, and later changes to landed ones.
+
+    ``source`` holds each order once, as it is now.  Orders that ``raw.orders``
+    lacks ('missing') or holds with other values ('changed') form the batch,
+    whatever the watermark.  If it passes the gate, it lands whole, and changed
+    rows replace the stored ones; all others keep their load stamp.  An order that
+    ``raw.orders`` holds several times and that changed fails the gate.  Returns
+    the outcome and the landed rows with their ``change``.
+
+    The batch is stored before anything lands.  A run that stops is put right by
+    running again: what has landed is no longer missing, and the watermark is
+    taken from the table.
+    """
+    spec, started, clock = ORDERS_SPEC, as_datetime(now), time.monotonic()
+    state = _recovered_watermark(wh, current_watermark(wh, spec.source_table), started)
+    table, before, number = wh.raw_table(spec.table), state["last_watermark_value"], int(state["seq"]) + 1
+    names = LANDING_SCHEMAS[spec.table].fieldNames()
+    stored = table.read().select(F.col("order_id").alias("_id"), F.struct(*names).alias("_stored"))
+    matched = source.select(*names).join(stored, F.col("order_id") == F.col("_id"), "left")
+    change = F.when(F.col("_id").isNull(), "missing").when(~F.col("_stored").eqNullSafe(F.struct(*names)), "changed")
+    compared = wh.meta(f"order_changes/{uuid.uuid4().hex}")
+    compared.replace(matched.select(change.alias("change"), *names).where("change IS NOT NULL"))
+    changes = compared.read()
+
+    results, rows, passed, rejected, message = _gate(changes.drop("change"), spec, source.columns)
+    log_checks(wh, results, started)
+    if not passed:
+        outcome = LoadOutcome(spec.source_table, rows, 0, rejected, "failed", message, before, before)
+        _audit(wh, outcome, started, time.monotonic() - clock)
+        return outcome, changes.limit(0)
+    if rows:
+        table.amend(conform(changes.drop("change"), spec.table, ntz(started)), "order_id", f"sync-{number}")
+    high = batch_high_watermark(table.read(), spec.incremental_column).first()["new_watermark"]
+    after = max(before, high) if high else before
+    if rows or after > before:
+        _save_watermark(wh, state, after, started, rows)
+    outcome = LoadOutcome(spec.source_table, rows, rows, 0, "success", None, before, after)
+    _audit(wh, outcome, started, time.monotonic() - clock)
+    return outcome, changes
+
+
 def _attempt(wh: Warehouse, spec: LoadSpec, now, audit_id: int | None, load: Callable[[], LoadOutcome | None]) -> LoadOutcome | None:
     """The outcome of ``load``; if it raises, a failed one with the error's text, audited."""
     clock = time.monotonic()

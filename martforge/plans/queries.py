@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import ntz
-from martforge.operators import audit, freshness, marts, order_reports, quality, reports, staging
+from martforge.operators import audit, freshness, marts, operations, order_reports, quality, reports, staging
 from martforge.operators.model_tests import reconcile_order_payments as _reconcile
 from martforge.plans.models import StarSchema
 from martforge.plans.upsert import latest_versions
@@ -241,6 +241,24 @@ def shipment_distances(spark, landing_dir):
     return order_reports.shipment_distances(_latest_orders(spark, landing_dir), s.stg_order_items, *[zone.table(t) for t in ("customers", "sellers", "geolocation")])
 
 
+def daily_operations(spark, landing_dir):
+    """Each calendar day: orders, their value, the 28-day value, and parcels on their way or overdue."""
+    s = schema_over(spark, landing_dir)
+    return operations.daily_operations(staging.stg_orders(_latest_orders(spark, landing_dir)), s.stg_order_items)
+
+
+def rows_missing_from_facts(spark, landing_dir):
+    """Landed lines, payments and reviews that no fact holds, with the reasons and the money involved."""
+    configure(spark)
+    zone = LandingZone(spark, landing_dir)
+    return operations.rows_missing_from_facts(*[zone.table(t) for t in ("orders", "order_items", "order_payments", "order_reviews")])
+
+
+def review_words(spark, landing_dir):
+    """Which words customers use more often in bad reviews than in others."""
+    return operations.review_words(schema_over(spark, landing_dir).stg_order_reviews)
+
+
 # ---- audit log reports --------------------------------------------------------
 AUDIT_LOG_FILE = "load_audit_log"
 

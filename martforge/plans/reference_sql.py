@@ -525,6 +525,59 @@ def _tests() -> dict[str, str]:
     }
 
 
+_LATEST_ORDERS = "(SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _loaded_at DESC) = 1)"
+_MOVING = ("order_delivered_carrier_date < d.ends AND (order_delivered_customer_date >= d.ends OR order_delivered_customer_date IS NULL "
+           "AND lower(trim(order_status, ' ')) = 'shipped')")
+
+STANDALONE["daily_operations"] = f"""
+    WITH latest AS (SELECT * FROM {_LATEST_ORDERS}),
+         priced AS (SELECT order_id, sum(CAST(round(price, 2) AS DECIMAL(12,2)) + CAST(round(freight_value, 2) AS DECIMAL(12,2))) AS value
+                    FROM order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND price >= 0 GROUP BY 1),
+         days AS (SELECT CAST(day AS DATE) AS day, day + INTERVAL 1 DAY AS ends FROM (SELECT unnest(generate_series(
+                    date_trunc('day', min(order_purchase_timestamp))::TIMESTAMP, max(order_purchase_timestamp), INTERVAL 1 DAY)) AS day FROM latest)),
+         sold AS (SELECT CAST(order_purchase_timestamp AS DATE) AS day, count(*) AS orders, sum(value) AS value FROM latest LEFT JOIN priced USING (order_id) GROUP BY 1),
+         moving AS (SELECT d.day, count(*) AS n, count(*) FILTER (WHERE order_estimated_delivery_date < d.ends) AS overdue
+                    FROM days d JOIN latest ON {_MOVING} GROUP BY 1)
+    SELECT day, coalesce(orders, 0), CAST(coalesce(value, 0) AS DECIMAL(28,2)),
+           CAST(sum(coalesce(value, 0)) OVER (ORDER BY day ROWS 27 PRECEDING) AS DECIMAL(28,2)), coalesce(n, 0), coalesce(overdue, 0)
+    FROM days LEFT JOIN sold USING (day) LEFT JOIN moving USING (day)"""
+
+STANDALONE["rows_missing_from_facts"] = """
+    SELECT * FROM (
+        SELECT 'order_items' AS table_name, order_id, CAST(order_item_id AS VARCHAR) AS record_id,
+               concat_ws('; ', CASE WHEN price IS NULL THEN 'price missing' END, CASE WHEN price < 0 THEN 'price negative' END,
+                         CASE WHEN NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id) THEN 'order unknown' END) AS reasons,
+               CAST(price AS DECIMAL(18,4)) AS amount FROM order_items i
+        UNION ALL
+        SELECT 'order_payments', order_id, CAST(payment_sequential AS VARCHAR),
+               concat_ws('; ', CASE WHEN payment_value IS NULL THEN 'value missing' END, CASE WHEN payment_value < 0 THEN 'value negative' END),
+               CAST(payment_value AS DECIMAL(18,4)) FROM order_payments
+        UNION ALL
+        SELECT 'order_reviews', order_id, review_id,
+               CASE WHEN review_score IS NULL THEN 'score missing' WHEN NOT regexp_full_match(CAST(review_score AS VARCHAR), '[1-5]') THEN 'score invalid' ELSE '' END,
+               NULL FROM order_reviews)
+    WHERE reasons <> ''"""
+
+STANDALONE["review_words"] = r"""
+    WITH said AS (SELECT row_number() OVER () AS i, CAST(review_score AS INTEGER) <= 2 AS low,
+                         nfc_normalize(lower(coalesce(review_comment_title, '') || ' ' || coalesce(review_comment_message, ''))) AS text
+                  FROM order_reviews WHERE order_id IS NOT NULL AND CAST(review_score AS INTEGER) BETWEEN 1 AND 5
+                    AND (review_comment_title IS NOT NULL OR review_comment_message IS NOT NULL)),
+         words AS (SELECT DISTINCT i, low, unnest(regexp_extract_all(text, '(?:\p{L}\p{M}*|\p{Nd})+')) AS word FROM said),
+         total AS (SELECT count(*) AS n, count(*) FILTER (WHERE low) AS l FROM said)
+    SELECT word, count(*), count(*) FILTER (WHERE low), CASE WHEN any_value(l) > 0 THEN (count(*) FILTER (WHERE low) / count(*)) / (any_value(l) / any_value(n)) END
+    FROM words, total GROUP BY word"""
+
+_ORDER_COLUMNS = ("order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, "
+                  "order_delivered_customer_date, order_estimated_delivery_date")
+
+STANDALONE["orders_history"] = f"""
+    WITH landed AS (SELECT {_ORDER_COLUMNS}, _loaded_at, row({_ORDER_COLUMNS}) AS now FROM shop_orders),
+         begun AS (SELECT * FROM landed WINDOW w AS (PARTITION BY order_id ORDER BY _loaded_at)
+                   QUALIFY row_number() OVER w = 1 OR now IS DISTINCT FROM lag(now) OVER w)
+    SELECT {_ORDER_COLUMNS}, _loaded_at, lead(_loaded_at) OVER w, lead(_loaded_at) OVER w IS NULL FROM begun WINDOW w AS (PARTITION BY order_id ORDER BY _loaded_at)"""
+
+
 def _daily_run(load_all: str, report: str) -> str:
     """The daily run at its default time over the export: after the load every refreshed
     table is fresh, so only the orders' newest stamp can age; tests see the same models."""

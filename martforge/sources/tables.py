@@ -86,6 +86,24 @@ class LandingTable(Folder):
         number = self.newest_history() if history is None else history
         _put(df.withColumns({HISTORY: F.lit(number), LOAD: F.lit(load)}), self.path, [HISTORY, LOAD])
 
+    def amend(self, df: DataFrame, key: str, load: str) -> None:
+        """Land ``df``, whose keys are unique and never null: a row takes the place of the stored one with its key, others form ``load``.
+
+        Only loads that hold a replaced row are rewritten, all in one write.
+        Rows of ``base`` can't be replaced.
+        """
+        number = self.newest_history()
+        path = f"{self.path}/{HISTORY}={number}"
+        names = self.schema.fieldNames()
+        if not self.fs.exists(path):
+            return self.land(df, load)
+        stored = self.spark.read.schema(T.StructType([*self.schema, T.StructField(LOAD, T.StringType())])).parquet(path)
+        places = stored.join(df.select(key), key, "left_semi").groupBy(key).agg(F.min(LOAD).alias(LOAD))
+        placed = df.join(places, key, "left").withColumn(LOAD, F.coalesce(LOAD, F.lit(load))).select(*names, LOAD)
+        touched = [r[0] for r in placed.select(LOAD).distinct().collect()]  # loads, not rows
+        kept = stored.where(F.col(LOAD).isin(touched)).join(df.select(key), key, "left_anti").select(*names, LOAD)
+        _put(kept.unionByName(placed).withColumn(HISTORY, F.lit(number)), self.path, [HISTORY, LOAD])
+
     def empty(self, history: int) -> None:
         """Start a history without rows, for which Spark would write no partition."""
         self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.path}/{HISTORY}={history}/{LOAD}=none")

@@ -10,6 +10,7 @@ from tests.conftest import data_dir
 COLUMNS = {
     "category_revenue_by_month": "category string, purchase_month date, lines bigint, distinct_orders bigint, merchandise_value decimal(22,2)",
     "customer_lifetime_value": "customer_unique_id string, orders bigint, order_value decimal(28,2), payment_value decimal(28,2), first_purchase_ts timestamp_ntz, last_purchase_ts timestamp_ntz",
+    "daily_operations": "calendar_date date, orders bigint, order_value decimal(28,2), value_28d decimal(28,2), in_transit bigint, overdue bigint",
     "delivery_days_quantiles": "customer_state string, delivered_orders bigint, p50_days int, p90_days int",
     "delivery_performance_by_state": "customer_state string, delivered_orders bigint, avg_delivery_days double, negative_days bigint, late_orders bigint",
     "distinct_buyers_by_month_approx": "purchase_month date, buyers double, orders bigint",
@@ -35,6 +36,8 @@ COLUMNS = {
     "revenue_late_rate_by_state_month": "customer_state string, purchase_month date, orders bigint, revenue decimal(28,2), late_orders bigint, late_rate double",
     "review_score_by_lateness": "was_late boolean, orders bigint, mean_score double, low_score_share double",
     "review_summary": "order_id string, avg_review_score double",
+    "review_words": "word string, reviews bigint, low_reviews bigint, low_lift double",
+    "rows_missing_from_facts": "table_name string, order_id string, record_id string, reasons string, amount decimal(18,4)",
     "run_summary": "source_table string, rows_loaded bigint, status string, run_finished_at timestamp_ntz",
     "seller_customer_state_flows": "seller_state string, customer_state string, lines bigint, merchandise_value decimal(22,2), same_state boolean",
     "seller_delivery_performance": "seller_id string, delivered_orders bigint, late_share double, avg_delivery_days double",
