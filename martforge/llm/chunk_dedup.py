@@ -1,14 +1,13 @@
 """Substring dedup: passages that several documents share, by content-defined chunks.
 
-A gear hash rolls over the bytes of a text.  Boundaries stand where it is
-smallest within a window, so they depend on the text around them alone: an
-insertion moves those near it and no others.  A chunk runs over three gaps
-between boundaries, one chunk from each boundary.  Chunks with the same digest
-in several documents mark a repeat; chunks that overlap or touch join into
-passages.
-
-No gap exceeds the window, so a shared passage of a few hundred bytes holds
-whole chunks wherever it stands.
+A gear hash rolls over the words of a text.  Boundaries stand where it is
+smallest within a few words, so they depend on the words around them alone: an
+insertion moves those near it and no others.  From each boundary a chunk runs to
+the last one within reach.  Chunks with the same digest in several documents
+show where they share text; there, every run of ``words`` words is compared, so
+a passage is found exactly if it has at least that many.
+
+Chunks are so long that each shared passage holds one whole, wherever it stands.
 """
 
 from __future__ import annotations
@@ -24,13 +23,40 @@ from pyspark.sql import types as T
 
 from martforge.llm.tables import fresh, numbered_rows, table, written
 
-WINDOW = 64
-GAPS = 3
-#: Bytes that chunks must cover for a passage to count, about half of one of
-#: 50 words: chunks begin and end some way inside the passage they lie in.
-COVERED = 150
+#: Words of the shortest passage to find.
+WORDS = 50
+#: Of so many boundary candidates in a row, the smallest becomes a boundary.
+WINDOW = 8
+#: Words that the rolling hash remembers.
+MEMORY = 4
 
-GEAR = np.random.default_rng(2024).integers(0, 1 << 32, 256, np.uint32)
+BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
+INVERSE = pow(BASE, -1, 1 << 64)
+
+Parts = tuple[np.ndarray, np.ndarray, np.ndarray]  # digest, start and end, in bytes
+
+
+class Words:
+    """The words of a text, where they lie in its UTF-8 bytes, and digests of any runs of them."""
+
+    def __init__(self, text: str | None):
+        data = (text or "").encode()
+        codes = np.frombuffer(data, np.uint8)
+        inside = np.concatenate([[False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]]).astype(np.int8)
+        steps = np.diff(inside)
+        self.start, self.end = np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
+        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, data.split()), np.uint64, len(self.start))
+        powers = np.full((2, len(self.start) + 1), [[BASE], [INVERSE]], np.uint64)
+        powers[:, 0] = 1
+        powers, self.back = np.cumprod(powers, axis=1)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * powers[:-1])])
+
+    def parts(self, first: np.ndarray, after: np.ndarray) -> Parts:
+        """The runs from word ``first`` to before ``after``; equal ones in a row, as in periodic text, are one."""
+        digests = ((self.sums[after] - self.sums[first]) * self.back[first]).view(np.int64)
+        new = (digests[1:] != digests[:-1]) | (first[1:] > after[:-1])
+        begins, ends = (np.concatenate(x) if len(digests) else slice(0) for x in (([True], new), (new, [True])))
+        return digests[begins], self.start[first[begins]].astype(np.int32), self.end[after[ends] - 1].astype(np.int32)
 
 
 def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -42,89 +68,124 @@ def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def boundaries(data: np.ndarray, window: int = WINDOW) -> np.ndarray:
-    """Where the chunks of a text (UTF-8 bytes) may begin or end; never inside a character."""
-    rolled = GEAR[data]
-    for step in (1, 2, 4, 8, 16):  # of the last 32 bytes, as a shift by one for each byte would leave it
-        rolled[step:] = rolled[step:] + (rolled[:-step] << np.uint32(step))
-    rolled[(data & 0xC0) == 0x80] = 0xFFFFFFFF
-    rolled = rolled[31:]  # before that, the hash knows less than 32 bytes
-    if len(rolled) < window:
+def boundaries(hashes: np.ndarray) -> np.ndarray:
+    """Words at which chunks may begin or end."""
+    rolled = hashes.copy()
+    for k in range(1, MEMORY):  # as a shift for each word would leave it
+        rolled[k:] += hashes[:-k] << np.uint64(64 // MEMORY * k)
+    rolled = rolled[MEMORY - 1 :]
+    if len(rolled) < WINDOW:
         return np.empty(0, np.int64)
-    least = _extreme(rolled, window, np.minimum)
-    pad = np.zeros(window - 1, np.uint32)
-    return np.flatnonzero(_extreme(np.concatenate([pad, least, pad]), window, np.maximum) == rolled) + 31
+    pad = np.zeros(WINDOW - 1, np.uint64)
+    least = _extreme(rolled, WINDOW, np.minimum)
+    return np.flatnonzero(_extreme(np.concatenate([pad, least, pad]), WINDOW, np.maximum) == rolled) + MEMORY - 1
+
 
+def chunks(text: str | None, words: int = WORDS) -> Parts:
+    """The chunks of a text.
+
+    The first boundary that a passage shares lies within its first MEMORY +
+    WINDOW words.  A chunk may reach so far that WINDOW more words still fit in.
+    """
+    held = Words(text)
+    at = boundaries(held.hashes)
+    longest = _longest(words)
+    until = at[np.searchsorted(at, at + longest, "right") - 1] if len(at) else at
+    whole = until - at > longest - WINDOW
+    return held.parts(at[whole], until[whole])
 
-def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, start and end (in bytes) of each chunk; equal ones in a row, as in periodic text, are one."""
-    data = (text or "").encode()
-    at = boundaries(np.frombuffer(data, np.uint8)) if len(data) >= 31 + WINDOW else np.empty(0, np.int64)
-    start, end = at[:-GAPS], at[GAPS:]
-    digests = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True)], np.uint64).view(np.int64)
-    new = digests[1:] != digests[:-1]
-    first, last = (np.concatenate(x) if len(digests) else slice(0) for x in (([True], new), (new, [True])))
-    return digests[first], start[first].astype(np.int32), end[last].astype(np.int32)
 
+def _longest(words: int) -> int:
+    return words - MEMORY - 2 * WINDOW + 2
 
-def joined_spans(spans: list[tuple[int, int]], covered: int) -> list[dict]:
-    """Spans that overlap or touch as one; short ones left out."""
+
+def runs(text: str | None, spans: list[dict], words: int = WORDS) -> Parts:
+    """Every run of ``words`` words that may hold one of the chunks in ``spans``."""
+    held = Words(text)
+    wanted = np.zeros(max(len(held.start) - words + 1, 0), bool)
+    for span in spans:
+        first, after = np.searchsorted(held.start, [span["start"], span["end"]])
+        wanted[max(first - words, 0) : after] = True
+    first = np.flatnonzero(wanted)
+    return held.parts(first, first + words)
+
+
+def joined_spans(spans: list[tuple[int, int]]) -> list[dict]:
+    """Spans that overlap or touch as one."""
     out: list[list[int]] = []
     for start, end in sorted(spans):
         if out and start <= out[-1][1]:
             out[-1][1] = max(out[-1][1], end)
         else:
             out.append([start, end])
-    return [{"start": a, "end": b} for a, b in out if b - a >= covered]
+    return [{"start": a, "end": b} for a, b in out]
 
 
 SPANS = "array<struct<start:int,end:int>>"
+PARTS = [("digest", pa.list_(pa.int64())), ("start", pa.list_(pa.int32())), ("end", pa.list_(pa.int32()))]
 
 
-def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", covered: int = COVERED) -> DataFrame:
-    """(id, repeated, later) for every row that shares a passage with another row.
+def _columns(parts: list[Parts]) -> list[pa.Array]:
+    return [pa.array([p[k] for p in parts], kind) for k, (_, kind) in enumerate(PARTS)]
 
-    Both are lists of byte ranges of the text in UTF-8.  ``repeated`` has every
-    shared passage, ``later`` those that an earlier row holds already, which can
-    go without loss.  Repeats within one text don't count.  Rows with the same
-    id, or none, are separate documents.  Null, empty and short texts share
-    nothing.  Other columns are ignored.
-    """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_field = rows.schema["id"]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [chunks(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([f[k] for f in found], t) for k, t in enumerate(kinds))], names=["id", "digest", "start", "end"])
-
-    kinds = [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
-    schema = T.StructType([id_field, T.StructField("digest", T.ArrayType(T.LongType())), *[T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("start", "end")]])
-    held = written(rows.mapInArrow(cut, schema).withColumn("row", F.monotonically_increasing_id()), "text-chunks")
-    shared = written(
-        held.select("row", F.explode("digest").alias("digest")).groupBy("digest").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-        .where("first < last").select("digest", "first"), "shared-chunks")
+def _shared(held: DataFrame, name: str) -> DataFrame:
+    """(row, repeated, later): where rows hold parts with a digest that other rows have too; ``held`` is a stored table."""
+    first = (
+        held.select("row", F.explode(F.array_distinct("digest")).alias("digest")).groupBy("digest")
+        .agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").select("digest", "first"))
     each = held.select("row", F.explode(F.arrays_zip("digest", "start", "end")).alias("c")).select("row", "c.*")
-    marks = each.join(shared, "digest").groupBy("row").agg(F.collect_list(F.struct("start", "end", (F.col("first") < F.col("row")).alias("later"))).alias("marks"))
+    marks = each.join(written(first, name), "digest").groupBy("row").agg(F.collect_list(F.struct("start", "end", (F.col("first") < F.col("row")).alias("later"))).alias("marks"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             repeated, later = [], []
             for marks in batch.column(1).to_pylist():
-                repeated.append(joined_spans([(m["start"], m["end"]) for m in marks], covered))
-                later.append(joined_spans([(m["start"], m["end"]) for m in marks if m["later"]], covered))
+                repeated.append(joined_spans([(m["start"], m["end"]) for m in marks]))
+                later.append(joined_spans([(m["start"], m["end"]) for m in marks if m["later"]]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(repeated, span), pa.array(later, span)], names=["row", "repeated", "later"])
 
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    found = marks.mapInArrow(join, f"row long, repeated {SPANS}, later {SPANS}").where(F.size("repeated") > 0)
+    return marks.mapInArrow(join, f"row long, repeated {SPANS}, later {SPANS}")
+
+
+def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
+    """(id, repeated, later) for every row that shares a passage of at least ``words`` (25 or more) words with another row.
+
+    Both are lists of byte ranges of the text in UTF-8.  ``repeated`` has every
+    shared passage, ``later`` those that an earlier row holds already, which can
+    go without loss.  Words lie between ASCII white space, whose kind and length
+    don't count.  Repeats within one text don't count.  Rows with the same id, or
+    none, are separate documents.  Null, empty and short texts share nothing.
+    Other columns are ignored.
+    """
+    if _longest(words) < WINDOW - 1:
+        raise ValueError(f"passages of {words} words are too short to hold a chunk")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    lists = [T.StructField("digest", T.ArrayType(T.LongType())), *[T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("start", "end")]]
+    names = [n for n, _ in PARTS]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, *_columns([chunks(t.as_py(), words) for t in batch.column(1)])], names=["id", "text", *names])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [runs(t.as_py(), spans.as_py(), words) for t, spans in zip(batch.column(1), batch.column(2), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *_columns(found)], names=["row", *names])
+
+    held = written(rows.mapInArrow(cut, T.StructType([*rows.schema, *lists])).withColumn("row", F.monotonically_increasing_id()), "text-chunks")
+    near = written(_shared(held, "shared-chunks").select("row", "repeated"), "near-passages")
+    there = held.select("row", "text").join(near, "row").mapInArrow(compare, T.StructType([T.StructField("row", T.LongType()), *lists]))
+    found = _shared(written(there, "word-runs"), "shared-runs")
     return held.select("row", "id").join(found, "row").drop("row")
 
 
-def drop_repeats(docs: DataFrame, *, text_col: str = "text", covered: int = COVERED) -> DataFrame:
+def drop_repeats(docs: DataFrame, *, text_col: str = "text", words: int = WORDS) -> DataFrame:
     """``docs`` with the same columns and rows; each shared passage stays in its first document alone."""
     later = fresh(docs.columns, "later")
     numbered, row = numbered_rows(docs)
-    found = repeated_passages(numbered, id_col=row, text_col=text_col, covered=covered).where(F.size("later") > 0)
+    found = repeated_passages(numbered, id_col=row, text_col=text_col, words=words).where(F.size("later") > 0)
     marked = numbered.join(written(found.select(F.col("id").alias(row), F.col("later").alias(later)), "later-passages"), row, "left")
     # Byte ranges never split a character, so each rest is valid text again.
     data, spans = F.encode(text_col, "UTF-8"), F.col(later)

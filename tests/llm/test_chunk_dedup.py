@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
-
-from martforge.llm.chunk_dedup import GEAR, boundaries, chunks, drop_repeats, repeated_passages, shared_passages
+from martforge.llm.chunk_dedup import Words, boundaries, chunks, drop_repeats, repeated_passages, shared_passages
 from martforge.llm.tables import table
 from tests.conftest import data_dir
 
@@ -18,18 +16,28 @@ def prose(n, letters="abcdefghijklmnoprstuvéß漢"):
 
 
 def test_boundaries_by_definition():
-    for text in (prose(80), "ab" * 200, "x" * 300, "short"):
-        data = text.encode()
-        h = [sum(int(GEAR[data[i - j]]) << j for j in range(32)) % (1 << 32) if data[i] & 0xC0 != 0x80 else 0xFFFFFFFF for i in range(31, len(data))]
-        expected = sorted({i + k + 31 for i in range(len(h) - 63) for k in range(64) if h[i + k] == min(h[i : i + 64])})
-        assert boundaries(np.frombuffer(data, np.uint8)).tolist() == expected
+    for text in (prose(80), "ab " * 200, "short", "one two three four five six seven eight nine ten eleven"):
+        hashes = Words(text).hashes
+        h = [sum(int(hashes[i - j]) << 16 * j for j in range(4)) % (1 << 64) for i in range(3, len(hashes))]
+        expected = sorted({i + k + 3 for i in range(len(h) - 7) for k in range(8) if h[i + k] == min(h[i : i + 8])})
+        assert boundaries(hashes).tolist() == expected
 
 
 def test_insertions_move_nearby_chunks_only():
     text = prose(3000)
     middle = len(text) // 2
-    before, after = (set(chunks(t)[0].tolist()) for t in (text, text[:middle] + "!inserted!" + text[middle:]))
-    assert len(before - after) <= 12
+    before, after = (set(chunks(t)[0].tolist()) for t in (text, text[:middle] + " inserted " + text[middle:]))
+    assert len(before) > 500 and len(before - after) <= 45
+
+
+def test_every_passage_holds_a_chunk():
+    """Whatever the length of its words and whatever surrounds it."""
+    for letters in ("ab", "abcdefghijklmnop", "ab"):
+        for size in (50, 51, 60):
+            for _ in range(150):
+                passage = " ".join("".join(rng.choice(letters) for _ in range(rng.randint(1, 4))) for _ in range(size))
+                a, b = (set(chunks(f"{prose(rng.randint(0, 40))} {passage}\n{prose(rng.randint(0, 40))}")[0].tolist()) for _ in range(2))
+                assert a & b
 
 
 def rows():
@@ -66,17 +74,18 @@ def test_passages_of_small_rows(spark, tmp_path):
 
 
 def test_passages_of_the_tables(spark):
-    """Against windows of 45 words in several documents (must be found) and of 12 (the rest must be left alone)."""
+    """Against every run of 50 words, compared as text."""
     folder = data_dir("sf0.01")
-    words = {r.doc_id: (r.text or "").split(" ") for r in table(spark, folder, "documents").collect()}
-
-    def sharing(size):
-        held = {}
-        for i, w in words.items():
-            for k in range(len(w) - size + 1):
-                held.setdefault(hash(tuple(w[k : k + size])), set()).add(i)
-        return set().union(*(ids for ids in held.values() if len(ids) > 1))
-
-    found = {r.doc_id for r in shared_passages(spark, folder).collect()}
-    assert len(sharing(52) - found) <= 0.02 * len(sharing(52))
-    assert found <= sharing(12)
+    texts = {r.doc_id: (r.text or "").encode() for r in table(spark, folder, "documents").collect()}
+    held, expected = {}, {}
+    for i, text in texts.items():
+        words = text.split()
+        for k in range(len(words) - 49):
+            held.setdefault(hash(tuple(words[k : k + 50])), set()).add(i)
+    for i, text in texts.items():
+        words = text.split()
+        shared = {w for k in range(len(words) - 49) if len(held[hash(tuple(words[k : k + 50]))]) > 1 for w in range(k, k + 50)}
+        if shared:
+            expected[i] = [words[w] for w in sorted(shared)]
+    found = {r.doc_id: [w for s in r.repeated for w in texts[r.doc_id][s.start : s.end].split()] for r in shared_passages(spark, folder).collect()}
+    assert expected and found == expected
