@@ -2,9 +2,9 @@
 
 The text around each licensing word is compressed alone and with each notice as
 a raw dictionary.  The more a notice saves, the more of its wording the text
-holds.  The words of every notice that could fit are then compared with the
-text's, and the one found is that with the fewest differences: a stray few at
-most, and none in the license's name or version.
+holds.  Going down that ranking, each notice's words are compared with the
+text's until one is confirmed: it may differ by a stray few words, and by none in
+the license's name or version.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from martforge.llm.tables import table
 
-#: Wording of common notices, by SPDX identifier.
+#: Wording of common notices, by SPDX identifier.  All BSD licenses open alike, so
+#: that opening has a name of its own; the last clause tells the one that has it.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -38,7 +39,8 @@ NOTICES = (
     ("LGPL-2.1-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
     ("LGPL-2.0-or-later", "under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("AGPL-3.0-or-later", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("LicenseRef-BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -115,17 +117,13 @@ class Scanner:
         renamed = any(a < end + (d > c) and b > start - (d > c) for _, a, b, c, d in steps for start, end in self.names[notice])
         return first, last, sum(max(b - a, d - c) for _, a, b, c, d in steps), changes, renamed
 
-    def fitting(self, words: list[str], cue: int) -> list[tuple]:
-        """(notice, first word, word after the last, number of differences, differences) of all notices that hold the cue."""
-        held, found = Counter(words), []
-        for k, counts in enumerate(self.counts):
-            stray = STRAY * len(self.words[k])
-            if sum(n - held[w] for w, n in counts.items() if n > held[w]) > stray:
-                continue  # so many of its words are missing
-            first, last, number, changes, renamed = self.compare(k, words)
-            if number <= stray and not renamed and first <= cue < last:
-                found.append((k, first, last, number, changes))
-        return found
+    def confirmed(self, notice: int, held: Counter, words: list[str], cue: int) -> tuple[int, int, list[str]] | None:
+        """First word, word after the last, and differences, if the words hold the notice and it holds the cue."""
+        stray = STRAY * len(self.words[notice])
+        if sum(n - held[w] for w, n in self.counts[notice].items() if n > held[w]) > stray:
+            return None  # so many of its words are missing
+        first, last, number, changes, renamed = self.compare(notice, words)
+        return (first, last, changes) if number <= stray and not renamed and first <= cue < last else None
 
     def find(self, text: str | None) -> list[tuple]:
         """Notices in a text; where licensing words stand close together and none is confirmed, the closest with its differences."""
@@ -148,19 +146,18 @@ class Scanner:
             places = [(start + w.start(), start + w.end()) for w in WORD.finditer(text[start : m.end() + self.reach])]
             words = [text[a:b].lower() for a, b in places]
             cue = next(i for i, (_, b) in enumerate(places) if b > m.start())
-            fitting = self.fitting(words, cue)
-            if fitting:
-                saved = self.saved(words, cue)
-                k, first, last, _, changes = min(fitting, key=lambda f: (f[3], -len(self.words[f[0]]), -saved[f[0]]))
+            saved, held = self.saved(words, cue), Counter(words)
+            ranking = sorted(range(len(saved)), key=lambda k: (-saved[k], -len(self.words[k])))
+            fits = ((k, self.confirmed(k, held, words, cue)) for k in ranking)
+            k, fit = next((f for f in fits if f[1]), (ranking[0], None))
+            if fit:
+                first, last, changes = fit
                 name, at = self.notices[k][0], places[last - 1][1]
                 found.append((places[first][0], at, name, name, saved[k], changes))
                 if blocks:
                     blocks[-1][2] = True
-            elif CUE.match(m[0]) and not blocks[-1][2]:
-                saved = self.saved(words, cue)
-                k = max(range(len(saved)), key=saved.__getitem__)
-                if not blocks[-1][3] or saved[k] > blocks[-1][3][1]:
-                    blocks[-1][3] = k, saved[k], words
+            elif CUE.match(m[0]) and not blocks[-1][2] and (not blocks[-1][3] or saved[k] > blocks[-1][3][1]):
+                blocks[-1][3] = k, saved[k], words
         for start, end, confirmed, closest in blocks:
             if closest and not confirmed:
                 k, saved, words = closest
@@ -178,7 +175,9 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
 
     A block with a licensing word but no known wording gives one row with a
     null license, the closest notice and what differs.  Null and empty texts
-    and texts without such words give no rows; repeated rows each give theirs.
+    and texts without such words give no rows, nor does an empty table; repeated
+    rows each give theirs.  Texts are read whole, however long.  Of notices that
+    save as much, the longest is compared first.
     Ranges count code points.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
