@@ -121,8 +121,8 @@ def _best_of_shelf(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query, point, score) of each query's best ``k + 1`` points in the lists it has selected.
 
-    ``lists`` is sorted.  ``smallest`` is a point's first id: it breaks ties, and
-    tells the replicas of a vector.
+    ``lists`` is sorted.  ``smallest`` is a point's first id, which breaks ties.
+    Replicas of a vector, one in each of several lists, count once.
     """
     owner, chosen = np.repeat(np.arange(len(selected)), [len(s) for s in selected]), np.concatenate(selected)
     found = []
@@ -139,7 +139,9 @@ def _best_of_shelf(
     order = np.lexsort((smallest[point], -score, query))
     query, point, score = query[order], point[order], score[order]
     new = np.ones(len(query), bool)
-    new[1:] = (query[1:] != query[:-1]) | (smallest[point[1:]] != smallest[point[:-1]])
+    same = (query[1:] == query[:-1]) & (smallest[point[1:]] == smallest[point[:-1]]) & (score[1:] == score[:-1])
+    same[same] = (held[point[1:][same]] == held[point[:-1][same]]).all(axis=1)
+    new[1:] = ~same
     query, point, score = query[new], point[new], score[new]
     near = np.arange(len(query)) - np.searchsorted(query, query) <= k
     return query[near], point[near], score[near]
@@ -194,11 +196,16 @@ def nearest(
     posted = posted.select("ids", "vector", F.explode("lists").alias("list"))
     asked = rows.where("query").select("id", "vector").distinct()
     asked = written(placed(asked, search_ratio, 8, None, False), "query-lists")
-    blocks = max(1, -(-asked.count() // share))
     width = max(1, share // (list_size * REPLICAS))  # lists on a shelf
     posted = posted.withColumn("shelf", F.floor(F.col("list") / width).cast("int"))
-    shares = posted.groupBy("shelf").agg(F.ceil(F.count("*") / share).cast("int").alias("shares"))
-    shares = F.broadcast(shares)  # a row for each shelf, of which there are MOST_LISTS at most
+    shelves = F.explode(F.array_distinct(F.transform("lists", lambda c: F.floor(c / width).cast("int"))))
+    asked = asked.select("id", "vector", "lists", shelves.alias("shelf"))
+
+    def counted(rows: DataFrame, into: str) -> DataFrame:
+        return rows.groupBy("shelf").agg(F.ceil(F.count("*") / share).cast("int").alias(into))
+
+    # Each shelf is cut by its own number of points and of queries.
+    cuts = F.broadcast(counted(posted, "shares").join(counted(asked, "blocks"), "shelf"))  # a row for each shelf, of which there are MOST_LISTS at most
 
     def numbers(upto: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), upto - 1))
@@ -206,11 +213,10 @@ def nearest(
     def dealt(key: str, parts: Column) -> Column:
         return F.pmod(F.xxhash64(key), parts).cast("int")
 
-    left = posted.join(shares, "shelf").select(
-        "ids", "vector", "list", "shelf", dealt("vector", F.col("shares")).alias("share"), numbers(F.lit(blocks)).alias("block"))
-    shelves = F.explode(F.array_distinct(F.transform("lists", lambda c: F.floor(c / width).cast("int"))))
-    right = asked.select("id", "vector", "lists", shelves.alias("shelf")).join(shares, "shelf").select(
-        "id", "vector", "lists", "shelf", numbers(F.col("shares")).alias("share"), dealt("id", F.lit(blocks)).alias("block"))
+    left = posted.join(cuts, "shelf").select(
+        "ids", "vector", "list", "shelf", dealt("vector", F.col("shares")).alias("share"), numbers(F.col("blocks")).alias("block"))
+    right = asked.join(cuts, "shelf").select(
+        "id", "vector", "lists", "shelf", numbers(F.col("shares")).alias("share"), dealt("id", F.col("blocks")).alias("block"))
     cell = ["shelf", "share", "block"]
 
     def compare(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:

@@ -50,6 +50,13 @@ def test_a_table_loaded_twice(spark):
     assert answers(nearest(frame, F.col("vec_id") % 10 == 0)) == brute(rows, lambda i: i % 10 == 0)
 
 
+def test_an_id_with_several_vectors(spark):
+    """Each of its vectors stands for itself, and so do the ids that share one."""
+    rows = [(1, [1.0, 2.0, 0.0, 1.0]), (1, [2.0, 1.0, 1.0, 0.0]), (2, [2.0, 1.0, 1.0, 0.0]), (3, [1.0, 2.0, 0.0, 1.0]), (4, [1.0, 1.0, 1.0, 1.0])]
+    got = answers(nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 4))
+    assert got == {4: [(1, 4.0), (2, 4.0), (3, 4.0)]}
+
+
 def test_recall_on_the_tables(spark):
     folder = data_dir("sf0.1")
     rows = table(spark, folder, "embeddings").select("vec_id", "embedding").collect()
