@@ -100,12 +100,13 @@ def _longest(words: int) -> int:
 
 
 def runs(text: str | None, spans: list[dict], words: int = WORDS) -> Parts:
-    """Every run of ``words`` words that may hold one of the chunks in ``spans``."""
+    """Every run of ``words`` words that may hold one of the chunks in ``spans``, as each shared one does."""
     held = Words(text)
     wanted = np.zeros(max(len(held.start) - words + 1, 0), bool)
     for span in spans:
         first, after = np.searchsorted(held.start, [span["start"], span["end"]])
-        wanted[max(first - words, 0) : after] = True
+        shortest = _longest(words) - WINDOW + 1
+        wanted[max(first + shortest - words, 0) : after - shortest + 1] = True
     first = np.flatnonzero(wanted)
     return held.parts(first, first + words)
 
