@@ -8,6 +8,10 @@ show where they share text; there, every run of ``words`` words is compared, so
 a passage is found exactly if it has at least that many.
 
 Chunks are so long that each shared passage holds one whole, wherever it stands.
+
+Copies would have the same runs compared over and over.  So runs are also taken
+in blocks, from one boundary to the next: of the documents that hold the same
+block, only the first has its runs compared, and the others follow it.
 """
 
 from __future__ import annotations
@@ -25,15 +29,16 @@ from martforge.llm.tables import fresh, numbered_rows, table, written
 
 #: Words of the shortest passage to find.
 WORDS = 50
-#: Of so many boundary candidates in a row, the smallest becomes a boundary.
-WINDOW = 8
+#: Of so many boundary candidates in a row, the smallest becomes a boundary of blocks.
+BLOCK = 32
 #: Words that the rolling hash remembers.
 MEMORY = 4
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
 INVERSE = pow(BASE, -1, 1 << 64)
 
-Parts = tuple[np.ndarray, np.ndarray, np.ndarray]  # digest, start and end, in bytes
+#: Digests of parts, and from which word to before which other the runs begin that belong to each.
+Parts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Words:
@@ -42,73 +47,121 @@ class Words:
     def __init__(self, text: str | None):
         data = (text or "").encode()
         codes = np.frombuffer(data, np.uint8)
-        inside = np.concatenate([[False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]]).astype(np.int8)
-        steps = np.diff(inside)
-        self.start, self.end = np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
+        self.start, self.end = _stretches((codes != 32) & ((codes < 9) | (codes > 13)))
         self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, data.split()), np.uint64, len(self.start))
         powers = np.full((2, len(self.start) + 1), [[BASE], [INVERSE]], np.uint64)
         powers[:, 0] = 1
         powers, self.back = np.cumprod(powers, axis=1)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * powers[:-1])])
 
-    def parts(self, first: np.ndarray, after: np.ndarray) -> Parts:
-        """The runs from word ``first`` to before ``after``; equal ones in a row, as in periodic text, are one."""
-        digests = ((self.sums[after] - self.sums[first]) * self.back[first]).view(np.int64)
+    def digests(self, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return ((self.sums[after] - self.sums[first]) * self.back[first]).view(np.int64)
+
+    def parts(self, first: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Digests of the parts from word ``first`` to before ``after``, and the first and last part that each stands for.
+
+        Equal parts in a row, as in periodic text, are one.
+        """
+        digests = self.digests(first, after)
         new = (digests[1:] != digests[:-1]) | (first[1:] > after[:-1])
-        begins, ends = (np.concatenate(x) if len(digests) else slice(0) for x in (([True], new), (new, [True])))
-        return digests[begins], self.start[first[begins]].astype(np.int32), self.end[after[ends] - 1].astype(np.int32)
+        begins, ends = (np.flatnonzero(np.concatenate(x)) if len(digests) else np.empty(0, np.int64) for x in (([True], new), (new, [True])))
+        return digests[begins], begins, ends
+
+
+def _stretches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches of true values begin, and where they are over."""
+    steps = np.diff(np.concatenate([[False], mask, [False]]).astype(np.int8))
+    return np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
+
+
+def _covered(size: int, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places lie in one of the ranges."""
+    steps = np.zeros(size + 1, np.int64)
+    np.add.at(steps, first, 1)
+    np.subtract.at(steps, after, 1)
+    return np.cumsum(steps[:-1]) > 0
 
 
 def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """The smallest or largest of each ``width`` (a power of two) consecutive values."""
-    step = 1
-    while step < width:
+    """The smallest or largest of each ``width`` consecutive values."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
         values = pick(values[:-step], values[step:])
-        step *= 2
+        have += step
     return values
 
 
-def boundaries(hashes: np.ndarray) -> np.ndarray:
-    """Words at which chunks may begin or end."""
+def boundaries(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Words at which parts may begin or end: the smallest of any ``window`` candidates in a row."""
     rolled = hashes.copy()
     for k in range(1, MEMORY):  # as a shift for each word would leave it
         rolled[k:] += hashes[:-k] << np.uint64(64 // MEMORY * k)
     rolled = rolled[MEMORY - 1 :]
-    if len(rolled) < WINDOW:
+    if len(rolled) < window:
         return np.empty(0, np.int64)
-    pad = np.zeros(WINDOW - 1, np.uint64)
-    least = _extreme(rolled, WINDOW, np.minimum)
-    return np.flatnonzero(_extreme(np.concatenate([pad, least, pad]), WINDOW, np.maximum) == rolled) + MEMORY - 1
+    pad = np.zeros(window - 1, np.uint64)
+    least = _extreme(rolled, window, np.minimum)
+    return np.flatnonzero(_extreme(np.concatenate([pad, least, pad]), window, np.maximum) == rolled) + MEMORY - 1
 
 
-def chunks(text: str | None, words: int = WORDS) -> Parts:
-    """The chunks of a text.
+def chunks(held: Words, words: int = WORDS) -> Parts:
+    """The chunks of a text; the runs of a chunk are those that hold it whole.
 
     The first boundary that a passage shares lies within its first MEMORY +
-    WINDOW words.  A chunk may reach so far that WINDOW more words still fit in.
+    window words.  A chunk may reach so far that a window more still fits in.
     """
-    held = Words(text)
-    at = boundaries(held.hashes)
-    longest = _longest(words)
+    window = words // 4
+    longest = words - MEMORY - 2 * window + 2
+    at = boundaries(held.hashes, window)
     until = at[np.searchsorted(at, at + longest, "right") - 1] if len(at) else at
-    whole = until - at > longest - WINDOW
-    return held.parts(at[whole], until[whole])
+    whole = until - at > longest - window
+    at, until = at[whole], until[whole]
+    digests, begins, ends = held.parts(at, until)
+    runs = len(held.start) - words + 1
+    return digests, np.maximum(until[begins] - words, 0), np.minimum(at[ends] + 1, runs)
+
+
+def blocks(held: Words, words: int = WORDS) -> Parts:
+    """The runs of ``words`` words in blocks, from one boundary to the next."""
+    runs = len(held.start) - words + 1
+    at = boundaries(held.hashes, BLOCK)
+    first = np.concatenate([[0], at[at < runs]])
+    after = np.append(first[1:], runs)
+    digests, begins, ends = held.parts(first, after + words - 1)
+    return digests, first[begins], after[ends]
 
 
-def _longest(words: int) -> int:
-    return words - MEMORY - 2 * WINDOW + 2
+def parts(held: Words, words: int = WORDS) -> tuple[Parts, int]:
+    """Chunks and then blocks, and the number of chunks; none where not even one run fits in."""
+    if len(held.start) < words:
+        return (np.empty(0, np.int64),) * 3, 0
+    own = chunks(held, words)
+    return tuple(map(np.concatenate, zip(own, blocks(held, words), strict=True))), len(own[0])
 
 
-def runs(text: str | None, spans: list[dict], words: int = WORDS) -> Parts:
-    """Every run of ``words`` words that may hold one of the chunks in ``spans``, as each shared one does."""
+def runs(text: str | None, shared: list[int], words: int = WORDS) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], list[dict]]:
+    """Digests, starts and ends of the runs of ``words`` words to compare, and what shared blocks tell already, as spans with their ``kind``.
+
+    ``shared`` has twice the place of each shared part, and 1 more where an earlier
+    row holds it.  Any run that other rows share holds a shared chunk.  Runs in a
+    block that an earlier row has needn't be compared.
+    """
     held = Words(text)
-    wanted = np.zeros(max(len(held.start) - words + 1, 0), bool)
-    for span in spans:
-        first, after = np.searchsorted(held.start, [span["start"], span["end"]])
-        shortest = _longest(words) - WINDOW + 1
-        wanted[max(first + shortest - words, 0) : after - shortest + 1] = True
-    first = np.flatnonzero(wanted)
-    return held.parts(first, first + words)
+    (_, first, after), own = parts(held, words)
+    at, before = np.divmod(np.array(shared), 2)
+    block = at >= own
+    picks = at[~block], at[block & (before == 1)], at[block & (before == 0)]
+    wanted, earlier, later = (_covered(len(held.start) - words + 1, first[p], after[p]) for p in picks)
+    left = np.flatnonzero(wanted & ~earlier)
+    if later.any():  # the text may hold the same run once more, in a block that no other row has
+        digests = held.digests(left, left + words)
+        later[left[np.isin(digests, digests[later[left]])]] = True
+    told = [
+        {"start": held.start[a], "end": held.end[b + words - 2], "kind": kind}
+        for mask, kind in ((earlier, EARLIER), (later, LATER)) for a, b in zip(*_stretches(mask), strict=True)]
+    digests, begins, ends = held.parts(left, left + words)
+    return (digests, held.start[left[begins]], held.end[left[ends] + words - 1]), told
 
 
 def joined_spans(spans: list[tuple[int, int]]) -> list[dict]:
@@ -122,32 +175,32 @@ def joined_spans(spans: list[tuple[int, int]]) -> list[dict]:
     return [{"start": a, "end": b} for a, b in out]
 
 
-SPANS = "array<struct<start:int,end:int>>"
-PARTS = [("digest", pa.list_(pa.int64())), ("start", pa.list_(pa.int32())), ("end", pa.list_(pa.int32()))]
+SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
+#: Kinds of shared spans: an earlier row holds them, or later ones alone.
+EARLIER, LATER = range(2)
 
-def _columns(parts: list[Parts]) -> list[pa.Array]:
-    return [pa.array([p[k] for p in parts], kind) for k, (_, kind) in enumerate(PARTS)]
 
+def _first_rows(held: DataFrame, name: str) -> DataFrame:
+    """(digest, first): every digest that several rows of a stored table hold, and the first of them."""
+    each = held.select("row", F.explode(F.array_distinct("digest")).alias("digest"))
+    rows = each.groupBy("digest").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    return written(rows.where("first < last").select("digest", "first"), name)
 
-def _shared(held: DataFrame, name: str) -> DataFrame:
-    """(row, repeated, later): where rows hold parts with a digest that other rows have too; ``held`` is a stored table."""
-    first = (
-        held.select("row", F.explode(F.array_distinct("digest")).alias("digest")).groupBy("digest")
-        .agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").select("digest", "first"))
-    each = held.select("row", F.explode(F.arrays_zip("digest", "start", "end")).alias("c")).select("row", "c.*")
-    marks = each.join(written(first, name), "digest").groupBy("row").agg(F.collect_list(F.struct("start", "end", (F.col("first") < F.col("row")).alias("later"))).alias("marks"))
 
+def _joined(marks: DataFrame) -> DataFrame:
+    """(row, repeated, later): the (row, start, end, kind) marks of each row as joined spans."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             repeated, later = [], []
             for marks in batch.column(1).to_pylist():
                 repeated.append(joined_spans([(m["start"], m["end"]) for m in marks]))
-                later.append(joined_spans([(m["start"], m["end"]) for m in marks if m["later"]]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(repeated, span), pa.array(later, span)], names=["row", "repeated", "later"])
+                later.append(joined_spans([(m["start"], m["end"]) for m in marks if m["kind"] == EARLIER]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.list_(SPAN)) for x in (repeated, later))], names=["row", "repeated", "later"])
 
-    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    return marks.mapInArrow(join, f"row long, repeated {SPANS}, later {SPANS}")
+    gathered = marks.groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind")).alias("marks"))
+    spans = "array<struct<start:int,end:int>>"
+    return gathered.mapInArrow(join, f"row long, repeated {spans}, later {spans}")
 
 
 def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
@@ -160,25 +213,32 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     none, are separate documents.  Null, empty and short texts share nothing.
     Other columns are ignored.
     """
-    if _longest(words) < WINDOW - 1:
+    if words < 25:
         raise ValueError(f"passages of {words} words are too short to hold a chunk")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lists = [T.StructField("digest", T.ArrayType(T.LongType())), *[T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("start", "end")]]
-    names = [n for n, _ in PARTS]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, *_columns([chunks(t.as_py(), words) for t in batch.column(1)])], names=["id", "text", *names])
+            digests = pa.array([parts(Words(t.as_py()), words)[0][0] for t in batch.column(1)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, digests], names=["id", "text", "digest"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [runs(t.as_py(), spans.as_py(), words) for t, spans in zip(batch.column(1), batch.column(2), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *_columns(found)], names=["row", *names])
-
-    held = written(rows.mapInArrow(cut, T.StructType([*rows.schema, *lists])).withColumn("row", F.monotonically_increasing_id()), "text-chunks")
-    near = written(_shared(held, "shared-chunks").select("row", "repeated"), "near-passages")
-    there = held.select("row", "text").join(near, "row").mapInArrow(compare, T.StructType([T.StructField("row", T.LongType()), *lists]))
-    found = _shared(written(there, "word-runs"), "shared-runs")
+            found = [runs(text.as_py(), shared.as_py(), words) for text, shared in zip(batch.column(1), batch.column(2), strict=True)]
+            lists = [pa.array([x[k] for x, _ in found], pa.list_(kind)) for k, kind in enumerate((pa.int64(), pa.int32(), pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists, pa.array([t for _, t in found], told)], names=["row", "digest", "start", "end", "told"])
+
+    told = pa.list_(pa.struct([*SPAN, ("kind", pa.int32())]))
+    cuts = rows.mapInArrow(cut, T.StructType([*rows.schema, T.StructField("digest", T.ArrayType(T.LongType()))]))
+    held = written(cuts.withColumn("row", F.monotonically_increasing_id()), "text-parts")
+    before = F.col("first") < F.col("row")
+    places = held.select("row", F.posexplode("digest").alias("at", "digest")).join(_first_rows(held, "shared-parts"), "digest")
+    shared = places.groupBy("row").agg(F.collect_list(F.col("at") * 2 + before.cast("int")).alias("shared"))
+    there = held.select("row", "text").join(written(shared, "places"), "row")
+    compared = written(there.mapInArrow(compare, "row long, digest array<long>, start array<int>, end array<int>, told array<struct<start:int,end:int,kind:int>>"), "word-runs")
+    each = compared.select("row", F.explode(F.arrays_zip("digest", "start", "end")).alias("run")).select("row", "run.*")
+    marks = each.join(_first_rows(compared, "shared-runs"), "digest").select("row", "start", "end", F.when(before, EARLIER).otherwise(LATER).alias("kind"))
+    found = _joined(marks.unionByName(compared.select("row", F.inline("told"))))
     return held.select("row", "id").join(found, "row").drop("row")
 
 

@@ -20,13 +20,13 @@ def test_boundaries_by_definition():
         hashes = Words(text).hashes
         h = [sum(int(hashes[i - j]) << 16 * j for j in range(4)) % (1 << 64) for i in range(3, len(hashes))]
         expected = sorted({i + k + 3 for i in range(len(h) - 7) for k in range(8) if h[i + k] == min(h[i : i + 8])})
-        assert boundaries(hashes).tolist() == expected
+        assert boundaries(hashes, 8).tolist() == expected
 
 
 def test_insertions_move_nearby_chunks_only():
-    text = prose(3000)
+    text = prose(4000)
     middle = len(text) // 2
-    before, after = (set(chunks(t)[0].tolist()) for t in (text, text[:middle] + " inserted " + text[middle:]))
+    before, after = (set(chunks(Words(t))[0].tolist()) for t in (text, text[:middle] + " inserted " + text[middle:]))
     assert len(before) > 500 and len(before - after) <= 45
 
 
@@ -36,7 +36,7 @@ def test_every_passage_holds_a_chunk():
         for size in (50, 51, 60):
             for _ in range(150):
                 passage = " ".join("".join(rng.choice(letters) for _ in range(rng.randint(1, 4))) for _ in range(size))
-                a, b = (set(chunks(f"{prose(rng.randint(0, 40))} {passage}\n{prose(rng.randint(0, 40))}")[0].tolist()) for _ in range(2))
+                a, b = (set(chunks(Words(f"{prose(rng.randint(0, 40))} {passage}\n{prose(rng.randint(0, 40))}"))[0].tolist()) for _ in range(2))
                 assert a & b
 
 
@@ -73,10 +73,8 @@ def test_passages_of_small_rows(spark, tmp_path):
     assert repeated_passages(docs.limit(0)).collect() == []
 
 
-def test_passages_of_the_tables(spark):
-    """Against every run of 50 words, compared as text."""
-    folder = data_dir("sf0.01")
-    texts = {r.doc_id: (r.text or "").encode() for r in table(spark, folder, "documents").collect()}
+def shared_words(texts):
+    """For each text, its words in runs of 50 that others have too, and in runs that earlier ones have."""
     held, expected = {}, {}
     for i, text in texts.items():
         words = text.split()
@@ -84,8 +82,37 @@ def test_passages_of_the_tables(spark):
             held.setdefault(hash(tuple(words[k : k + 50])), set()).add(i)
     for i, text in texts.items():
         words = text.split()
-        shared = {w for k in range(len(words) - 49) if len(held[hash(tuple(words[k : k + 50]))]) > 1 for w in range(k, k + 50)}
-        if shared:
-            expected[i] = [words[w] for w in sorted(shared)]
-    found = {r.doc_id: [w for s in r.repeated for w in texts[r.doc_id][s.start : s.end].split()] for r in shared_passages(spark, folder).collect()}
-    assert expected and found == expected
+        sharing = [held[hash(tuple(words[k : k + 50]))] for k in range(len(words) - 49)]
+        repeated, later = ({w for k, ids in enumerate(sharing) if test(ids) for w in range(k, k + 50)} for test in (lambda ids: len(ids) > 1, lambda ids: min(ids) < i))
+        if repeated:
+            expected[i] = [words[w] for w in sorted(repeated)], [words[w] for w in sorted(later)]
+    return expected
+
+
+def found_words(rows, texts):
+    return {r[0]: tuple([w for s in spans for w in texts[r[0]][s.start : s.end].split()] for spans in (r.repeated, r.later)) for r in rows}
+
+
+def test_copies_with_changes(spark, tmp_path):
+    """Whole and changed copies, texts that repeat themselves, and pieces of both in other texts."""
+    base, loop = prose(400).split(), prose(130)
+    texts = [" ".join(base)] * 3 + [f"{loop} {prose(7)} {loop}", f"{prose(20)} {loop}", f"{loop} {prose(3)} {loop} {loop}"]
+    for _ in range(40):
+        copy = base.copy()
+        for _ in range(rng.randint(0, 6)):
+            copy[rng.randrange(400)] = prose(rng.randint(0, 3))
+        a, b = sorted(rng.sample(range(401), 2))
+        texts += [" ".join(copy), " ".join([prose(rng.randint(0, 60)), *base[a:b], prose(9), *copy[a // 2 : b]])]
+    rng.shuffle(texts)
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    data = dict(enumerate(t.encode() for t in texts))
+    assert found_words(repeated_passages(spark.read.parquet(str(tmp_path / "docs"))).collect(), data) == shared_words(data)
+
+
+def test_passages_of_the_tables(spark):
+    """Against every run of 50 words, compared as text."""
+    folder = data_dir("sf0.01")
+    texts = {r.doc_id: (r.text or "").encode() for r in table(spark, folder, "documents").collect()}
+    expected = shared_words(texts)
+    found = found_words(shared_passages(spark, folder).collect(), texts)
+    assert expected and {i: r for i, (r, _) in found.items()} == {i: r for i, (r, _) in expected.items()}
