@@ -35,6 +35,8 @@ LISTED = 2000
 INSIDE = 80
 #: Words counted together in a task.
 BATCH_WORDS = 1 << 21
+#: Counts handed to Spark at a time.
+BATCH_COUNTS = 1 << 16
 #: Bits of a bitmap (16 MB).
 BITS = 1 << 27
 
@@ -90,7 +92,7 @@ def bitmap(phrases: DataFrame) -> np.ndarray:
 def _phrases(words: np.ndarray, valid: np.ndarray, size: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct phrases that start where ``valid`` says, as word numbers, and their counts."""
     start, width = np.flatnonzero(valid), int(words.max(initial=0)) + 1
-    code = words[start]
+    code = words[start].astype(np.int64)
     for k in range(1, size):
         if k > 1:
             code = np.unique(code, return_inverse=True)[1]
@@ -99,17 +101,22 @@ def _phrases(words: np.ndarray, valid: np.ndarray, size: int) -> tuple[list[np.n
     return [words[start[first] + k] for k in range(size)], counts
 
 
-def count_phrases(docs: DataFrame, size: int, often: int, parts: np.ndarray | None = None, heads: np.ndarray | None = None, tails: np.ndarray | None = None) -> DataFrame:
+def count_phrases(
+    docs: DataFrame, size: int, often: int, parts: np.ndarray | None = None,
+    heads: np.ndarray | None = None, tails: np.ndarray | None = None, inner: np.ndarray | None = None,
+) -> DataFrame:
     """(lang, phrase, n) of phrases of ``size`` words that occur ``often``.
 
-    With bitmaps, only those whose two parts of one word less are both in
-    ``parts``, and either the first of them in ``heads`` or the second in ``tails``.
+    With bitmaps, only those whose words (of pairs) or pairs of neighbours (of
+    longer phrases) are all in ``parts``, and whose first words but one are in
+    ``heads`` or last words but one in ``tails``.  With ``inner``, they must be in
+    both, or either of the two in ``inner``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((parts, heads, tails))
+    shared = docs.sparkSession.sparkContext.broadcast((parts, heads, tails, inner))
 
-    def counted(lang: str, words: np.ndarray, numbers: Numbers) -> pa.RecordBatch:
+    def counted(lang: str, words: np.ndarray, numbers: Numbers) -> Iterator[pa.RecordBatch]:
         spelled = list(numbers)
-        parts, heads, tails = shared.value
+        parts, heads, tails, inner = shared.value
         valid = np.ones(max(len(words) - size + 1, 0), bool)
         end = numbers.get(b".", -1)
         for k in range(size):
@@ -117,15 +124,24 @@ def count_phrases(docs: DataFrame, size: int, often: int, parts: np.ndarray | No
         if parts is not None:
             hashes = _word_hashes(lang, spelled)[words]
             below = _joined([hashes[k : k + len(valid) + 1] for k in range(size - 1)])
-            known = _in_bitmap(parts, below)
-            valid &= known[:-1] & known[1:]
+            known = _in_bitmap(parts, below if size < 4 else _joined([hashes[:-1], hashes[1:]]))
+            del hashes
+            for k in range(2 if size < 4 else size - 1):
+                valid &= known[k : k + len(valid)]
             if heads is not None:
-                valid &= _in_bitmap(heads, below[:-1]) | _in_bitmap(tails, below[1:])
+                head, tail = _in_bitmap(heads, below[:-1]), _in_bitmap(tails, below[1:])
+                if inner is None:
+                    valid &= head | tail
+                else:
+                    within = _in_bitmap(inner, below)
+                    valid &= head & tail | within[:-1] | within[1:]
+            del below
         found, counts = _phrases(words, valid, size)
         pool = pa.array([w.decode() for w in spelled], pa.string())
-        columns = [pool.take(pa.array(f)) for f in found]
-        phrase = pc.binary_join_element_wise(*columns, " ") if size > 1 else columns[0]
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), phrase, pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
+        for at in range(0, len(counts), BATCH_COUNTS):
+            columns = [pool.take(pa.array(f[at : at + BATCH_COUNTS])) for f in found]
+            phrase = pc.binary_join_element_wise(*columns, " ") if size > 1 else columns[0]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), phrase, pa.array(counts[at : at + BATCH_COUNTS], pa.int64())], names=["lang", "phrase", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[str, Numbers] = {}
@@ -136,13 +152,13 @@ def count_phrases(docs: DataFrame, size: int, often: int, parts: np.ndarray | No
                 words = pieces(text.as_py())
                 if total + len(words) > BATCH_WORDS:
                     for k, own in held.items():
-                        yield counted(k, np.concatenate(own), numbers[k])
+                        yield from counted(k, np.concatenate(own), numbers[k])
                     numbers, held, total = {}, {}, 0
                 number = numbers.setdefault(lang, Numbers())
-                held.setdefault(lang, []).append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
+                held.setdefault(lang, []).append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
                 total += len(words)
         for k, own in held.items():
-            yield counted(k, np.concatenate(own), numbers[k])
+            yield from counted(k, np.concatenate(own), numbers[k])
 
     found = docs.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return written(found.where(F.col("n") >= often), f"phrases-of-{size}")
@@ -224,17 +240,19 @@ def collocations(
         found = written(_level(kept, listed), "phrase-levels")
         if level.join(found, "lang", "left_anti").isEmpty():
             break
-        reach *= 4
+        reach *= 16  # each turn reads all texts again
 
     # Pairs alone already fill the list down to this level, so nothing below it can enter.
     counts = words.unionByName(pairs).unionByName(triples)
+    # A phrase of four that can't enter still drops a triple that would, even if its other triple never was counted.
     grown = written(_bounded(triples, words), "bounded-triples")
-    quads = count_phrases(rows, 4, often, bitmap(triples), bitmap(_reaching(grown, found, "head")), bitmap(_reaching(grown, found, "tail")))
-    longer = _surviving(scored(triples, counts, 3), quads, inside).unionByName(scored(quads, counts, 4))
+    entering = written(_reaching(scored(triples, counts, 3), found, "score"), "scored-triples")
+    quads = count_phrases(rows, 4, often, parts, bitmap(_reaching(grown, found, "head")), bitmap(_reaching(grown, found, "tail")), bitmap(entering))
+    longer = _surviving(entering, quads, inside).unionByName(scored(quads, counts, 4))
     ranked = _reaching(kept.unionByName(longer), found, "score")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     top = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= listed)
-    return top.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return top.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def frequent_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -60,6 +60,27 @@ def test_phrases_equal_brute_force(spark, monkeypatch, listed, often):
     assert got == brute_force(docs, often, listed, 80)
 
 
+def test_phrase_mostly_inside_a_longer_one_of_common_words_is_left_out(spark):
+    """"because of zorblax" only occurs before "the"; "of zorblax the" binds too loosely to be looked for by itself."""
+    docs = [("because of zorblax the", "aa")] * 10 + [("of", "aa"), ("the", "aa")] * 500
+    docs += [(f"{pair}. {pair[:2]}. {pair[-2:]}", "aa") for pair in ("ka lo", "mi nu", "pe ra") for _ in range(10)]
+    df = spark.createDataFrame([(k, *d, 1, "x") for k, d in enumerate(docs)], DOCS).repartition(2)
+    got = sorted(tuple(r) for r in c.collocations(df, often=5, listed=1).collect())
+    assert got == brute_force(docs, 5, 1, 80)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_phrases_between_common_words_equal_brute_force(spark, seed):
+    """Rare words stand among very common ones, so only some phrases of three reach the level."""
+    rng = random.Random(seed)
+    common, rare = ["of", "the", "to", "in"], [f"w{k}" for k in range(60)]
+    phrases = [" ".join(rng.choice(common if rng.random() < 0.5 else rare) for _ in range(rng.randint(3, 5))) for _ in range(60)]
+    docs = [(" ".join(rng.choice(phrases) if rng.random() < 0.4 else rng.choice(common) for _ in range(30)), "aa") for _ in range(400)]
+    df = spark.createDataFrame([(k, *d, 1, "x") for k, d in enumerate(docs)], DOCS).repartition(2)
+    got = sorted(tuple(r) for r in c.collocations(df, often=5, listed=12).collect())
+    assert got == brute_force(docs, 5, 12, 80)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, other = 9_000_000_000_000_001, 9_000_000_000_000_007
     row = spark.range(1).select(c._ratio(c.F.lit(a), c.F.lit(a + other)).alias("s")).first()
