@@ -24,9 +24,18 @@ def not_null_failures(df: DataFrame, model: str, columns: list[str]) -> DataFram
     return counts.select(F.inline(F.array(*rows)))
 
 
+def _compact(df: DataFrame, column: str) -> list[Column]:
+    """Columns that tell the values of ``column`` apart: lower-case hex text as its bytes, half as long, other values as they are."""
+    value = F.col(column)
+    if dict(df.dtypes)[column] != "string":
+        return [value]
+    is_hex = F.lower(F.hex(F.unhex(value))).eqNullSafe(value)
+    return [F.when(is_hex, F.unhex(value)).alias("_bytes"), F.when(~is_hex, value).alias("_text")]
+
+
 def unique_failures(df: DataFrame, model: str, column: str) -> DataFrame:
     """Distinct non-NULL values of ``column`` that occur in two or more rows."""
-    dup = df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
+    dup = df.where(F.col(column).isNotNull()).groupBy(*_compact(df, column)).count().where(F.col("count") > 1)
     return dup.agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(model).alias("model"), F.lit(column).alias("column_name"), "failures"
     )

@@ -21,13 +21,15 @@ from martforge.sources.files import FileSystem
 
 HISTORY, LOAD = "_history", "_load"
 PART = "_part"
+#: Hex ids and keys fill most of the tables; Spark's default codec can't shorten them.
+CODEC = "zstd"
 
 _appending = threading.Lock()  # Spark can't commit two appends to one folder at a time
 
 
 def _put(df: DataFrame, path: str, partitions: list[str]) -> None:
     """Replace the partitions that ``df`` has rows for."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path, compression=CODEC)
 
 
 class Folder:
@@ -56,11 +58,11 @@ class Folder:
         return base if own is None else base.unionByName(own)
 
     def replace(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path, compression=CODEC)
 
     def append(self, df: DataFrame) -> None:
         with _appending:
-            df.write.mode("append").parquet(self.path)
+            df.write.mode("append").parquet(self.path, compression=CODEC)
 
 
 class LandingTable(Folder):
