@@ -20,9 +20,11 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,18 +44,65 @@ LOST = 0.01
 
 SLOTS = 1 << 18  # hashed features of each view
 KNOWN_WORDS = 400_000  # that a worker remembers
+TEXTS = 256  # handled at a time
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 Features = tuple[np.ndarray, np.ndarray]  # slots and values
 
 
+_ASCII = [chr(b) for b in range(128)]
+#: ASCII letters in lower case; whatever stands in no word, or in no run of symbols, becomes a blank.
+_IN_WORDS = "".join([x.lower() if x.isalnum() or x == "_" else " " for x in _ASCII]).encode().ljust(256)
+_IN_SYMBOLS = "".join([" " if x.isalnum() or x == "_" or x.isspace() else x for x in _ASCII]).encode().ljust(256)
+
+
+def tokens(text: str) -> list[str]:
+    """Words and runs of symbols in lower case, in any order."""
+    if not text.isascii():
+        return TOKEN.findall(text.lower())
+    data = text.encode()
+    return data.translate(_IN_WORDS).decode().split() + data.translate(_IN_SYMBOLS).decode().split()
+
+
 def _slot(feature: str) -> int:
     return zlib.crc32(feature.encode()) % SLOTS
 
 
+PREFIXES = (3, 4, 5, 6)
+
+
 def _word_slots(word: str) -> tuple[int, ...]:
     """A word and its first letters, which inflected and compound forms share."""
-    return _slot(word), *(_slot(f"{word[:n]}-") for n in (3, 4, 5, 6) if len(word) > n)
+    return _slot(word), *(_slot(f"{word[:n]}-") for n in PREFIXES if len(word) > n)
+
+
+#: What a byte does to a CRC-32 under way.
+_CRC = np.array([zlib.crc32(bytes([b]), 0xFFFFFFFF) ^ 0xFFFFFFFF for b in range(256)], np.uint32)
+
+
+def slots_of_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """What _word_slots says of many words at once: a row for the words and for each prefix, and which of them exist."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    heads = "".join([w[: PREFIXES[-1]] for w in words]).encode()
+    data = np.frombuffer(heads + b"-", np.uint8)
+    letters = np.flatnonzero(data & 0xC0 != 0x80)  # where each begins
+    first = np.cumsum(np.minimum(sizes, PREFIXES[-1])) - np.minimum(sizes, PREFIXES[-1])
+    start = letters[first]
+    slots = np.zeros((1 + len(PREFIXES), len(words)), np.int64)
+    slots[0] = np.fromiter((zlib.crc32(w.encode()) for w in words), np.int64, len(words))
+    there = np.concatenate([[np.ones(len(words), bool)], sizes > np.array(PREFIXES)[:, None]])
+    state, read = np.full(len(words), 0xFFFFFFFF, np.uint32), np.zeros(len(words), np.int64)
+
+    def step(state: np.ndarray, byte: np.ndarray | int) -> np.ndarray:
+        return _CRC[(state ^ byte) & 0xFF] ^ (state >> 8)
+
+    for row, n in enumerate(PREFIXES, 1):
+        size = np.where(there[row], letters[np.minimum(first + n, len(letters) - 1)] - start, 0)
+        while len(more := np.flatnonzero(read < size)):
+            state[more] = step(state[more], data[start[more] + read[more]])
+            read[more] += 1
+        slots[row] = ~step(state, ord("-"))
+    return slots % SLOTS, there
 
 
 def text_view(text: str) -> Features:
@@ -69,17 +118,18 @@ def text_view(text: str) -> Features:
     return np.array(slots, np.int32), np.array(values, np.float32) * np.float32(3 / math.sqrt(square or 1))
 
 
-_CLASSES = np.zeros(256, np.int64)  # of bytes: other, capital, small letter, digit, blank, symbol
-for _b in range(128):
+#: Which bytes are something else, a capital, small letter, digit, blank or symbol.
+_CLASSES = np.zeros((256, 6), np.int64)
+for _b in range(256):
     _c = chr(_b)
-    _CLASSES[_b] = 1 if _c.isupper() else 2 if _c.islower() else 3 if _c.isdigit() else 4 if _c.isspace() else 5
+    _CLASSES[_b, 0 if _b > 127 else 1 if _c.isupper() else 2 if _c.islower() else 3 if _c.isdigit() else 4 if _c.isspace() else 5] = 1
 
 
 def metadata_view(text: str, metadata: tuple) -> Features:
     """Page columns, and size and layout in steps, each a feature of its own."""
     data = np.frombuffer(text.encode(), np.uint8)
     size = len(data)
-    shares = np.bincount(_CLASSES[data], minlength=6) / max(size, 1)
+    shares = np.bincount(data, minlength=256) @ _CLASSES / max(size, 1)
     words = text.split()
     layout = [int(2 * math.log2(size + 1)), int(math.log2(text.count("\n") + 1)), int(10 * len(set(words)) / max(len(words), 1)), int(2 * size / max(len(words), 1))]
     steps = [*layout, *(int(x) for x in 20 * shares)]
@@ -120,25 +170,43 @@ class TextScores(dict):
 
     def __init__(self, views: list[Linear]):
         super().__init__()
-        self.weights = [v.weights.tolist() for v in views]  # a word reads a handful, which lists do faster
+        self.weights = np.column_stack([v.weights for v in views]).astype(float)
         self.biases = np.array([v.bias for v in views])
         self.adds = np.zeros((1024, len(views)))
+        self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
-        if number == len(self.adds):
-            self.adds = np.concatenate([self.adds, np.zeros_like(self.adds)])
-        slots = _word_slots(word)
-        self.adds[number] = [sum([weights[s] for s in slots]) for weights in self.weights]
+        self.new.append(word)
         return number
 
-    def of(self, text: str) -> np.ndarray:
+    def _learn(self) -> None:
+        """Fill in what the new words add."""
+        if not self.new:
+            return
+        if len(self) > len(self.adds):
+            self.adds = np.concatenate([self.adds, np.zeros((len(self), self.adds.shape[1]))])
+        slots, there = slots_of_words(self.new)
+        adds = self.adds[len(self) - len(self.new) : len(self)]
+        adds[:] = 0
+        for own, some in zip(slots, there, strict=True):
+            adds[some] += self.weights[own[some]]
+        self.new = []
+
+    def of(self, *texts: str) -> np.ndarray:
+        """Scores by view and text."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        words = TOKEN.findall(text.lower())
-        found, counts = np.unique(np.fromiter(map(self.__getitem__, words), np.int64, len(words)), return_counts=True)
-        values = np.log1p(counts)
-        return 3 / math.sqrt(values @ values or 1) * (values @ self.adds[found]) + self.biases
+        counted = []
+        for text in texts:
+            words = Counter(tokens(text))
+            counted.append((np.fromiter(map(self.__getitem__, words), np.int64, len(words)), np.fromiter(words.values(), np.int64, len(words))))
+        self._learn()
+        scores = np.empty((len(self.biases), len(texts)))
+        for k, (found, counts) in enumerate(counted):
+            values = np.log1p(counts)
+            scores[:, k] = 3 / math.sqrt(values @ values or 1) * (values @ self.adds[found]) + self.biases
+        return scores
 
 
 def _chance(score):
@@ -190,12 +258,14 @@ class Model:
 def _scores(batch: pa.RecordBatch, text_at: int, metadata_at: list[int], texts: TextScores, pages: list[Linear]) -> np.ndarray:
     """Scores of each row: view, kind of label, row."""
     out = np.zeros((2, len(pages), len(batch)))
-    columns = [batch.column(k).cast(pa.string()) for k in metadata_at]
-    for k, (text, *metadata) in enumerate(zip(batch.column(text_at), *columns, strict=True)):
-        text = text.as_py() or ""
-        page = metadata_view(text, tuple(m.as_py() for m in metadata))
-        out[0, :, k] = texts.of(text)
-        out[1, :, k] = [view.score(page) for view in pages]
+    for start in range(0, len(batch), TEXTS):
+        part = batch.slice(start, TEXTS)
+        words = [text or "" for text in part.column(text_at).to_pylist()]
+        out[0, :, start : start + TEXTS] = texts.of(*words)
+        metadata = zip(*[part.column(k).cast(pa.string()).to_pylist() for k in metadata_at], strict=True) if metadata_at else repeat(())
+        for k, (text, own) in enumerate(zip(words, metadata), start):
+            page = metadata_view(text, own)
+            out[1, :, k] = [view.score(page) for view in pages]
     return out
 
 
@@ -205,9 +275,9 @@ EXAMPLE = "kind int, view int, key long, held boolean, flag int, slots binary, v
 def _examples(rows: DataFrame) -> DataFrame:
     """EXAMPLE rows from (key, text, metadata, uses), where a use is an example's kind, view, held and flag."""
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (batch.slice(k, TEXTS) for batch in batches for k in range(0, len(batch), TEXTS)):
             found = []
-            for key, text, metadata, uses in zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True):
+            for key, text, metadata, uses in zip(*(part.column(k).to_pylist() for k in range(4)), strict=True):
                 views = text_view(text), metadata_view(text, tuple(metadata))
                 found += [{**use, "key": key, "slots": views[use["view"]][0].tobytes(), "values": views[use["view"]][1].tobytes()} for use in uses]
             yield pa.RecordBatch.from_pylist(found, kind)
@@ -216,12 +286,24 @@ def _examples(rows: DataFrame) -> DataFrame:
     return written(rows.select("key", "text", "metadata", "uses").mapInArrow(both, EXAMPLE), "examples")
 
 
+def vectors(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """Binary values as arrays of four-byte numbers that share the column's memory: examples fill most of a worker's."""
+    found: list[np.ndarray] = []
+    for part in column.cast(pa.large_binary()).chunks:
+        _, offsets, data = part.buffers()
+        edges = np.frombuffer(offsets, np.int64)[part.offset : part.offset + len(part) + 1]
+        numbers = np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]].view(kind)
+        found += [numbers[a:b] for a, b in pairwise(((edges - edges[0]) // 4).tolist())]
+    return found
+
+
 def _fitted(examples: DataFrame) -> dict[tuple[int, int], View]:
     """A view for each kind and view, fitted by a task of its own; none where training or held-out examples show one label only."""
     def one(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("key", "ascending"), ("flag", "ascending"), ("values", "ascending")])
-        views = [(np.frombuffer(s, np.int32), np.frombuffer(v, np.float32)) for s, v in zip(rows["slots"].to_pylist(), rows["values"].to_pylist(), strict=True)]
-        held, flags = np.asarray(rows["held"]), np.asarray(rows["flag"]).astype(float)
+        order = pc.sort_indices(rows, [("key", "ascending"), ("flag", "ascending"), ("values", "ascending")])
+        slots, values = vectors(rows["slots"], np.int32), vectors(rows["values"], np.float32)
+        views = [(slots[k], values[k]) for k in order.to_pylist()]
+        held, flags = np.asarray(rows["held"].take(order)), np.asarray(rows["flag"].take(order)).astype(float)
         if any(len(np.unique(flags[part])) < 2 for part in (held, ~held)):
             return pa.Table.from_pylist([], kind)
         model = fit([views[k] for k in np.flatnonzero(~held)], flags[~held])

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from martforge.llm.cotraining import TextScores, calibrate, keep_fit, quality_labels, score, text_view, train
+from martforge.llm.cotraining import SLOTS, TOKEN, Linear, TextScores, calibrate, keep_fit, quality_labels, score, text_view, tokens, train, vectors
 from martforge.llm.tables import table
 from tests.conftest import data_dir
 
@@ -49,6 +52,30 @@ def test_forms_of_a_word_share_features():
         assert len({*text_view("walkeries")[0].tolist()} & {*text_view(other)[0].tolist()}) == shared
 
 
+def test_many_texts_at_once_score_like_each_alone():
+    """Made-up texts with short and long words, symbols, control characters and letters of several bytes."""
+    rng = random.Random(3)
+    letters = "abcdefgXYZ_09 \t\n\x1c.,!-éßжя語😀\u0301«"
+    texts = ["", "ΟΔΟΣ walkeries", *("".join(rng.choices(letters[: rng.choice([26, len(letters)])], k=rng.randint(1, 200))) for _ in range(300))]
+    weights = np.random.default_rng(4).normal(size=(2, SLOTS)).astype(np.float32)
+    views = [Linear(w, 0.5) for w in weights]
+    scores = TextScores(views).of(*texts)
+    for k, text in enumerate(texts):
+        assert Counter(tokens(text)) == Counter(TOKEN.findall(text.lower()))
+        assert np.allclose(scores[:, k], [v.score(text_view(text)) for v in views], atol=1e-4)
+
+
+def test_examples_are_read_without_copies():
+    rows = [np.arange(n, dtype=np.int32) for n in (3, 0, 5, 1)]
+    column = pa.chunked_array([pa.array([r.tobytes() for r in rows]), pa.array([r.tobytes() for r in rows]).slice(1, 2), pa.array([b""])])
+    before = pa.total_allocated_bytes()
+    found = vectors(column, np.int32)
+    assert [f.tolist() for f in found] == [r.tolist() for r in [*rows, *rows[1:3], rows[1]]]
+    whole = column.chunk(0).buffers()[2]
+    assert whole.address <= found[0].ctypes.data < whole.address + whole.size
+    assert pa.total_allocated_bytes() - before < 1000
+
+
 def test_calibration_recovers_odds():
     rng = np.random.default_rng(2)
     s = rng.normal(0, 2, 20_000)
